@@ -236,3 +236,83 @@ def assign_ids(silver: DataFrame) -> DataFrame:
         .select("content_hash").distinct()
         .select("content_hash", T.document_id("content_hash").alias("doc_key"))
     )
+
+
+# Reference SQL (DuckDB) for the transforms above.
+CLEAN_SQL = (
+    "trim(lower(regexp_replace(regexp_replace(regexp_replace(regexp_replace(coalesce({x}, ''), "
+    "'[[:cntrl:]]', ' ', 'g'), '<[^>]*>', ' ', 'g'), '&nbsp;', ' ', 'g'), '\\s+', ' ', 'g')), ' ')"
+)
+UUID_SQL = "concat_ws('-', substr({h}, 1, 8), substr({h}, 9, 4), substr({h}, 13, 4), substr({h}, 17, 4), substr({h}, 21, 12))"
+DOCUMENT_ID_SQL = UUID_SQL.format(h="sha256('doc:' || {c})")
+
+CLEAN_TEXT_SQL = "SELECT file_path, ingested_at, %s AS cleaned FROM raw_docs" % CLEAN_SQL.format(x="content")
+
+DROP_EMPTY_CONTENT_SQL = (
+    "SELECT * FROM (SELECT file_path, ingested_at, %s AS cleaned FROM raw_docs WHERE content IS NOT NULL) "
+    "WHERE length(cleaned) > 0" % CLEAN_SQL.format(x="content")
+)
+
+CONTENT_HASH_SQL = (
+    "SELECT file_path, ingested_at, sha256(cleaned) AS content_hash FROM (%s)" % DROP_EMPTY_CONTENT_SQL
+)
+
+_HASHED_CANDIDATES_SQL = (
+    "SELECT *, sha256(content) AS content_hash FROM (SELECT trim(file_path, ' ') AS file_path, ingested_at, "
+    "%s AS content FROM raw_docs WHERE file_path IS NOT NULL AND length(trim(file_path, ' ')) > 0 "
+    "AND content IS NOT NULL) WHERE length(content) > 0" % CLEAN_SQL.format(x="content")
+)
+
+DEDUPE_LATEST_SQL = (
+    "SELECT content_hash, file_path, ingested_at, content FROM (SELECT *, row_number() OVER "
+    "(PARTITION BY content_hash ORDER BY ingested_at DESC, file_path) AS rn FROM (%s)) WHERE rn = 1"
+    % _HASHED_CANDIDATES_SQL
+)
+
+DUPLICATE_CONTENT_REPORT_SQL = (
+    "SELECT content_hash, count(*) AS n_rows, list_sort(list_distinct(list(file_path))) AS paths, "
+    "(list(file_path ORDER BY ingested_at DESC, file_path))[1] AS kept_path FROM (%s) "
+    "GROUP BY content_hash HAVING count(*) >= 2" % _HASHED_CANDIDATES_SQL
+)
+
+ASSIGN_IDS_SQL = (
+    "SELECT content_hash, %s AS doc_key FROM (SELECT DISTINCT content_hash FROM silver_docs "
+    "WHERE content_hash IS NOT NULL)" % DOCUMENT_ID_SQL.format(c="content_hash")
+)
+
+CURRENT_DOCUMENTS_SQL = (
+    "SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY doc_id ORDER BY "
+    "silver_timestamp DESC, content_hash) AS rn FROM silver_docs WHERE doc_id IS NOT NULL "
+    "AND length(trim(doc_id, ' ')) > 0 AND file_path IS NOT NULL AND length(trim(file_path, ' ')) > 0 "
+    "AND content IS NOT NULL AND regexp_matches(content, '[^\\x00-\\x20]')) WHERE rn = 1"
+)
+
+CHUNK_TEXT_SQL = (
+    "SELECT doc_id, CAST(i AS INTEGER) AS chunk_index, substring(content, CAST(i * 500 + 1 AS BIGINT), 500) AS chunk_text "
+    "FROM (SELECT doc_id, content, unnest(range(0, CAST(ceil(length(content) / 500.0) AS BIGINT))) AS i "
+    "FROM (%s))" % CURRENT_DOCUMENTS_SQL
+)
+
+GOLD_COMPLETENESS_CHECK_SQL = (
+    "WITH d AS (SELECT doc_id, CAST(ceil(length(content) / 500.0) AS INTEGER) AS expected FROM (%s)), "
+    "p AS (SELECT doc_id, count(DISTINCT chunk_index) AS present, min(chunk_index) AS lo, max(chunk_index) AS hi "
+    "FROM gold_chunks WHERE doc_id IS NOT NULL GROUP BY doc_id) "
+    "SELECT d.doc_id, d.expected, CAST(coalesce(p.present, 0) AS INTEGER) AS present, "
+    "coalesce(coalesce(p.present, 0) = d.expected AND p.lo = 0 AND p.hi = d.expected - 1, false) AS complete "
+    "FROM d LEFT JOIN p USING (doc_id)" % CURRENT_DOCUMENTS_SQL
+)
+
+DEDUPE_GOLD_CHUNKS_SQL = (
+    "SELECT chunk_id, doc_id, file_path, chunk_text, chunk_index, content_hash, ingested_at, gold_timestamp "
+    "FROM (SELECT *, row_number() OVER (PARTITION BY doc_id, chunk_index ORDER BY gold_timestamp DESC, chunk_id) "
+    "AS rn FROM gold_chunks WHERE doc_id IS NOT NULL) WHERE rn = 1"
+)
+
+OVERLAPPING_CHUNKS_SQL = (
+    "WITH t AS (SELECT doc_id, regexp_extract_all(content, '[^\\s\\x{1c}-\\x{1f}\\x{85}\\x{a0}\\x{1680}"
+    "\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]+') AS tok FROM (%s)), "
+    "w AS (SELECT doc_id, tok, unnest(range(0, greatest(1, CAST(ceil((len(tok) - 50) / 462.0) AS BIGINT)))) AS i "
+    "FROM t WHERE len(tok) >= 1) "
+    "SELECT doc_id, CAST(i AS INTEGER) AS chunk_index, array_to_string(tok[i * 462 + 1 : i * 462 + 512], ' ') AS chunk_text, "
+    "CAST(len(tok[i * 462 + 1 : i * 462 + 512]) AS INTEGER) AS token_count FROM w" % CURRENT_DOCUMENTS_SQL
+)

@@ -278,3 +278,25 @@ def cluster_vectors(index: DataFrame, cells: int = DEFAULT_CELLS, dim: int = V.D
                                              names=["chunk_id", "cell"])
 
     return vecs.mapInArrow(assign, "chunk_id string, cell int")
+
+
+# Reference SQL (DuckDB) for batch statistics and validation.
+_ZERO_SQL = "(embedding IS NOT NULL AND list_bool_and(list_transform(embedding, lambda x: x = 0)))"
+_NORM_SQL = "sqrt(list_sum(list_transform(embedding, lambda x: CAST(x AS DOUBLE) * CAST(x AS DOUBLE))))"
+INDEX_STATS_SQL = (
+    "SELECT batch_id, count(*) AS rows, count(embedding) AS vectors, count(DISTINCT chunk_id) AS chunks, "
+    "CAST(min(len(embedding)) AS INTEGER) AS min_dim, CAST(max(len(embedding)) AS INTEGER) AS max_dim, "
+    "count(*) FILTER (WHERE %s) AS zero_vectors FROM chunk_embeddings GROUP BY batch_id" % _ZERO_SQL
+)
+INDEX_VALIDATION_SQL = (
+    "WITH c AS (SELECT count(*) FILTER (WHERE embedding IS NULL) AS null_vector, "
+    "count(*) FILTER (WHERE embedding IS NOT NULL AND len(embedding) <> 1024) AS wrong_dimension, "
+    "count(*) FILTER (WHERE %s) AS zero_vector, "
+    "count(*) FILTER (WHERE embedding IS NOT NULL AND NOT %s AND abs(%s - 1) > 0.001) AS not_unit, "
+    "count(*) - count(DISTINCT chunk_id) AS duplicate_chunk FROM chunk_embeddings) "
+    "SELECT 'null_vector' AS \"check\", null_vector AS failing, null_vector = 0 AS passed FROM c UNION ALL "
+    "SELECT 'wrong_dimension', wrong_dimension, wrong_dimension = 0 FROM c UNION ALL "
+    "SELECT 'zero_vector', zero_vector, zero_vector = 0 FROM c UNION ALL "
+    "SELECT 'not_unit', not_unit, not_unit = 0 FROM c UNION ALL "
+    "SELECT 'duplicate_chunk', duplicate_chunk, duplicate_chunk = 0 FROM c" % (_ZERO_SQL, _ZERO_SQL, _NORM_SQL)
+)

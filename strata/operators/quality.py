@@ -65,3 +65,27 @@ def gold_quality_filter(silver: DataFrame) -> DataFrame:
 def chunkable_row_ok() -> Column:
     """Silver rows that yield chunks: the gold check plus some character above U+0020."""
     return gold_row_ok() & T.has_visible_char("content")
+
+
+# Reference SQL (DuckDB) for the filters above, over the stored raw and silver tables.
+RAW_ROW_OK_SQL = "file_path IS NOT NULL AND content IS NOT NULL AND length(trim(content, ' ')) > 0"
+
+RAW_QUALITY_FILTER_SQL = "SELECT file_path, content, ingested_at FROM raw_docs WHERE " + RAW_ROW_OK_SQL
+
+RAW_QUALITY_REJECTS_SQL = (
+    "SELECT file_path, content, ingested_at, CASE WHEN file_path IS NULL THEN 'null_path' "
+    "WHEN content IS NULL THEN 'null_content' ELSE 'blank_content' END AS reason "
+    "FROM raw_docs WHERE NOT coalesce(" + RAW_ROW_OK_SQL + ", false)"
+)
+
+SILVER_QUALITY_FILTER_SQL = (
+    "SELECT trim(file_path, ' ') AS file_path, content, ingested_at FROM raw_docs "
+    "WHERE file_path IS NOT NULL AND length(trim(file_path, ' ')) > 0 AND content IS NOT NULL"
+)
+
+GOLD_ROW_OK_SQL = (
+    "doc_id IS NOT NULL AND length(trim(doc_id, ' ')) > 0 AND file_path IS NOT NULL "
+    "AND length(trim(file_path, ' ')) > 0 AND content IS NOT NULL"
+)
+
+GOLD_QUALITY_FILTER_SQL = "SELECT * FROM silver_docs WHERE " + GOLD_ROW_OK_SQL

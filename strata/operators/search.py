@@ -428,3 +428,101 @@ def embed_requests(requests: DataFrame, dim: int = V.DEFAULT_DIM) -> DataFrame:
         rewritten_requests(requests).where(F.col("query").isNotNull())
         .select("query_id", V.hashing_embedding("rewritten", dim).alias("vector"))
     )
+
+
+# --------------------------------------------------------------------------- reference SQL (DuckDB)
+CORPUS_SQL = (
+    "SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY doc_id, chunk_index "
+    "ORDER BY gold_timestamp DESC, chunk_id) AS rn FROM gold_chunks WHERE doc_id IS NOT NULL "
+    "AND chunk_text IS NOT NULL AND chunk_text <> '') WHERE rn = 1"
+)
+REWRITE_SQL = (
+    "CASE WHEN {q} IS NULL THEN NULL ELSE coalesce(nullif(trim(regexp_replace(regexp_replace(regexp_replace("
+    "lower({q}), '\\b(" + "|".join(T.QUERY_FILLER_PHRASES) + ")\\b', '', 'g'), '[^a-z0-9 ]', ' ', 'g'), "
+    "' +', ' ', 'g'), ' '), ''), 'default') END"
+)
+BUCKET_SQL = "CAST(CAST('0x' || substr(md5({t}), 1, 8) AS UBIGINT) % 1024 AS INTEGER)"
+
+REWRITE_QUERY_SQL = "SELECT query_id, %s AS rewritten FROM search_requests" % REWRITE_SQL.format(q="query")
+
+
+def _knn_sql(requests_sql: str) -> str:
+    """Exact top k over the corpus for a request CTE with (query_id, qtext, k)."""
+    tok = "unnest(regexp_extract_all(lower({c}), '[a-z0-9]+'))"
+    return (
+        "WITH corpus AS (" + CORPUS_SQL + "), req AS (" + requests_sql + "), "
+        "qt AS (SELECT query_id, " + tok.format(c="qtext") + " AS t FROM req), "
+        "qb AS (SELECT query_id, " + BUCKET_SQL.format(t="t") + " AS b, count(*) AS c FROM qt GROUP BY ALL), "
+        "qn AS (SELECT query_id, sum(c * c) AS n2 FROM qb GROUP BY ALL), "
+        "ct AS (SELECT doc_id, chunk_index, " + tok.format(c="chunk_text") + " AS t FROM corpus), "
+        "cb AS (SELECT doc_id, chunk_index, " + BUCKET_SQL.format(t="t") + " AS b, count(*) AS c FROM ct GROUP BY ALL), "
+        "cn AS (SELECT doc_id, chunk_index, sum(c * c) AS n2 FROM cb GROUP BY ALL), "
+        "dots AS (SELECT qb.query_id, cb.doc_id, cb.chunk_index, sum(qb.c * cb.c) AS dot FROM qb JOIN cb USING (b) GROUP BY ALL), "
+        "scores AS (SELECT r.query_id, r.k, c.doc_id, c.chunk_index, c.chunk_id, c.chunk_text, "
+        "coalesce(d.dot / sqrt(qn.n2 * cn.n2), 0.0) AS score FROM req r CROSS JOIN corpus c "
+        "LEFT JOIN dots d ON d.query_id = r.query_id AND d.doc_id = c.doc_id AND d.chunk_index = c.chunk_index "
+        "LEFT JOIN qn ON qn.query_id = r.query_id "
+        "LEFT JOIN cn ON cn.doc_id = c.doc_id AND cn.chunk_index = c.chunk_index), "
+        "ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY query_id ORDER BY score DESC, doc_id, chunk_index) AS INTEGER) AS rank FROM scores) "
+        "SELECT * FROM ranked WHERE rank <= k"
+    )
+
+
+_KNN_REQUESTS_SQL = (
+    "SELECT query_id, " + REWRITE_SQL.format(q="query") + " AS qtext, coalesce(k, 5) AS k FROM search_requests "
+    "WHERE (doc_id IS NULL OR doc_id = '') AND query IS NOT NULL AND coalesce(k, 5) >= 1"
+)
+
+KNN_TOP_K_SQL = "SELECT query_id, rank, doc_id, chunk_index, score FROM (%s)" % _knn_sql(_KNN_REQUESTS_SQL)
+
+PLAIN_SEARCH_SQL = "SELECT query_id, rank, score, chunk_id, doc_id, chunk_index, chunk_text FROM (%s)" % _knn_sql(
+    "SELECT query_id, query AS qtext, coalesce(k, 5) AS k FROM search_requests "
+    "WHERE query IS NOT NULL AND coalesce(k, 5) >= 1"
+)
+
+OUT_OF_CONTEXT_GATE_SQL = (
+    "SELECT query_id, score AS best_score, score >= 0.4 AS passed FROM (%s) WHERE rank = 1" % _knn_sql(_KNN_REQUESTS_SQL)
+)
+
+_CUTOFF_SQL = (
+    "SELECT query_id, CAST(row_number() OVER (PARTITION BY query_id ORDER BY rank) AS INTEGER) AS rank, doc_id, "
+    "chunk_index, chunk_text, round(score, 4) AS score FROM (SELECT *, max(score) OVER (PARTITION BY query_id) AS best "
+    "FROM (%s)) WHERE best >= 0.4 AND score >= 0.8 * best" % _knn_sql(_KNN_REQUESTS_SQL)
+)
+
+RELATIVE_CUTOFF_SQL = "SELECT query_id, rank, doc_id, chunk_index, score FROM (%s)" % _CUTOFF_SQL
+
+DOCUMENT_CHUNKS_SQL = (
+    "SELECT r.query_id, CAST(row_number() OVER (PARTITION BY r.query_id ORDER BY c.chunk_index) AS INTEGER) AS rank, "
+    "c.doc_id, c.chunk_index, c.chunk_text, CAST(NULL AS DOUBLE) AS score FROM summary_requests r "
+    "JOIN (" + CORPUS_SQL + ") c ON c.doc_id = r.doc_id WHERE r.doc_id IS NOT NULL AND r.doc_id <> ''"
+)
+
+SEMANTIC_SEARCH_SQL = (
+    "WITH hits AS (SELECT query_id, rank, score, doc_id, chunk_index, chunk_text FROM (" + _CUTOFF_SQL + ") "
+    "UNION ALL SELECT r.query_id, CAST(row_number() OVER (PARTITION BY r.query_id ORDER BY c.chunk_index) AS INTEGER), "
+    "1.0, c.doc_id, c.chunk_index, c.chunk_text FROM search_requests r JOIN (" + CORPUS_SQL + ") c "
+    "ON c.doc_id = r.doc_id WHERE r.doc_id IS NOT NULL AND r.doc_id <> ''), "
+    "st AS (SELECT r.query_id, CASE WHEN r.doc_id IS NOT NULL AND r.doc_id <> '' THEN "
+    "(CASE WHEN h.query_id IS NOT NULL THEN 'ok' ELSE 'not_found' END) "
+    "WHEN r.query IS NULL OR coalesce(r.k, 5) < 1 THEN 'invalid_request' "
+    "WHEN h.query_id IS NOT NULL THEN 'ok' ELSE 'out_of_context' END AS status FROM search_requests r "
+    "LEFT JOIN (SELECT DISTINCT query_id FROM hits) h ON h.query_id = r.query_id) "
+    "SELECT st.query_id, st.status, h.rank, h.score, h.doc_id, h.chunk_index, h.chunk_text "
+    "FROM st LEFT JOIN hits h ON h.query_id = st.query_id"
+)
+
+RELEVANCE_BANDS_SQL = (
+    "SELECT query_id, rank, score, CASE WHEN score >= 0.85 THEN 'high' WHEN score >= 0.70 THEN 'moderate' "
+    "WHEN score >= 0.65 THEN 'weak' ELSE 'out_of_context' END AS band FROM (" + SEMANTIC_SEARCH_SQL + ") "
+    "WHERE rank IS NOT NULL"
+)
+
+UNKNOWN_DOCUMENTS_SQL = (
+    "WITH known AS (SELECT DISTINCT doc_id FROM gold_chunks WHERE chunk_text IS NOT NULL AND chunk_text <> '' "
+    "AND doc_id IS NOT NULL) "
+    "SELECT 'search' AS source, query_id, doc_id FROM search_requests WHERE doc_id IS NOT NULL AND doc_id <> '' "
+    "AND doc_id NOT IN (SELECT doc_id FROM known) UNION ALL "
+    "SELECT 'summary' AS source, query_id, doc_id FROM summary_requests WHERE doc_id IS NOT NULL AND doc_id <> '' "
+    "AND doc_id NOT IN (SELECT doc_id FROM known)"
+)

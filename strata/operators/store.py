@@ -60,12 +60,12 @@ def index_builds(objects: DataFrame) -> DataFrame:
         _stamp_between(INDEX_PREFIX, INDEX_SUFFIX).alias("stamp"),
         F.col("key").alias("index_key"), F.col("size").alias("index_size"),
         F.col("last_modified").alias("index_modified"),
-    ).where(F.col("stamp").isNotNull())
+    ).where(F.col("stamp").rlike(STAMP_PATTERN))
     meta = objects.select(
         _stamp_between(METADATA_PREFIX, METADATA_SUFFIX).alias("stamp"),
         F.col("key").alias("metadata_key"), F.col("size").alias("metadata_size"),
         F.col("last_modified").alias("metadata_modified"),
-    ).where(F.col("stamp").isNotNull())
+    ).where(F.col("stamp").rlike(STAMP_PATTERN))
     builds = idx.join(meta, "stamp", "left")
     complete = (
         F.col("metadata_key").isNotNull() & (F.col("index_size") > 0) & (F.coalesce(F.col("metadata_size"), F.lit(0)) > 0)
@@ -146,3 +146,57 @@ def list_raw_files(objects: DataFrame, prefix: str = "raw/") -> DataFrame:
 
 def format_sizes(objects: DataFrame) -> DataFrame:
     return objects.select("key", T.format_file_size("size").alias("size_label"))
+
+
+# Reference SQL (DuckDB) over the store listing.
+_KIND_SQL = (
+    "CASE WHEN starts_with(key, 'vector-index/index_') AND ends_with(key, '.idx') THEN 'index' "
+    "WHEN starts_with(key, 'vector-index/metadata_') AND ends_with(key, '.parquet') THEN 'metadata' "
+    "WHEN starts_with(key, 'gold-embeddings/') AND NOT contains(substr(key, 17), '/') AND ends_with(key, '.parquet') "
+    "THEN 'embeddings' WHEN starts_with(key, 'gold/') AND ends_with(key, '.parquet') THEN 'gold' "
+    "WHEN starts_with(key, 'datasets/') AND ends_with(key, '.jsonl') THEN 'dataset' END"
+)
+LATEST_ARTIFACT_SQL = (
+    "SELECT kind, key, last_modified FROM (SELECT *, row_number() OVER (PARTITION BY kind ORDER BY last_modified DESC, "
+    "key DESC) AS rn FROM (SELECT *, %s AS kind FROM store_objects) WHERE kind IS NOT NULL) WHERE rn = 1" % _KIND_SQL
+)
+_BUILDS_SQL = (
+    "WITH i AS (SELECT substr(key, 20, length(key) - 23) AS stamp, key AS index_key, size AS index_size, "
+    "last_modified AS index_modified FROM store_objects WHERE starts_with(key, 'vector-index/index_') AND ends_with(key, '.idx')), "
+    "m AS (SELECT substr(key, 23, length(key) - 30) AS stamp, key AS metadata_key, size AS metadata_size, "
+    "last_modified AS metadata_modified FROM store_objects WHERE starts_with(key, 'vector-index/metadata_') "
+    "AND ends_with(key, '.parquet')), "
+    "b AS (SELECT * FROM i JOIN m USING (stamp) WHERE regexp_matches(stamp, '^[0-9]{8}_[0-9]{6}$') "
+    "AND index_size > 0 AND metadata_size > 0) "
+)
+LOAD_LATEST_INDEX_SQL = (
+    _BUILDS_SQL + "SELECT stamp, index_key, metadata_key, greatest(index_modified, metadata_modified) AS published_at "
+    "FROM b ORDER BY stamp DESC LIMIT 1"
+)
+INDEX_AS_OF_SQL = (
+    _BUILDS_SQL + "SELECT stamp, index_key, metadata_key FROM b WHERE index_modified <= TIMESTAMPTZ '2026-07-01 00:00:00+00' "
+    "AND metadata_modified <= TIMESTAMPTZ '2026-07-01 00:00:00+00' ORDER BY stamp DESC LIMIT 1"
+)
+INDEX_METADATA_MISMATCH_SQL = (
+    "WITH k AS (SELECT *, %s AS kind FROM store_objects), "
+    "li AS (SELECT key FROM k WHERE kind = 'index' ORDER BY last_modified DESC, key DESC LIMIT 1), "
+    "lm AS (SELECT key FROM k WHERE kind = 'metadata' ORDER BY last_modified DESC, key DESC LIMIT 1) "
+    "SELECT (SELECT key FROM li) AS latest_index, (SELECT key FROM lm) AS latest_metadata, "
+    "coalesce((SELECT substr(key, 20, length(key) - 23) FROM li) = (SELECT substr(key, 23, length(key) - 30) FROM lm), false) "
+    "AS matched" % _KIND_SQL
+)
+READ_EMBEDDING_BATCHES_SQL = (
+    "SELECT key, size, last_modified, CASE WHEN regexp_matches(substr(key, 17), '^embeddings_.*\\.parquet$') "
+    "THEN regexp_extract(substr(key, 17), '^embeddings_(.*)\\.parquet$', 1) END AS batch_id FROM store_objects "
+    "WHERE starts_with(key, 'gold-embeddings/') AND NOT contains(substr(key, 17), '/') AND ends_with(key, '.parquet')"
+)
+SIZE_LABEL_SQL = (
+    "CASE WHEN size IS NULL THEN NULL WHEN size < 1024 THEN CAST(size AS VARCHAR) || ' B' "
+    "WHEN size < 1048576 THEN printf('%.2f KB', round(size / 1024.0, 2)) "
+    "ELSE printf('%.2f MB', round(size / 1048576.0, 2)) END"
+)
+FORMAT_FILE_SIZE_SQL = "SELECT key, %s AS size_label FROM store_objects" % SIZE_LABEL_SQL
+LIST_RAW_FILES_SQL = (
+    "SELECT key, size, last_modified, CASE WHEN contains(key, '.') THEN lower(regexp_extract(key, '[^.]*$')) ELSE '' END "
+    "AS extension, %s AS size_label FROM store_objects WHERE starts_with(key, 'raw/')" % SIZE_LABEL_SQL
+)

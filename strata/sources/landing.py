@@ -144,3 +144,16 @@ def read_by_format(landing: DataFrame, extractor: Optional[Extractor] = None) ->
         F.col("path").alias("file_path"), "format", pdf_text_column(F.col("content"), extractor).alias("_r")
     ).select("file_path", "format", F.col("_r.content").alias("content"), F.col("_r.error").alias("error"))
     return text.unionByName(pdf)
+
+
+# Reference SQL (DuckDB) for the listing-only queries.
+EXTENSION_SQL = "lower(regexp_extract(path, '[^.]*$'))"
+FILE_EXTENSION_SQL = "SELECT path, %s AS extension FROM landing_files" % EXTENSION_SQL
+FILTER_SUPPORTED_FILES_SQL = (
+    "SELECT path, %s AS extension, %s IN ('pdf', 'txt', 'json') AS supported FROM landing_files WHERE length > 0"
+    % (EXTENSION_SQL, EXTENSION_SQL)
+)
+FILE_SIZE_LIMIT_SQL = (
+    "SELECT path, length, length <= 10485760 AND length > 0 AS accepted FROM landing_files "
+    "WHERE %s IN ('pdf', 'txt', 'json')" % EXTENSION_SQL
+)
