@@ -49,8 +49,13 @@ def local_path(path: str) -> str:
 
 def try_read(spark: SparkSession, path: str, fmt: str = "parquet", schema=None):
     """The table stored at `path`, or None when nothing has been written there yet."""
+    import os
+
     from pyspark.errors import AnalysisException
 
+    if "://" not in path or path.startswith("file:"):
+        if not os.path.exists(local_path(path)):
+            return None
     reader = spark.read.format(fmt)
     if schema is not None:
         reader = reader.schema(schema)
