@@ -75,7 +75,10 @@ def run_counts(classified: DataFrame) -> DataFrame:
 
 def ingest_raw(landing: DataFrame, run_ts: dt.datetime, raw_path: str, rejects_path: str,
                extractor: Optional[L.Extractor] = None) -> RunReport:
-    """Files to the raw layer: overwrite raw with the kept files, quarantine the rest.
+    """Files to the raw layer: overwrite raw with the kept files, quarantine the rejects.
+
+    Rejected files (blank, unreadable, failed extraction) go to `rejects_path` with a
+    reason; files with unsupported extensions are listed next to it (``_skipped``).
 
     The classification is written once to a staging folder next to the rejects, so the
     PDF extractor runs once per file even though raw, rejects and counts all read it.
@@ -90,7 +93,9 @@ def ingest_raw(landing: DataFrame, run_ts: dt.datetime, raw_path: str, rejects_p
     if supported == 0:
         counts["rows_written"] = 0
         return RunReport(counts)
-    K.write_overwrite(staged.where(F.col("status") != "kept"), rejects_path)
+    K.write_overwrite(staged.where(F.col("status") == "rejected"), rejects_path)
+    K.write_overwrite(staged.where(F.col("status") == "skipped").select("file_path", "format", "reason"),
+                      rejects_path.rstrip("/") + "_skipped")
     raw = staged.where(F.col("status") == "kept").select(
         "file_path", "content", F.lit(run_ts).cast("timestamp").alias("ingested_at")
     )

@@ -55,7 +55,7 @@ def incremental_ingest(stream: DataFrame, raw_path: str, rejects_path: str, chec
         try:
             kept = classified.where(F.col("status") == "kept").select(
                 "file_path", "content", F.lit(at).cast("timestamp").alias("ingested_at"))
-            rejects = classified.where(F.col("status") != "kept").withColumn(
+            rejects = classified.where(F.col("status") == "rejected").withColumn(
                 "ingested_at", F.lit(at).cast("timestamp"))
             _append_new_paths(kept, raw_path)
             _append_new_paths(rejects, rejects_path)
