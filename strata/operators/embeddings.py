@@ -212,19 +212,20 @@ def _nearest(x: np.ndarray, x2: np.ndarray, cents: np.ndarray) -> np.ndarray:
     return np.argmin(d, axis=1)
 
 
-def cluster_vectors(index: DataFrame, cells: int = DEFAULT_CELLS, dim: int = V.DEFAULT_DIM,
-                    max_iter: int = 100) -> DataFrame:
-    """Assign every non-zero index vector to one of at most `cells` cells (k-means).
-
-    Lloyd iterations run until no assignment changes, so each vector's own centroid
-    (the mean of its cell) is its nearest. Seeds are the vectors of the `cells`
-    smallest chunk ids, so a rerun on the same input gives the same cells. Each pass
-    reads the vectors once, keeps per-task partial sums per cell and lets Spark add
-    them up; only the centroid table (cells x dim) reaches the driver.
+def train_cells(vecs: DataFrame, cells: int = DEFAULT_CELLS, dim: int = V.DEFAULT_DIM, max_iter: int = 100,
+                vector_col: str = "embedding", order_col: str = "chunk_id") -> np.ndarray:
+    """Lloyd's k-means over a vector column; returns the centroids (cells x dim).
+
+    Seeds are the vectors of the `cells` smallest `order_col` values, so the result is
+    repeatable. Each pass reads the vectors once: tasks keep partial sums per cell and
+    Spark adds them up, so only the centroid table reaches the driver. Iterations stop
+    when no assignment changes (a fixed point: every vector's own centroid is its
+    nearest) or after `max_iter` passes. A cell that loses all its vectors keeps its
+    previous centroid.
     """
-    spark = index.sparkSession
-    vecs = index.where(~V.is_zero_vector("embedding")).select("chunk_id", "embedding").checkpoint()
-    seeds = vecs.orderBy("chunk_id").limit(cells).collect()
+    spark = vecs.sparkSession
+    vecs = vecs.select(order_col, F.col(vector_col).alias("embedding"))
+    seeds = vecs.orderBy(order_col).limit(cells).collect()
     cents = np.stack([np.asarray(r["embedding"], dtype=np.float64) for r in seeds]) if seeds else np.zeros((0, dim))
     prev = None
     for _ in range(max_iter):
@@ -267,17 +268,48 @@ def cluster_vectors(index: DataFrame, cells: int = DEFAULT_CELLS, dim: int = V.D
         if prev is not None and changed == 0:
             break
         prev, cents = cents, new
-    final = spark.sparkContext.broadcast(cents)
+    return cents
+
+
+def nearest_cells(df: DataFrame, centroids: np.ndarray, keep, dim: int = V.DEFAULT_DIM,
+                  vector_col: str = "embedding", n_cells: int = 1) -> DataFrame:
+    """The `n_cells` nearest centroids of each row's vector, as (keep..., cell, probe) rows.
+
+    The centroid table is shipped to the tasks; probe 0 is the nearest cell.
+    """
+    spark = df.sparkSession
+    bc = spark.sparkContext.broadcast(centroids)
+    keep = list(keep)
+    n = int(min(n_cells, centroids.shape[0]))
 
     def assign(batches):
-        c = final.value
+        c = bc.value
+        c2 = (c * c).sum(axis=1)
         for b in batches:
-            x = _arrow_matrix(b.column("embedding"), dim)
-            cell = _nearest(x, (x * x).sum(axis=1), c)
-            yield pa.RecordBatch.from_arrays([b.column("chunk_id"), pa.array(cell.astype(np.int32))],
-                                             names=["chunk_id", "cell"])
+            x = _arrow_matrix(b.column(vector_col), dim)
+            d = (x * x).sum(axis=1)[:, None] - 2.0 * (x @ c.T) + c2[None, :]
+            order = np.argsort(d, axis=1, kind="stable")[:, :n]
+            rows = np.repeat(np.arange(b.num_rows), n)
+            take = pa.array(rows)
+            cols = [b.column(k).take(take) for k in keep]
+            yield pa.RecordBatch.from_arrays(
+                cols + [pa.array(order.reshape(-1).astype(np.int32)), pa.array(np.tile(np.arange(n, dtype=np.int32), b.num_rows))],
+                names=keep + ["cell", "probe"])
+
+    schema = ", ".join("%s %s" % (f.name, f.dataType.simpleString()) for f in df.select(*keep).schema.fields)
+    return df.select(*keep, vector_col).mapInArrow(assign, schema + ", cell int, probe int")
+
 
-    return vecs.mapInArrow(assign, "chunk_id string, cell int")
+def cluster_vectors(index: DataFrame, cells: int = DEFAULT_CELLS, dim: int = V.DEFAULT_DIM,
+                    max_iter: int = 100) -> DataFrame:
+    """Assign every non-zero index vector to one of at most `cells` cells (k-means).
+
+    The vectors are checkpointed once, the centroids trained to a fixed point with
+    `train_cells`, then each vector gets its nearest centroid.
+    """
+    vecs = index.where(~V.is_zero_vector("embedding")).select("chunk_id", "embedding").checkpoint()
+    cents = train_cells(vecs, cells, dim, max_iter)
+    return nearest_cells(vecs, cents, ["chunk_id"], dim).select("chunk_id", "cell")
 
 
 # Reference SQL (DuckDB) for batch statistics and validation.

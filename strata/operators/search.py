@@ -167,50 +167,61 @@ def _broadcast_scores(spark: SparkSession, corpus_b: DataFrame, queries_b: DataF
     return corpus_b.mapInArrow(score_partition, CANDIDATE_SCHEMA)
 
 
+def _score_tile_pandas(cpdf: pd.DataFrame, qpdf: pd.DataFrame, dim: int) -> pd.DataFrame:
+    """Local top-k candidates of one (corpus tile, query tile) pair."""
+    cols = ["qkey", "doc_id", "chunk_index", "chunk_id", "chunk_text", "score"]
+    if len(cpdf) == 0 or len(qpdf) == 0:
+        return pd.DataFrame({k: pd.Series(dtype=object) for k in cols}).astype(
+            {"chunk_index": "int32", "score": "float64"})
+
+    def parts(series):
+        lens = series.map(len).to_numpy()
+        offs = np.concatenate([[0], np.cumsum(lens)]).astype(np.int64)
+        vals = np.concatenate([np.asarray(b, dtype=np.int64) for b in series] + [np.empty(0, np.int64)])
+        return vals, offs
+
+    q_vals, q_offs = parts(qpdf["buckets"])
+    q_keys, q_mat, q_n2, q_k = _query_block_arrays(qpdf["qkey"].tolist(), qpdf["k"].tolist(), q_vals, q_offs, dim)
+    out = []
+    for lo in range(0, len(cpdf), CORPUS_SUB_BATCH):
+        sub = cpdf.iloc[lo:lo + CORPUS_SUB_BATCH]
+        vals, offs = parts(sub["buckets"])
+        out.append(pd.DataFrame(_concat_cols(_score_block(
+            sub["doc_id"].to_numpy(dtype=object), sub["chunk_index"].to_numpy(dtype=np.int64),
+            sub["chunk_id"].to_numpy(dtype=object), sub["chunk_text"].to_numpy(dtype=object),
+            vals, offs, q_keys, q_mat, q_n2, q_k, dim,
+        ))))
+    return pd.concat(out, ignore_index=True)[cols].astype({"chunk_index": "int32", "score": "float64"})
+
+
+def score_tiles(corpus_tiles: DataFrame, query_tiles: DataFrame, keys, dim: int = V.DEFAULT_DIM) -> DataFrame:
+    """Candidates from every tile: corpus and query rows that share the tile `keys`.
+
+    `corpus_tiles` has doc_id, chunk_index, chunk_id, chunk_text, buckets; `query_tiles`
+    has qkey, k, buckets; both carry the key columns. Each tile is one cogroup group
+    scored with a NumPy matrix product.
+    """
+    c = corpus_tiles.select(*keys, "doc_id", "chunk_index", "chunk_id", "chunk_text", "buckets")
+    q = query_tiles.select(*keys, "qkey", "k", "buckets")
+    return (
+        c.groupBy(*keys).cogroup(q.groupBy(*keys))
+        .applyInPandas(lambda cp, qp: _score_tile_pandas(cp, qp, dim), CANDIDATE_SCHEMA)
+    )
+
+
 def _blocked_scores(spark: SparkSession, corpus_b: DataFrame, queries_b: DataFrame, n_queries: int,
                     dim: int, query_block: int) -> DataFrame:
     nq = max(1, -(-n_queries // query_block))
     nc = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     c = corpus_b.select(
-        "doc_id", "chunk_index", "chunk_id", "chunk_text", "buckets",
-        F.pmod(F.xxhash64("doc_id", "chunk_index"), F.lit(nc)).alias("cblock"),
+        "*", F.pmod(F.xxhash64("doc_id", "chunk_index"), F.lit(nc)).alias("cblock"),
         F.explode(F.sequence(F.lit(0), F.lit(nq - 1))).alias("qblock"),
     )
     q = queries_b.select(
-        "qkey", "k", "buckets",
-        F.pmod(F.xxhash64("qkey"), F.lit(nq)).alias("qblock"),
+        "*", F.pmod(F.xxhash64("qkey"), F.lit(nq)).alias("qblock"),
         F.explode(F.sequence(F.lit(0), F.lit(nc - 1))).alias("cblock"),
     )
-
-    def score_tile(cpdf: pd.DataFrame, qpdf: pd.DataFrame) -> pd.DataFrame:
-        empty = pd.DataFrame({k: pd.Series(dtype=object) for k in
-                              ["qkey", "doc_id", "chunk_index", "chunk_id", "chunk_text", "score"]})
-        if len(cpdf) == 0 or len(qpdf) == 0:
-            return empty.astype({"chunk_index": "int32", "score": "float64"})
-        q_lens = qpdf["buckets"].map(len).to_numpy()
-        q_offs = np.concatenate([[0], np.cumsum(q_lens)]).astype(np.int64)
-        q_vals = np.concatenate([np.asarray(b, dtype=np.int64) for b in qpdf["buckets"]] + [np.empty(0, np.int64)])
-        q_keys, q_mat, q_n2, q_k = _query_block_arrays(qpdf["qkey"].tolist(), qpdf["k"].tolist(), q_vals, q_offs, dim)
-        parts = []
-        for lo in range(0, len(cpdf), CORPUS_SUB_BATCH):
-            sub = cpdf.iloc[lo:lo + CORPUS_SUB_BATCH]
-            lens = sub["buckets"].map(len).to_numpy()
-            offs = np.concatenate([[0], np.cumsum(lens)]).astype(np.int64)
-            vals = np.concatenate([np.asarray(b, dtype=np.int64) for b in sub["buckets"]] + [np.empty(0, np.int64)])
-            cols = _concat_cols(_score_block(
-                sub["doc_id"].to_numpy(dtype=object), sub["chunk_index"].to_numpy(dtype=np.int64),
-                sub["chunk_id"].to_numpy(dtype=object), sub["chunk_text"].to_numpy(dtype=object),
-                vals, offs, q_keys, q_mat, q_n2, q_k, dim,
-            ))
-            parts.append(pd.DataFrame(cols))
-        out = pd.concat(parts, ignore_index=True) if parts else empty
-        return out.astype({"chunk_index": "int32", "score": "float64"})
-
-    return (
-        c.groupBy("cblock", "qblock")
-        .cogroup(q.groupBy("cblock", "qblock"))
-        .applyInPandas(score_tile, CANDIDATE_SCHEMA)
-    )
+    return score_tiles(c, q, ["cblock", "qblock"], dim)
 
 
 def top_k_chunks(corpus: DataFrame, queries: DataFrame, dim: int = V.DEFAULT_DIM,
