@@ -272,10 +272,12 @@ def train_cells(vecs: DataFrame, cells: int = DEFAULT_CELLS, dim: int = V.DEFAUL
 
 
 def nearest_cells(df: DataFrame, centroids: np.ndarray, keep, dim: int = V.DEFAULT_DIM,
-                  vector_col: str = "embedding", n_cells: int = 1) -> DataFrame:
+                  vector_col: str = "embedding", n_cells: int = 1, by_inner_product: bool = False) -> DataFrame:
     """The `n_cells` nearest centroids of each row's vector, as (keep..., cell, probe) rows.
 
-    The centroid table is shipped to the tasks; probe 0 is the nearest cell.
+    The centroid table is shipped to the tasks; probe 0 is the nearest cell. Nearest means
+    smallest Euclidean distance, or with `by_inner_product` the largest dot product, which
+    is the order that matters for a query looking for high-scoring vectors.
     """
     spark = df.sparkSession
     bc = spark.sparkContext.broadcast(centroids)
@@ -287,7 +289,10 @@ def nearest_cells(df: DataFrame, centroids: np.ndarray, keep, dim: int = V.DEFAU
         c2 = (c * c).sum(axis=1)
         for b in batches:
             x = _arrow_matrix(b.column(vector_col), dim)
-            d = (x * x).sum(axis=1)[:, None] - 2.0 * (x @ c.T) + c2[None, :]
+            if by_inner_product:
+                d = -(x @ c.T)
+            else:
+                d = (x * x).sum(axis=1)[:, None] - 2.0 * (x @ c.T) + c2[None, :]
             order = np.argsort(d, axis=1, kind="stable")[:, :n]
             rows = np.repeat(np.arange(b.num_rows), n)
             take = pa.array(rows)
