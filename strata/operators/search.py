@@ -83,8 +83,13 @@ def _local_top_k(scores: np.ndarray, ks: np.ndarray, tie_rank: np.ndarray):
     return out
 
 
-def _score_block(doc_ids, chunk_idx, chunk_ids, texts, c_vals, c_offs, q_keys, q_mat, q_n2, q_k, dim):
-    """Score one corpus batch against one query block; return candidate columns."""
+def _score_block(doc_ids, chunk_idx, chunk_ids, texts, c_vals, c_offs, q_keys, q_mat, q_n2, q_k, dim,
+                 all_positive=False):
+    """Score one corpus batch against one query block; return candidate columns.
+
+    Candidates are each query's local top k, or with `all_positive` every row that
+    scores above zero.
+    """
     n = len(chunk_idx)
     cols = {"qkey": [], "doc_id": [], "chunk_index": [], "chunk_id": [], "chunk_text": [], "score": []}
     if n == 0 or len(q_keys) == 0:
@@ -95,9 +100,12 @@ def _score_block(doc_ids, chunk_idx, chunk_ids, texts, c_vals, c_offs, q_keys, q
     denom = np.sqrt(np.multiply.outer(c_n2, q_n2))
     with np.errstate(invalid="ignore", divide="ignore"):
         scores = np.where(denom > 0, dots / np.where(denom > 0, denom, 1.0), 0.0)
-    tie_rank = np.empty(n, dtype=np.int64)
-    tie_rank[np.lexsort((chunk_idx, doc_ids))] = np.arange(n)
-    picks = _local_top_k(scores, q_k, tie_rank)
+    if all_positive:
+        picks = [np.flatnonzero(scores[:, j] > 0) for j in range(scores.shape[1])]
+    else:
+        tie_rank = np.empty(n, dtype=np.int64)
+        tie_rank[np.lexsort((chunk_idx, doc_ids))] = np.arange(n)
+        picks = _local_top_k(scores, q_k, tie_rank)
     for j, idx in enumerate(picks):
         if len(idx) == 0:
             continue
@@ -138,7 +146,8 @@ def _arrow_col(batch: pa.RecordBatch, name: str) -> np.ndarray:
     return np.asarray(batch.column(name).to_numpy(zero_copy_only=False))
 
 
-def _broadcast_scores(spark: SparkSession, corpus_b: DataFrame, queries_b: DataFrame, dim: int) -> DataFrame:
+def _broadcast_scores(spark: SparkSession, corpus_b: DataFrame, queries_b: DataFrame, dim: int,
+                      all_positive: bool = False) -> DataFrame:
     rows = queries_b.select("qkey", "k", "buckets").collect()
     qkeys = [r["qkey"] for r in rows]
     qks = [r["k"] for r in rows]
@@ -160,14 +169,14 @@ def _broadcast_scores(spark: SparkSession, corpus_b: DataFrame, queries_b: DataF
                 cols = _score_block(
                     doc_ids[lo:hi], chunk_idx[lo:hi], chunk_ids[lo:hi], texts[lo:hi],
                     vals[offs[lo]:offs[hi]], offs[lo:hi + 1] - offs[lo],
-                    q_keys, q_mat, q_n2, q_k, dim,
+                    q_keys, q_mat, q_n2, q_k, dim, all_positive,
                 )
                 yield _candidate_batch(cols)
 
     return corpus_b.mapInArrow(score_partition, CANDIDATE_SCHEMA)
 
 
-def _score_tile_pandas(cpdf: pd.DataFrame, qpdf: pd.DataFrame, dim: int) -> pd.DataFrame:
+def _score_tile_pandas(cpdf: pd.DataFrame, qpdf: pd.DataFrame, dim: int, all_positive: bool = False) -> pd.DataFrame:
     """Local top-k candidates of one (corpus tile, query tile) pair."""
     cols = ["qkey", "doc_id", "chunk_index", "chunk_id", "chunk_text", "score"]
     if len(cpdf) == 0 or len(qpdf) == 0:
@@ -189,12 +198,13 @@ def _score_tile_pandas(cpdf: pd.DataFrame, qpdf: pd.DataFrame, dim: int) -> pd.D
         out.append(pd.DataFrame(_concat_cols(_score_block(
             sub["doc_id"].to_numpy(dtype=object), sub["chunk_index"].to_numpy(dtype=np.int64),
             sub["chunk_id"].to_numpy(dtype=object), sub["chunk_text"].to_numpy(dtype=object),
-            vals, offs, q_keys, q_mat, q_n2, q_k, dim,
+            vals, offs, q_keys, q_mat, q_n2, q_k, dim, all_positive,
         ))))
     return pd.concat(out, ignore_index=True)[cols].astype({"chunk_index": "int32", "score": "float64"})
 
 
-def score_tiles(corpus_tiles: DataFrame, query_tiles: DataFrame, keys, dim: int = V.DEFAULT_DIM) -> DataFrame:
+def score_tiles(corpus_tiles: DataFrame, query_tiles: DataFrame, keys, dim: int = V.DEFAULT_DIM,
+                all_positive: bool = False) -> DataFrame:
     """Candidates from every tile: corpus and query rows that share the tile `keys`.
 
     `corpus_tiles` has doc_id, chunk_index, chunk_id, chunk_text, buckets; `query_tiles`
@@ -205,12 +215,12 @@ def score_tiles(corpus_tiles: DataFrame, query_tiles: DataFrame, keys, dim: int
     q = query_tiles.select(*keys, "qkey", "k", "buckets")
     return (
         c.groupBy(*keys).cogroup(q.groupBy(*keys))
-        .applyInPandas(lambda cp, qp: _score_tile_pandas(cp, qp, dim), CANDIDATE_SCHEMA)
+        .applyInPandas(lambda cp, qp: _score_tile_pandas(cp, qp, dim, all_positive), CANDIDATE_SCHEMA)
     )
 
 
 def _blocked_scores(spark: SparkSession, corpus_b: DataFrame, queries_b: DataFrame, n_queries: int,
-                    dim: int, query_block: int) -> DataFrame:
+                    dim: int, query_block: int, all_positive: bool = False) -> DataFrame:
     nq = max(1, -(-n_queries // query_block))
     nc = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     c = corpus_b.select(
@@ -221,7 +231,31 @@ def _blocked_scores(spark: SparkSession, corpus_b: DataFrame, queries_b: DataFra
         "*", F.pmod(F.xxhash64("qkey"), F.lit(nq)).alias("qblock"),
         F.explode(F.sequence(F.lit(0), F.lit(nc - 1))).alias("cblock"),
     )
-    return score_tiles(c, q, ["cblock", "qblock"], dim)
+    return score_tiles(c, q, ["cblock", "qblock"], dim, all_positive)
+
+
+def positive_scores(corpus: DataFrame, queries: DataFrame, dim: int = V.DEFAULT_DIM,
+                    query_block: int = QUERY_BLOCK) -> DataFrame:
+    """Every (query text, chunk) pair with a score above zero: qkey, doc_id, chunk_index, score.
+
+    `queries` needs qkey (unique). Same scoring kernel and dispatch as `top_k_chunks`:
+    one broadcast block of query texts when they fit it (the corpus is not shuffled),
+    hash-blocked tiles beyond. Chunk texts are not carried.
+    """
+    spark = corpus.sparkSession
+    corpus_b = corpus.select(
+        "doc_id", "chunk_index", "chunk_id", F.lit(None).cast("string").alias("chunk_text"),
+        V.token_buckets("chunk_text", dim).alias("buckets"),
+    )
+    queries_b = queries.select("qkey", F.lit(0).alias("k"), V.token_buckets("qkey", dim).alias("buckets"))
+    n_queries = queries_b.count()
+    if n_queries == 0:
+        cand = spark.createDataFrame([], CANDIDATE_SCHEMA)
+    elif n_queries <= query_block:
+        cand = _broadcast_scores(spark, corpus_b, queries_b, dim, all_positive=True)
+    else:
+        cand = _blocked_scores(spark, corpus_b, queries_b, n_queries, dim, query_block, all_positive=True)
+    return cand.select("qkey", "doc_id", "chunk_index", "score")
 
 
 def top_k_chunks(corpus: DataFrame, queries: DataFrame, dim: int = V.DEFAULT_DIM,

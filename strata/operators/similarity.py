@@ -1,10 +1,10 @@
 """The full table of positive request-to-chunk similarity scores.
 
-Vectors of the hashing encoder are sparse, so the scores of every pair are computed
-from a join on token bucket: only pairs sharing a bucket can score above zero. The
-distinct question texts are exploded into (text, bucket, count) rows; when they are
-few (checked with a count) that side is broadcast, so the corpus is never shuffled for
-the join; the products are then summed per pair with map-side partial aggregation.
+Distinct question texts are scored once against every chunk with the search kernel
+(`search.positive_scores`): when the texts fit one block the block is broadcast and
+each corpus partition emits its positive scores, so the corpus is never shuffled.
+Pairs scoring zero (no shared token bucket) are left out. Requests then take the scores
+of their text.
 """
 
 from __future__ import annotations
@@ -13,33 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions import vectors as V
-
-BROADCAST_QUERY_BUCKETS = 200_000
-
-
-def bucket_counts(df: DataFrame, keys, text_col: str, dim: int = V.DEFAULT_DIM) -> DataFrame:
-    """(keys..., bucket, cnt) rows of the hashing encoder, plus per-key squared norm n2."""
-    b = df.select(*keys, F.explode(V.token_buckets(text_col, dim)).alias("bucket"))
-    counts = b.groupBy(*keys, "bucket").agg(F.count(F.lit(1)).alias("cnt"))
-    return counts
+from strata.operators import search as S
 
 
 def sparse_similarity(requests: DataFrame, corpus: DataFrame, text_col: str = "rewritten",
                       dim: int = V.DEFAULT_DIM) -> DataFrame:
     """query_id, doc_id, chunk_index, score for every pair with a positive score."""
     req = requests.where(F.col(text_col).isNotNull()).select("query_id", F.col(text_col).alias("qkey"))
-    texts = req.select("qkey").distinct()
-    qb = bucket_counts(texts, ["qkey"], "qkey", dim).withColumnRenamed("cnt", "qc")
-    qn = qb.groupBy("qkey").agg(F.sum(F.col("qc") * F.col("qc")).alias("qn2"))
-    cb = bucket_counts(corpus, ["doc_id", "chunk_index"], "chunk_text", dim).withColumnRenamed("cnt", "cc")
-    cn = cb.groupBy("doc_id", "chunk_index").agg(F.sum(F.col("cc") * F.col("cc")).alias("cn2"))
-    small = qb.count() <= BROADCAST_QUERY_BUCKETS
-    pairs = cb.join(F.broadcast(qb) if small else qb, "bucket")
-    dots = pairs.groupBy("qkey", "doc_id", "chunk_index").agg(F.sum(F.col("qc") * F.col("cc")).alias("dot"))
-    scored = (
-        dots.join(F.broadcast(qn) if small else qn, "qkey")
-        .join(cn, ["doc_id", "chunk_index"])
-        .select("qkey", "doc_id", "chunk_index",
-                (F.col("dot") / F.sqrt(F.col("qn2") * F.col("cn2"))).alias("score"))
-    )
+    scored = S.positive_scores(corpus, req.select("qkey").distinct(), dim)
     return req.join(scored, "qkey").select("query_id", "doc_id", "chunk_index", "score")

@@ -125,3 +125,28 @@ def test_duplicate_questions_are_answered_separately(spark):
     for r in S.knn_top_k(reqs, corpus).collect():
         counts[r["query_id"]] = counts.get(r["query_id"], 0) + 1
     assert counts == {1: 1, 2: 4, 3: 5}
+
+
+@pytest.mark.parametrize("block", [S.QUERY_BLOCK, 2])
+def test_similarity_table_equals_brute_force(spark, block):
+    from strata.operators.similarity import sparse_similarity
+
+    corpus = S.search_corpus(_gold(spark))
+    reqs = spark.createDataFrame([(1, "python spark"), (2, "java"), (3, ""), (4, "python spark"),
+                                  (5, None), (6, "weather")], "query_id bigint, rewritten string")
+    got = {(r["query_id"], r["doc_id"], r["chunk_index"]): r["score"]
+           for r in sparse_similarity(reqs, corpus).collect()}
+    want = {}
+    for qid, q in [(1, "python spark"), (2, "java"), (3, ""), (4, "python spark"), (6, "weather")]:
+        for i, t in enumerate(TEXTS):
+            if t == "":
+                continue
+            a, c = _vec(q), _vec(t)
+            den = np.sqrt((a * a).sum() * (c * c).sum())
+            if den > 0 and a @ c > 0:
+                want[(qid, "d%d" % (i % 3), i)] = a @ c / den
+    assert sorted(got) == sorted(want)
+    assert np.allclose([got[k] for k in sorted(want)], [want[k] for k in sorted(want)])
+    sub = S.positive_scores(corpus, spark.createDataFrame([("python spark",), ("java",)], "qkey string"),
+                            query_block=block)
+    assert sub.count() == sum(1 for k in want if k[0] in (1, 2))
