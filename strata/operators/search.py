@@ -399,19 +399,18 @@ def semantic_search(requests: DataFrame, corpus: DataFrame, k_default: int = DEF
     doc_hits = document_chunks(req, corpus, score=1.0).select("query_id", *HIT_COLUMNS)
     qhits = gate_and_cutoff(knn_top_k(req, corpus, k_default, **kw), min_score, factor).select("query_id", *HIT_COLUMNS)
     hits = doc_hits.unionByName(qhits)
-    has_hits = hits.select("query_id").distinct().withColumn("_has", F.lit(True))
+    # Each request keeps its hit rows, or one row of nulls; the status follows from
+    # whether the request got any hit, so the hits are computed once.
+    has = F.col("rank").isNotNull()
     status = (
-        req.join(has_hits, "query_id", "left")
-        .select(
-            "query_id",
-            F.when(is_doc_request(), F.when(F.col("_has"), "ok").otherwise("not_found"))
-            .when(F.col("query").isNull() | (_k_or_default("k", k_default) < 1), "invalid_request")
-            .when(F.col("_has"), "ok")
-            .otherwise("out_of_context").alias("status"),
-        )
+        F.when(F.col("_doc").isNotNull() & (F.col("_doc") != ""), F.when(has, "ok").otherwise("not_found"))
+        .when(F.col("query").isNull() | (_k_or_default("k", k_default) < 1), "invalid_request")
+        .when(has, "ok")
+        .otherwise("out_of_context")
     )
-    return status.join(hits, "query_id", "left").select(
-        "query_id", "status", "rank", "score", "doc_id", "chunk_index", "chunk_text"
+    return (
+        req.withColumnRenamed("doc_id", "_doc").join(hits, "query_id", "left")
+        .select("query_id", status.alias("status"), "rank", "score", "doc_id", "chunk_index", "chunk_text")
     )
 
 
@@ -425,12 +424,12 @@ STATUS_MESSAGES = {
 
 def search_response(requests: DataFrame, answers: DataFrame) -> DataFrame:
     """One nested response per request: query, status, count, ordered results, message."""
-    hits = answers.where(F.col("rank").isNotNull()).groupBy("query_id").agg(
-        F.array_sort(F.collect_list(F.struct(
+    per_request = answers.groupBy("query_id").agg(
+        F.first("status").alias("status"),
+        F.array_sort(F.collect_list(F.when(F.col("rank").isNotNull(), F.struct(
             F.col("rank"), F.col("score"), F.col("doc_id"), F.col("chunk_index"), F.col("chunk_text").alias("text")
-        ))).alias("results")
+        )))).alias("results"),
     )
-    status = answers.select("query_id", "status").distinct()
     msg = F.lit(None).cast("string")
     for s, m in STATUS_MESSAGES.items():
         if m is not None:
@@ -438,8 +437,7 @@ def search_response(requests: DataFrame, answers: DataFrame) -> DataFrame:
     empty = F.array().cast("array<struct<rank:int,score:double,doc_id:string,chunk_index:int,text:string>>")
     return (
         requests.select("query_id", "query")
-        .join(status, "query_id", "left")
-        .join(hits, "query_id", "left")
+        .join(per_request, "query_id", "left")
         .select(
             "query_id", "query", "status",
             F.coalesce(F.size("results"), F.lit(0)).cast("int").alias("count"),
