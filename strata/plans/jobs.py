@@ -437,6 +437,11 @@ def summary_sources_job(spark, d):
     return ctx.select("query_id", "sources", F.size("sources").cast("int").alias("n_sources"))
 
 
+def summary_citations_job(spark, d):
+    """Per summary request, the chunk ids and ranks its context came from."""
+    return M.summary_citations(table(spark, d, "summary_requests"), _corpus(spark, d))
+
+
 def top_document_job(spark, d):
     routed = M.route_summary_requests(table(spark, d, "summary_requests"))
     hits = M.question_hits(routed, _corpus(spark, d))
