@@ -151,6 +151,32 @@ def build_index(embeddings: DataFrame, dim: int = V.DEFAULT_DIM) -> DataFrame:
     return ok.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).select(*INDEX_COLUMNS)
 
 
+def embedding_coverage(gold: DataFrame, embeddings: DataFrame, dim: int = V.DEFAULT_DIM) -> DataFrame:
+    """Per chunk id of gold or of the index: does the index hold a vector of its current text?
+
+    The index is what `build_index` keeps (the latest usable vector per chunk id). Status
+    'current': the vector was made from the chunk's present content_hash; 'stale': from
+    another content_hash, so it answers for old text; 'missing': a gold chunk with text
+    has no usable vector; 'orphaned': a vector whose chunk id is no longer in gold (its
+    chunk would come back as a search hit with no source). Both sides are reduced to key
+    columns before the one full outer join on chunk_id.
+    """
+    g = embeddable_chunks(gold).select(
+        "chunk_id", F.col("doc_id").alias("_gdoc"), F.col("content_hash").alias("_ghash"), F.lit(True).alias("_g"))
+    idx = build_index(embeddings, dim).select(
+        "chunk_id", F.col("doc_id").alias("_idoc"), F.col("content_hash").alias("_ihash"),
+        "embedding_timestamp", F.lit(True).alias("_i"))
+    status = (
+        F.when(F.col("_g").isNull(), "orphaned")
+        .when(F.col("_i").isNull(), "missing")
+        .when(F.col("_ghash").eqNullSafe(F.col("_ihash")), "current")
+        .otherwise("stale")
+    )
+    return g.join(idx, "chunk_id", "full_outer").select(
+        "chunk_id", F.coalesce("_gdoc", "_idoc").alias("doc_id"), status.alias("status"), "embedding_timestamp",
+    )
+
+
 # --------------------------------------------------------------------------- self retrieval
 SELF_TIE_EPS = 1e-12
 

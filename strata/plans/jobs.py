@@ -288,6 +288,11 @@ def index_validation_job(spark, d):
     return E.index_validation(table(spark, d, "chunk_embeddings"))
 
 
+def embedding_coverage_job(spark, d):
+    """Per chunk: is its current text in the index (current, stale, missing, orphaned)?"""
+    return E.embedding_coverage(table(spark, d, "gold_chunks"), table(spark, d, "chunk_embeddings"))
+
+
 def build_index_job(spark, d):
     """Merge all batches into one snapshot, publish it and return its rows."""
     root = run_folder(spark, "build_index")

@@ -106,3 +106,33 @@ def test_approximate_search_recall_and_exact_scores(spark):
             if key in hits:
                 assert abs(hits[key] - s) < 1e-12
     assert sum(recalls) / len(recalls) >= 0.9
+
+
+def test_embedding_coverage_matches_python(spark):
+    import pyarrow.parquet as pq
+
+    for sub in ("odd", "sf0.01"):
+        d = os.path.join(os.environ["TEST_DATA_DIR"], sub)
+        gold = {}
+        for r in pq.read_table(os.path.join(d, "gold_chunks.parquet")).to_pylist():
+            if r["chunk_text"]:
+                gold[r["chunk_id"]] = (r["doc_id"], r["content_hash"])
+        idx = {}
+        for r in pq.read_table(os.path.join(d, "chunk_embeddings.parquet")).to_pylist():
+            if r["embedding"] is None or len(r["embedding"]) != 1024:
+                continue
+            key = (r["embedding_timestamp"], [-ord(c) for c in r["batch_id"]])
+            old = idx.get(r["chunk_id"])
+            if old is None or key > old[0]:
+                idx[r["chunk_id"]] = (key, r["doc_id"], r["content_hash"])
+        want = {}
+        for cid in set(gold) | set(idx):
+            if cid not in gold:
+                want[cid] = (idx[cid][1], "orphaned")
+            elif cid not in idx:
+                want[cid] = (gold[cid][0], "missing")
+            else:
+                want[cid] = (gold[cid][0], "current" if gold[cid][1] == idx[cid][2] else "stale")
+        got = {r["chunk_id"]: (r["doc_id"], r["status"])
+               for r in jobs.embedding_coverage_job(spark, d).collect()}
+        assert got == want
