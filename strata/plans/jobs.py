@@ -56,34 +56,42 @@ def _corpus(spark, d):
 
 # --------------------------------------------------------------------------- landing zone
 def file_extension_job(spark, d):
+    """Lower-cased extension of every landing file (text after the last dot)."""
     return L.file_extensions(table(spark, d, "landing_files"))
 
 
 def filter_supported_files_job(spark, d):
+    """Landing files labelled supported (pdf, txt, json in any case) or skipped."""
     return L.filter_supported_files(table(spark, d, "landing_files"))
 
 
 def file_size_limit_job(spark, d, max_bytes: int = MAX_FILE_BYTES):
+    """Supported landing files and whether each is within the size limit (default 10 MiB)."""
     return L.file_size_limit(table(spark, d, "landing_files"), max_bytes)
 
 
 def read_text_files_job(spark, d):
+    """Landing .txt files decoded to text, bad bytes replaced."""
     return L.read_text_files(table(spark, d, "landing_files"))
 
 
 def read_json_files_job(spark, d):
+    """Landing .json files read as opaque text, like text files."""
     return L.read_json_files(table(spark, d, "landing_files"))
 
 
 def read_pdf_files_job(spark, d, extractor=None):
+    """Text of every landing PDF from the extractor, with failures recorded per file."""
     return L.read_pdf_files(table(spark, d, "landing_files"), extractor)
 
 
 def read_by_format_job(spark, d, extractor=None):
+    """All supported landing files in one table, each read by its format."""
     return L.read_by_format(table(spark, d, "landing_files"), extractor)
 
 
 def run_counts_job(spark, d, extractor=None):
+    """Counts of one ingestion run: files found, skipped, rejected and written."""
     return P.run_counts(P.classify_landing(table(spark, d, "landing_files"), extractor))
 
 
@@ -95,49 +103,60 @@ def ingest_raw_job(spark, d, extractor=None):
 
 
 def parse_json_documents_job(spark, d):
+    """Landing JSON files checked for validity, with their top-level keys."""
     from strata.operators.metadata import parse_json_documents
     return parse_json_documents(table(spark, d, "landing_files"))
 
 
 def extract_document_metadata_job(spark, d):
+    """Title, author and date found in each raw document."""
     from strata.operators.metadata import document_metadata
     return document_metadata(table(spark, d, "raw_docs"))
 
 
 # --------------------------------------------------------------------------- raw and silver
 def raw_quality_filter_job(spark, d):
+    """Raw rows with a path and non-blank content."""
     return Q.raw_quality_filter(table(spark, d, "raw_docs"))
 
 
 def raw_quality_rejects_job(spark, d):
+    """Raw rows failing the raw quality check, each with its reason."""
     return Q.raw_quality_rejects(table(spark, d, "raw_docs"))
 
 
 def silver_quality_filter_job(spark, d):
+    """Raw rows fit for silver (non-blank path, content present), path trimmed."""
     return Q.silver_quality_filter(table(spark, d, "raw_docs"))
 
 
 def clean_text_job(spark, d):
+    """Raw content normalised: control characters, tags and entities removed, spaces collapsed, lower case."""
     return D.clean_documents(table(spark, d, "raw_docs"))
 
 
 def drop_empty_content_job(spark, d):
+    """Raw documents whose cleaned text is not empty."""
     return D.drop_empty_content(table(spark, d, "raw_docs"))
 
 
 def content_hash_job(spark, d):
+    """SHA-256 of each cleaned document, the deduplication key."""
     return D.hash_documents(table(spark, d, "raw_docs"))
 
 
 def dedupe_latest_job(spark, d):
+    """One raw document per content hash: latest ingestion, ties to the smallest path."""
     return D.dedupe_latest(table(spark, d, "raw_docs"))
 
 
 def duplicate_content_report_job(spark, d):
+    """Audit of documents that share a cleaned text and which copy is kept."""
     return D.duplicate_content_report(table(spark, d, "raw_docs"))
 
 
 def enrich_silver_job(spark, d):
+    """Deduplicated documents with id, processing time, source label and language, in silver order."""
     return D.enrich_silver(D.dedupe_latest(table(spark, d, "raw_docs")), run_time())
 
 
@@ -157,25 +176,30 @@ def upsert_silver_job(spark, d):
 
 
 def assign_ids_job(spark, d):
+    """Document and chunk ids derived from content, stable across reruns."""
     return D.assign_ids(table(spark, d, "silver_docs"))
 
 
 def gold_quality_filter_job(spark, d):
+    """Silver rows fit for chunking: id and path non-blank, content present."""
     return Q.gold_quality_filter(table(spark, d, "silver_docs"))
 
 
 def detect_language_job(spark, d):
+    """Language label of each silver document from stop-word evidence."""
     from strata.operators.metadata import detect_language
     return detect_language(table(spark, d, "silver_docs"))
 
 
 # --------------------------------------------------------------------------- gold
 def chunk_text_job(spark, d):
+    """Silver documents cut into consecutive 500-character chunks from index 0."""
     docs = D.current_documents(table(spark, d, "silver_docs")).select("doc_id", "content")
     return D.chunk_documents(docs)
 
 
 def overlapping_chunks_job(spark, d):
+    """Silver documents cut into 512-token windows overlapping by 50 tokens."""
     return D.overlapping_chunks(D.current_documents(table(spark, d, "silver_docs")).select("doc_id", "content"))
 
 
@@ -187,6 +211,7 @@ def silver_to_gold_job(spark, d):
 
 
 def upsert_gold_job(spark, d):
+    """Merge chunks of silver into a copy of gold as a new committed version, adding only new chunks."""
     root = run_folder(spark, "upsert_gold")
     merged = P.upsert_gold(table(spark, d, "gold_chunks"), table(spark, d, "silver_docs"), run_time())
     K.commit_version(merged, root + "/gold")
@@ -201,6 +226,7 @@ def dedupe_gold_chunks_job(spark, d):
 
 
 def gold_completeness_check_job(spark, d):
+    """Per silver document: are exactly its expected chunks in gold?"""
     return D.gold_completeness_check(table(spark, d, "silver_docs"), table(spark, d, "gold_chunks"))
 
 
@@ -215,6 +241,7 @@ def propagate_deletions_job(spark, d):
 
 
 def preview_layer_job(spark, d, n: int = 50):
+    """A small repeatable preview of gold with shortened chunk text."""
     g = table(spark, d, "gold_chunks")
     return (
         g.orderBy(F.asc_nulls_first("doc_id"), F.asc_nulls_first("chunk_index"),
@@ -237,14 +264,17 @@ def tolerant_layer_scan_job(spark, d):
 
 # --------------------------------------------------------------------------- export
 def classify_instruction_job(spark, d):
+    """The instruction text chosen for each gold chunk by keyword rules."""
     return X.classify_instructions(table(spark, d, "gold_chunks"))
 
 
 def truncate_output_job(spark, d):
+    """Training target of each gold chunk: stripped text capped at 600 characters."""
     return X.truncated_outputs(table(spark, d, "gold_chunks"))
 
 
 def instruction_record_job(spark, d):
+    """Each instruction record serialised as one JSON object text."""
     return X.instruction_json(table(spark, d, "gold_chunks"))
 
 
@@ -267,6 +297,7 @@ def embed_chunks_job(spark, d):
 
 
 def embed_new_chunks_job(spark, d):
+    """Embed only gold chunks that no stored batch holds; returns the new batch (maybe empty)."""
     root = run_folder(spark, "embed_new_chunks")
     ts = run_time()
     emb = E.embed_new_chunks(table(spark, d, "gold_chunks"), table(spark, d, "chunk_embeddings"), ts)
@@ -277,14 +308,17 @@ def embed_new_chunks_job(spark, d):
 
 
 def l2_normalize_job(spark, d):
+    """Stored vectors with their norm, scaled to unit length."""
     return E.normalize_embeddings(table(spark, d, "chunk_embeddings"))
 
 
 def index_stats_job(spark, d):
+    """Per embedding batch: rows, vectors, chunks, widths and zero vectors."""
     return E.index_stats(table(spark, d, "chunk_embeddings"))
 
 
 def index_validation_job(spark, d):
+    """Pre-index checks over all batches: nulls, width, zero, unit length, duplicates."""
     return E.index_validation(table(spark, d, "chunk_embeddings"))
 
 
@@ -302,18 +336,21 @@ def build_index_job(spark, d):
 
 
 def publish_index_job(spark, d):
+    """Publish the merged index as a snapshot and append its manifest row; returns the row."""
     root = run_folder(spark, "publish_index")
     _, manifest = P.build_and_publish(table(spark, d, "chunk_embeddings"), root + "/index", run_time())
     return manifest
 
 
 def refresh_index_job(spark, d):
+    """Embed the current gold table and publish a fresh snapshot; returns the snapshot rows."""
     root = run_folder(spark, "refresh_index")
     P.refresh_index(table(spark, d, "gold_chunks"), root + "/embeddings", root + "/index", run_time())
     return K.read_latest_snapshot(spark, root + "/index")
 
 
 def run_all_layers_job(spark, d, extractor=None):
+    """Landing files to raw, silver, gold, embeddings and an index snapshot in one run."""
     root = run_folder(spark, "run_all_layers")
     P.run_all_layers(table(spark, d, "landing_files"), root, run_time(), extractor)
     snap = K.read_latest_snapshot(spark, root + "/index")
@@ -321,61 +358,73 @@ def run_all_layers_job(spark, d, extractor=None):
 
 
 def self_retrieval_check_job(spark, d):
+    """Every indexed vector used as a query: its self score and the rank of its own chunk."""
     return E.self_retrieval_check(E.build_index(table(spark, d, "chunk_embeddings")))
 
 
 def cluster_vectors_job(spark, d):
+    """Indexed vectors assigned to k-means cells, for cell-based search."""
     return E.cluster_vectors(E.build_index(table(spark, d, "chunk_embeddings")))
 
 
 # --------------------------------------------------------------------------- store listing
 def list_raw_files_job(spark, d):
+    """Inventory of the store's raw prefix: key, size, time and readable size."""
     return O.list_raw_files(table(spark, d, "store_objects"))
 
 
 def format_file_size_job(spark, d):
+    """Object sizes rendered as B, KB or MB labels."""
     return O.format_sizes(table(spark, d, "store_objects"))
 
 
 def latest_artifact_job(spark, d):
+    """The newest object of each artifact kind in the store."""
     return O.latest_artifact(table(spark, d, "store_objects"))
 
 
 def load_latest_index_job(spark, d):
+    """The newest complete index build in the store; fails when there is none."""
     return O.require_index(O.load_latest_index(table(spark, d, "store_objects")))
 
 
 def index_as_of_job(spark, d, as_of: dt.datetime = INDEX_AS_OF):
+    """The index build that was current at a past time (default 2026-07-01 UTC)."""
     return O.index_as_of(table(spark, d, "store_objects"), as_of)
 
 
 def index_metadata_mismatch_job(spark, d):
+    """Whether the newest index and newest metadata objects come from one build."""
     return O.index_metadata_mismatch(table(spark, d, "store_objects"))
 
 
 def read_embedding_batches_job(spark, d):
+    """Embedding batch objects directly under the embeddings prefix; fails when there is none."""
     return O.require_batches(O.embedding_batch_objects(table(spark, d, "store_objects")))
 
 
 # --------------------------------------------------------------------------- search
 def rewrite_query_job(spark, d):
+    """Search requests with their question rewritten into compact search text."""
     return table(spark, d, "search_requests").select("query_id", T.rewrite_query("query").alias("rewritten"))
 
 
 def embed_queries_job(spark, d):
+    """Search requests with the vector of their question, same encoder as the chunks."""
     return S.embed_requests(table(spark, d, "search_requests"))
 
 
 def knn_top_k_job(spark, d):
+    """Exact top k chunks per rewritten question, before thresholds."""
     return S.knn_top_k(table(spark, d, "search_requests"), _corpus(spark, d)).select(
         "query_id", "rank", "doc_id", "chunk_index", "score")
 
 
 def similarity_scores_job(spark, d):
-    """Positive scores of every (request, chunk) pair, from the sparse bucket overlap.
+    """Positive scores of every (request, chunk) pair, with the scoring kernel of the search.
 
     Pairs that share no token bucket score 0 and are left out. This is the full
-    similarity table; searches use the blocked top-k path instead.
+    similarity table; searches keep only a top k per question instead.
     """
     from strata.operators.similarity import sparse_similarity
     req = S.rewritten_requests(table(spark, d, "search_requests").where(~S.is_doc_request()))
@@ -383,36 +432,44 @@ def similarity_scores_job(spark, d):
 
 
 def out_of_context_gate_job(spark, d):
+    """Per search request: best score and whether it reaches the relevance floor."""
     return S.out_of_context_gate(table(spark, d, "search_requests"), _corpus(spark, d))
 
 
 def relative_cutoff_job(spark, d):
+    """Hits of passing requests scoring at least 80% of the best, renumbered."""
     return S.relative_cutoff(table(spark, d, "search_requests"), _corpus(spark, d))
 
 
 def semantic_search_job(spark, d):
+    """Every search request answered with a status and ranked chunks (the flagship)."""
     return S.semantic_search(table(spark, d, "search_requests"), _corpus(spark, d))
 
 
 def search_response_job(spark, d):
+    """One nested response per search request: query, status, count, results, message."""
     req = table(spark, d, "search_requests")
     return S.search_response(req, S.semantic_search(req, _corpus(spark, d)))
 
 
 def plain_search_job(spark, d):
+    """Top k chunks per request on the question as written, no thresholds."""
     return S.plain_search(table(spark, d, "search_requests"), _corpus(spark, d))
 
 
 def relevance_bands_job(spark, d):
+    """Each search hit labelled with the relevance band of its score."""
     return S.relevance_bands(S.semantic_search(table(spark, d, "search_requests"), _corpus(spark, d)))
 
 
 def approximate_search_job(spark, d):
+    """Approximate top k per request from the nearest k-means cells, exact scores."""
     from strata.operators.approximate import approximate_search
     return approximate_search(table(spark, d, "search_requests"), _corpus(spark, d))
 
 
 def unknown_documents_job(spark, d):
+    """Search requests naming a document that has no chunk."""
     known = table(spark, d, "gold_chunks").where(
         F.col("chunk_text").isNotNull() & (F.col("chunk_text") != "")).select("doc_id").distinct()
     s = S.unknown_document_requests(table(spark, d, "search_requests"), known).select(
@@ -424,20 +481,24 @@ def unknown_documents_job(spark, d):
 
 # --------------------------------------------------------------------------- summaries
 def route_summary_requests_job(spark, d):
+    """Each summary request labelled document mode, question mode or invalid."""
     return M.route_summary_requests(table(spark, d, "summary_requests")).select("query_id", "mode")
 
 
 def document_chunks_job(spark, d):
+    """Every chunk of each requested document, in reading order."""
     return S.document_chunks(table(spark, d, "summary_requests"), _corpus(spark, d)).select(
         "query_id", "rank", "doc_id", "chunk_index", "chunk_text", "score")
 
 
 def assemble_context_job(spark, d):
+    """The context text and chunk count each summary request sends to the generator."""
     return M.assemble_contexts(table(spark, d, "summary_requests"), _corpus(spark, d)).select(
         "query_id", "context", "chunks_used")
 
 
 def summary_sources_job(spark, d):
+    """The distinct documents that contributed context to each summary."""
     ctx = M.assemble_contexts(table(spark, d, "summary_requests"), _corpus(spark, d))
     return ctx.select("query_id", "sources", F.size("sources").cast("int").alias("n_sources"))
 
@@ -448,12 +509,14 @@ def summary_citations_job(spark, d):
 
 
 def top_document_job(spark, d):
+    """The document of the best hit of each question-mode summary request."""
     routed = M.route_summary_requests(table(spark, d, "summary_requests"))
     hits = M.question_hits(routed, _corpus(spark, d))
     return hits.groupBy("query_id").agg(F.min_by("doc_id", "rank").alias("doc_id"))
 
 
 def build_prompt_job(spark, d):
+    """The generator prompt of each answerable summary request."""
     ctx = M.assemble_contexts(table(spark, d, "summary_requests"), _corpus(spark, d))
     return M.build_prompts(ctx).select("query_id", "kind", "prompt")
 
@@ -472,17 +535,20 @@ def _stored_contexts(spark, d):
 
 
 def generate_summaries_job(spark, d):
+    """Generator output or error per prompt, from one stored generation run."""
     ctx = _stored_contexts(spark, d)
     return _stored_generation(spark, ctx)
 
 
 def summarize_requests_job(spark, d):
+    """Every summary request answered with one status row, context and summary."""
     ctx = _stored_contexts(spark, d)
     gen = _stored_generation(spark, ctx)
     return M.summarize_requests(table(spark, d, "summary_requests"), None, generated=gen, contexts=ctx)
 
 
 def summarize_by_query_job(spark, d):
+    """Summaries of the retrieved chunks of question-mode requests."""
     req = table(spark, d, "summary_requests")
     ctx = _stored_contexts(spark, d)
     gen = _stored_generation(spark, ctx.where(F.col("mode") == "query"))
@@ -492,6 +558,7 @@ def summarize_by_query_job(spark, d):
 
 
 def summarize_document_job(spark, d):
+    """Summaries of whole requested documents, every chunk in reading order."""
     req = table(spark, d, "summary_requests")
     ctx = _stored_contexts(spark, d)
     gen = _stored_generation(spark, ctx.where(F.col("mode") == "document"))
@@ -502,6 +569,7 @@ def summarize_document_job(spark, d):
 
 # --------------------------------------------------------------------------- streaming
 def incremental_ingest_job(spark, d, extractor=None):
+    """Landing files ingested as a stream, each once, with a checkpoint; returns the raw rows."""
     from strata.streaming.ingest import incremental_ingest
     root = run_folder(spark, "incremental_ingest")
     stream = table_stream(spark, d, "landing_files", L.LANDING_SCHEMA)
@@ -510,6 +578,7 @@ def incremental_ingest_job(spark, d, extractor=None):
 
 
 def stream_search_requests_job(spark, d):
+    """Search requests answered as a stream, each exactly once; returns the answers."""
     from strata.streaming.search import stream_search
     root = run_folder(spark, "stream_search_requests")
     schema = table(spark, d, "search_requests").schema
