@@ -280,8 +280,12 @@ def top_k_chunks(corpus: DataFrame, queries: DataFrame, dim: int = V.DEFAULT_DIM
     else:
         cand = _blocked_scores(spark, corpus_b, queries_b, n_queries, dim, query_block)
     kq = queries.select("qkey", F.col("k").cast("int").alias("_k"))
+    # A literal bound on the rank lets Spark cut each task's candidates to the largest k
+    # per question before the shuffle (a partial window group limit); the exact per-text
+    # k is applied after.
+    max_k = (kq.agg(F.max("_k")).first()[0] or 0) if n_queries else 0
     w = Window.partitionBy("qkey").orderBy(F.desc("score"), F.asc("doc_id"), F.asc("chunk_index"))
-    ranked = cand.withColumn("rank", F.row_number().over(w).cast("int"))
+    ranked = cand.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= F.lit(max_k))
     return (
         ranked.join(F.broadcast(kq) if n_queries <= query_block else kq, "qkey")
         .where(F.col("rank") <= F.col("_k"))
