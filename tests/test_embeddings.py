@@ -94,9 +94,12 @@ def test_approximate_search_recall_and_exact_scores(spark):
     exact = {}
     for r in S.plain_search(req, corpus).collect():
         exact.setdefault(r["query_id"], {})[(r["doc_id"], r["chunk_index"])] = r["score"]
-    approx = {}
+    approx, ranks = {}, {}
     for r in approximate_search(req, corpus).collect():
         approx.setdefault(r["query_id"], {})[(r["doc_id"], r["chunk_index"])] = r["score"]
+        ranks.setdefault(r["query_id"], []).append(r["rank"])
+    for q, rs in ranks.items():
+        assert sorted(rs) == list(range(1, len(rs) + 1)) == list(range(1, len(approx[q]) + 1))
     recalls = []
     for q, hits in exact.items():
         pos = [key for key, s in hits.items() if s > 0]
