@@ -183,16 +183,18 @@ def overlapping_chunks(docs: DataFrame, window: int = WINDOW_TOKENS, overlap: in
     toks = docs.select("doc_id", F.regexp_extract_all(F.col(text_col), F.lit(_NON_SPACE_RUN), 0).alias("_tok"))
     toks = toks.withColumn("_n", F.size("_tok")).where(F.col("_n") >= 1)
     n_windows = F.greatest(F.lit(1), F.ceil((F.col("_n") - overlap) / F.lit(float(step))).cast("int"))
-    exploded = toks.select(
-        "doc_id", "_tok", F.explode(F.sequence(F.lit(0), n_windows - 1)).alias("chunk_index")
-    )
-    part = F.slice(F.col("_tok"), F.col("chunk_index") * step + 1, window)
-    return exploded.select(
-        "doc_id",
-        F.col("chunk_index").cast("int").alias("chunk_index"),
-        F.array_join(part, " ").alias("chunk_text"),
-        F.size(part).cast("int").alias("token_count"),
-    )
+    # Windows are built inside one array expression and then exploded, so the token
+    # array of a long document is not copied into every window row.
+    def one(i):
+        part = F.slice(F.col("_tok"), i * step + 1, window)
+        return F.struct(
+            i.cast("int").alias("chunk_index"),
+            F.array_join(part, " ").alias("chunk_text"),
+            F.size(part).cast("int").alias("token_count"),
+        )
+
+    windows = toks.select("doc_id", F.explode(F.transform(F.sequence(F.lit(0), n_windows - 1), one)).alias("_w"))
+    return windows.select("doc_id", "_w.chunk_index", "_w.chunk_text", "_w.token_count")
 
 
 def dedupe_gold_chunks(gold: DataFrame) -> DataFrame:
