@@ -19,6 +19,7 @@ import datetime as dt
 import uuid
 from typing import Optional, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,10 +61,15 @@ def append_new(df: DataFrame, path: str, keys: Sequence[str], fmt: str = "parque
     existing = try_read(df.sparkSession, path, fmt)
     new = df if existing is None else df.join(existing.select(*keys).where(
         " AND ".join("%s IS NOT NULL" % k for k in keys)).distinct(), list(keys), "left_anti")
-    new = new.select(*df.columns)
-    if new.isEmpty():
-        return 0
-    return _observed_write(new, lambda d: d.write.mode("append").format(fmt).save(path), "append_new")
+    # Kept (memory, then local disk) while it is checked for rows and written, so the
+    # upstream work runs once; lost blocks are recomputed from the lineage.
+    new = new.select(*df.columns).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if new.isEmpty():
+            return 0
+        return _observed_write(new, lambda d: d.write.mode("append").format(fmt).save(path), "append_new")
+    finally:
+        new.unpersist()
 
 
 def commit_version(df: DataFrame, table_root: str, committed_at: Optional[dt.datetime] = None) -> str:
