@@ -40,6 +40,21 @@ def _observed_write(df: DataFrame, writer_fn, name: str = "write") -> int:
     return int(obs.get.get("rows", 0))
 
 
+def _write_nonempty(df: DataFrame, writer_fn, name: str) -> int:
+    """Write `df` only when it has rows; return rows written.
+
+    The rows are kept (memory, then local disk) while they are checked and written, so
+    the upstream work runs once; lost blocks are recomputed from the lineage.
+    """
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if kept.isEmpty():
+            return 0
+        return _observed_write(kept, writer_fn, name)
+    finally:
+        kept.unpersist()
+
+
 def write_overwrite(df: DataFrame, path: str, fmt: str = "parquet") -> int:
     """Replace the data (and schema) at `path`; return rows written."""
     return _observed_write(df, lambda d: d.write.mode("overwrite").format(fmt).save(path), "overwrite")
@@ -47,9 +62,7 @@ def write_overwrite(df: DataFrame, path: str, fmt: str = "parquet") -> int:
 
 def append_rows(df: DataFrame, path: str, fmt: str = "parquet") -> int:
     """Plain append; an empty input writes nothing."""
-    if df.isEmpty():
-        return 0
-    return _observed_write(df, lambda d: d.write.mode("append").format(fmt).save(path), "append")
+    return _write_nonempty(df, lambda d: d.write.mode("append").format(fmt).save(path), "append")
 
 
 def append_new(df: DataFrame, path: str, keys: Sequence[str], fmt: str = "parquet") -> int:
@@ -61,15 +74,8 @@ def append_new(df: DataFrame, path: str, keys: Sequence[str], fmt: str = "parque
     existing = try_read(df.sparkSession, path, fmt)
     new = df if existing is None else df.join(existing.select(*keys).where(
         " AND ".join("%s IS NOT NULL" % k for k in keys)).distinct(), list(keys), "left_anti")
-    # Kept (memory, then local disk) while it is checked for rows and written, so the
-    # upstream work runs once; lost blocks are recomputed from the lineage.
-    new = new.select(*df.columns).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        if new.isEmpty():
-            return 0
-        return _observed_write(new, lambda d: d.write.mode("append").format(fmt).save(path), "append_new")
-    finally:
-        new.unpersist()
+    return _write_nonempty(new.select(*df.columns),
+                           lambda d: d.write.mode("append").format(fmt).save(path), "append_new")
 
 
 def commit_version(df: DataFrame, table_root: str, committed_at: Optional[dt.datetime] = None) -> str:
@@ -100,10 +106,8 @@ def read_current(spark: SparkSession, table_root: str) -> Optional[DataFrame]:
 
 def write_embedding_batch(embeddings: DataFrame, root: str, run_ts: dt.datetime) -> int:
     """Write one embedding batch under ``batch_id=<yyyyMMdd_HHmmss>``; nothing for no rows."""
-    if embeddings.isEmpty():
-        return 0
     out = embeddings.withColumn("batch_id", F.lit(stamp(run_ts)))
-    return _observed_write(out, lambda d: d.write.mode("append").partitionBy("batch_id").parquet(root), "batch")
+    return _write_nonempty(out, lambda d: d.write.mode("append").partitionBy("batch_id").parquet(root), "batch")
 
 
 def latest_manifest_row(spark: SparkSession, root: str):
