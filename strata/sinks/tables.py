@@ -106,8 +106,12 @@ def read_current(spark: SparkSession, table_root: str) -> Optional[DataFrame]:
 
 def write_embedding_batch(embeddings: DataFrame, root: str, run_ts: dt.datetime) -> int:
     """Write one embedding batch under ``batch_id=<yyyyMMdd_HHmmss>``; nothing for no rows."""
+    # Not persisted: a cached array column costs more than encoding the few rows the
+    # emptiness check reads.
+    if embeddings.isEmpty():
+        return 0
     out = embeddings.withColumn("batch_id", F.lit(stamp(run_ts)))
-    return _write_nonempty(out, lambda d: d.write.mode("append").partitionBy("batch_id").parquet(root), "batch")
+    return _observed_write(out, lambda d: d.write.mode("append").partitionBy("batch_id").parquet(root), "batch")
 
 
 def latest_manifest_row(spark: SparkSession, root: str):
