@@ -463,10 +463,36 @@ RELEVANCE_BANDS = (("high", 0.85), ("moderate", 0.70), ("weak", 0.65))
 
 def relevance_bands(answers: DataFrame) -> DataFrame:
     """Label each hit with its relevance band by (rounded) score."""
+    return answers.where(F.col("rank").isNotNull()).select("query_id", "rank", "score", band_of(F.col("score")).alias("band"))
+
+
+def band_of(score_col) -> F.Column:
+    """Relevance band of a score column."""
     band = F.lit("out_of_context")
     for name, lo in reversed(RELEVANCE_BANDS):
-        band = F.when(F.col("score") >= lo, F.lit(name)).otherwise(band)
-    return answers.where(F.col("rank").isNotNull()).select("query_id", "rank", "score", band.alias("band"))
+        band = F.when(score_col >= lo, F.lit(name)).otherwise(band)
+    return band
+
+
+def relevance_band_audit(requests: DataFrame, corpus: DataFrame, min_score: float = MIN_SCORE,
+                         factor: float = RELATIVE_FACTOR, k_default: int = DEFAULT_K, **kw) -> DataFrame:
+    """How the thresholds treat each relevance band, over the unthresholded top k.
+
+    Per band of the score rounded to 4 places: hits before any threshold, hits the
+    absolute floor and the relative cutoff keep, and requests with a hit in the band.
+    Shows what the floor and factor defaults cut before they are changed.
+    """
+    hits = knn_top_k(requests, corpus, k_default, **kw).select("query_id", "score")
+    best = F.max("score").over(Window.partitionBy("query_id"))
+    flagged = hits.select(
+        "query_id", band_of(F.round("score", 4)).alias("band"),
+        ((best >= min_score) & (F.col("score") >= F.lit(factor) * best)).alias("_kept"),
+    )
+    return flagged.groupBy("band").agg(
+        F.count(F.lit(1)).alias("hits"),
+        F.count_if("_kept").alias("kept_hits"),
+        F.countDistinct("query_id").alias("requests"),
+    )
 
 
 def embed_requests(requests: DataFrame, dim: int = V.DEFAULT_DIM) -> DataFrame:

@@ -462,6 +462,11 @@ def relevance_bands_job(spark, d):
     return S.relevance_bands(S.semantic_search(table(spark, d, "search_requests"), _corpus(spark, d)))
 
 
+def relevance_band_audit_job(spark, d):
+    """Per relevance band: hits before thresholds, hits the thresholds keep, requests."""
+    return S.relevance_band_audit(table(spark, d, "search_requests"), _corpus(spark, d))
+
+
 def approximate_search_job(spark, d):
     """Approximate top k per request from the nearest k-means cells, exact scores."""
     from strata.operators.approximate import approximate_search

@@ -150,3 +150,28 @@ def test_similarity_table_equals_brute_force(spark, block):
     sub = S.positive_scores(corpus, spark.createDataFrame([("python spark",), ("java",)], "qkey string"),
                             query_block=block)
     assert sub.count() == sum(1 for k in want if k[0] in (1, 2))
+
+
+def test_relevance_band_audit_counts(spark):
+    import os
+
+    from strata.plans import jobs
+
+    d = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    req, corpus = jobs.table(spark, d, "search_requests"), jobs._corpus(spark, d)
+    per_q = {}
+    for r in S.knn_top_k(req, corpus).collect():
+        per_q.setdefault(r["query_id"], []).append(r["score"])
+    want = {}
+    for q, scores in per_q.items():
+        best = max(scores)
+        for s in scores:
+            r4 = round(s, 4)
+            band = "high" if r4 >= 0.85 else "moderate" if r4 >= 0.70 else "weak" if r4 >= 0.65 else "out_of_context"
+            h, k, qs = want.get(band, (0, 0, set()))
+            want[band] = (h + 1, k + int(best >= S.MIN_SCORE and s >= S.RELATIVE_FACTOR * best), qs | {q})
+    got = {r["band"]: (r["hits"], r["kept_hits"], r["requests"])
+           for r in S.relevance_band_audit(req, corpus).collect()}
+    assert got == {b: (h, k, len(qs)) for b, (h, k, qs) in want.items()}
+    kept = sum(k for _, k, _ in got.values())
+    assert kept == S.gate_and_cutoff(S.knn_top_k(req, corpus)).count()
