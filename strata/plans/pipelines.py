@@ -200,7 +200,12 @@ def refresh_index(gold: DataFrame, embeddings_root: str, index_root: str, run_ts
     if written == 0:
         raise E.EmptyInputError("no gold chunk with text to embed")
     spark = gold.sparkSession
-    batch = spark.read.parquet(embeddings_root).where(F.col("batch_id") == F.lit(run_ts.strftime("%Y%m%d_%H%M%S")))
+    # Only this run's batch folder is listed; basePath keeps batch_id as a column.
+    stamp = run_ts.strftime("%Y%m%d_%H%M%S")
+    batch = (
+        spark.read.option("basePath", embeddings_root)
+        .parquet("%s/batch_id=%s" % (embeddings_root.rstrip("/"), stamp))
+    )
     return build_and_publish(batch, index_root, run_ts, encoder_name, dim)
 
 
