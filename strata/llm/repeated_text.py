@@ -23,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -100,25 +101,58 @@ def phrases(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     return owner, starts - offsets[owner], ends - starts, mix64(windows[at[starts]] + np.uint64(1)), content
 
 
-def _packed(part: np.ndarray, name: str, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
-    """One row for each value of `part`, holding the columns' values there as lists."""
+def squeezed(data: bytes) -> bytes:
+    return zstandard.ZstdCompressor(level=1).compress(data)
+
+
+def unsqueezed(data: bytes) -> bytes:
+    return zstandard.ZstdDecompressor().decompress(data)
+
+
+def _packed(part: np.ndarray, name: str, columns: dict[str, np.ndarray]) -> pa.Table:
+    """One row for each value of `part`, holding the columns' values there in compressed form.
+
+    First go the lowest bytes of all values, then the next: the high ones are mostly zero.
+    """
     order = np.argsort(part, kind="stable")
     keys, firsts = np.unique(part[order], return_index=True)
-    offsets = pa.array(np.append(firsts, len(part)), pa.int32())
-    lists = [pa.ListArray.from_arrays(offsets, pa.array(c[order])) for c in columns.values()]
-    return pa.RecordBatch.from_arrays([pa.array(keys, pa.int32()), *lists], [name, *columns])
+    cuts = list(zip(firsts, np.append(firsts[1:], len(part))))
+    packed = [pa.array([squeezed(c[order[a:b]].view(np.uint8).reshape(b - a, -1).T.tobytes()) for a, b in cuts], pa.binary()) for c in columns.values()]
+    return pa.table([pa.array(keys, pa.int32()), *packed], [name, *columns])
+
+
+def _unpacked(table: pa.Table, **kinds: type) -> list[np.ndarray]:
+    """The values of all rows, column by column."""
+    found = []
+    for name, kind in kinds.items():
+        size = np.dtype(kind).itemsize
+        rows = [np.frombuffer(unsqueezed(x.as_py()), np.uint8).reshape(size, -1).T.copy().view(kind).ravel() for x in table.column(name)]
+        found.append(np.concatenate(rows) if rows else np.zeros(0, kind))
+    return found
+
 
+def _marks(part: int, doc: np.ndarray, start: np.ndarray, strings: np.ndarray, parts: int, is_open: bool) -> pa.Table:
+    """Marks of runs of strings, packed for the tasks that hold their documents."""
+    order = np.lexsort((start, doc))
+    packed = _packed(doc[order] % parts, "home", {"doc": doc[order], "start": start[order].astype(np.int32), "strings": strings[order].astype(np.int32)})
+    return packed.append_column("part", pa.array([part] * len(packed), pa.int32())).append_column("open", pa.array([is_open] * len(packed), pa.bool_()))
 
-def _unpacked(table: pa.Table, *names: str) -> list[np.ndarray]:
-    return [np.concatenate([np.zeros(0, np.int64), *(c.flatten().to_numpy(zero_copy_only=False) for c in table.column(n).chunks)]).astype(np.int64) for n in names]
 
+_MARKS = "home int, doc binary, start binary, strings binary, part int, open boolean"
+_PLACES = {"doc": np.int64, "start": np.int32, "strings": np.int32}
 
-def _marks(doc: np.ndarray, start: np.ndarray, strings: np.ndarray, parts: int, is_open: bool) -> pa.Table:
-    batch = _packed(doc % parts, "home", {"doc": doc, "start": start.astype(np.int32), "strings": strings.astype(np.int32)})
-    return pa.Table.from_batches([batch]).append_column("open", pa.array([is_open] * batch.num_rows, pa.bool_()))
 
+def _sorted_marks(marks: pa.Table) -> list[np.ndarray]:
+    """Document, start, number of strings and part of all marks, by document."""
+    sizes = [len(unsqueezed(x.as_py())) // 4 for x in marks.column("start")]
+    columns = [*_unpacked(marks, **_PLACES), np.repeat(marks.column("part").to_numpy(), sizes)]
+    order = np.argsort(columns[0], kind="stable")
+    return [c[order] for c in columns]
 
-_MARKS = "home int, doc array<long>, start array<int>, strings array<int>, open boolean"
+
+def _spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers start, start + 1, .. for each start, `size` of them."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
 
 def _later(order_by: np.ndarray, doc: np.ndarray) -> np.ndarray:
@@ -132,7 +166,10 @@ def _later(order_by: np.ndarray, doc: np.ndarray) -> np.ndarray:
 
 
 def find_repeats(docs: DataFrame, parts: int) -> DataFrame:
-    """Where the repeated strings of all documents start, packed by `home` = doc_id modulo `parts`."""
+    """Where the repeated strings of all documents start, packed by `home` = doc_id modulo `parts`.
+
+    `docs`: doc_id, text as bytes.
+    """
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -142,48 +179,71 @@ def find_repeats(docs: DataFrame, parts: int) -> DataFrame:
                 found.append((ids[first + owner], *rest))
             if found:
                 doc, start, strings, trigger, content = (np.concatenate(c) for c in zip(*found))
-                yield _packed((trigger.astype(np.uint64) >> np.uint64(32)).astype(np.int64) % parts, "part", {
+                yield from _packed((trigger.astype(np.uint64) >> np.uint64(32)).astype(np.int64) % parts, "part", {
                     "doc": doc.astype(np.int64), "start": start.astype(np.int32), "strings": strings.astype(np.int32),
-                    "trigger": trigger.astype(np.uint64).astype(np.uint32).view(np.int32), "content": content.astype(np.uint64).view(np.int64)})
+                    "trigger": trigger.astype(np.uint64).astype(np.uint32), "content": content.astype(np.uint64)}).to_batches()
 
     def dictionary(table: pa.Table) -> pa.Table:
-        doc, start, strings, trigger, content = _unpacked(table, "doc", "start", "strings", "trigger", "content")
-        later = _later(content, doc)
+        doc, start, strings, trigger, content = _unpacked(table, **_PLACES, trigger=np.uint32, content=np.uint64)
+        later, part = _later(content, doc), table.column("part")[0].as_py()
         left = np.flatnonzero(~later)
         # A distinct phrase stays open if its trigger also stands in another document's.
         order = left[np.argsort(trigger[left], kind="stable")]
-        edges = np.flatnonzero(np.diff(trigger[order], prepend=np.nan)) if len(order) else np.zeros(0, np.int64)
-        shared = np.zeros(0, bool)
+        edges = np.flatnonzero(np.append(True, trigger[order][1:] != trigger[order][:-1])[: len(order)])
+        is_open = order
         if len(order):
             differ = np.minimum.reduceat(doc[order], edges) != np.maximum.reduceat(doc[order], edges)
-            shared = np.repeat(differ, np.diff(np.append(edges, len(order))))
-        is_open = order[shared]
-        return pa.concat_tables([_marks(doc[i], start[i], strings[i], parts, o) for i, o in ((np.flatnonzero(later), False), (is_open, True))])
-
-    def suffixes(texts: pa.Table, marks: pa.Table) -> pa.Table:
-        doc, start, strings = _unpacked(marks, "doc", "start", "strings")
-        order = np.argsort(doc, kind="stable")
-        doc, start, strings = doc[order], start[order], strings[order]
-        found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))]
+            is_open = order[np.repeat(differ, np.diff(np.append(edges, len(order))))]
+        return pa.concat_tables([_marks(part, doc[i], start[i], strings[i], parts, o) for i, o in ((np.flatnonzero(later), False), (is_open, True))])
+
+    def open_phrases(texts: pa.Table, marks: pa.Table) -> pa.Table:
+        """The text of the open phrases, sent back to the parts they come from."""
+        doc, start, strings, part = _sorted_marks(marks)
+        data, at = [], np.zeros(len(doc), np.int64)
+        size = 0
         for i, text in zip(texts.column("doc_id").to_pylist(), texts.column("text")):
             a, b = np.searchsorted(doc, [i, i + 1])
             if a < b:
-                n = strings[a:b]
-                at = np.repeat(start[a:b] - np.cumsum(n) + n, n) + np.arange(n.sum())
-                found.append((RollingHash(np.frombuffer(text.as_buffer(), np.uint8)).of(at, at + LENGTH), np.full(len(at), i), at))
-        suffix, doc, at = (np.concatenate(c) for c in zip(*found))
-        return pa.Table.from_batches([_packed((suffix >> np.uint64(33)).astype(np.int64) % parts, "part", {"suffix": suffix.view(np.int64), "doc": doc, "start": at.astype(np.int32)})])
-
-    def neighbours(table: pa.Table) -> pa.Table:
-        suffix, doc, start = _unpacked(table, "suffix", "doc", "start")
-        later = _later(suffix, doc)
-        return _marks(doc[later], start[later], np.ones(later.sum(), np.int64), parts, False)
-
-    parsed = docs.mapInArrow(parse, "part int, doc array<long>, start array<int>, strings array<int>, trigger array<int>, content array<long>")
+                data.append(np.frombuffer(unsqueezed(text.as_py()), np.uint8))
+                at[a:b] = size + start[a:b]
+                size += len(data[-1])
+        text = np.concatenate([np.zeros(0, np.uint8), *data])
+        packed = _packed(part, "part", {"doc": doc, "start": start, "strings": strings})
+        order, spans = np.argsort(part, kind="stable"), strings + (LENGTH - 1)
+        ends = np.searchsorted(part[order], packed.column("part").to_numpy(), "right")
+        cuts = zip(np.append(0, ends), ends)
+        return packed.append_column("text", pa.array([squeezed(text[_spread(at[order[a:b]], spans[order[a:b]])].tobytes()) for a, b in cuts], pa.binary()))
+
+    def suffixes(table: pa.Table) -> pa.Table:
+        """Order the suffixes of a part's open phrases, and mark those that stand beside an earlier document's."""
+        doc, start, strings, text = _unpacked(table, **_PLACES, text=np.uint8)
+        spans = (strings + (LENGTH - 1)).astype(np.int64)
+        at = _spread(np.cumsum(spans) - spans, strings)
+        owner = np.repeat(np.arange(len(doc)), strings)
+        later = _later(RollingHash(text).of(at, at + LENGTH), doc[owner])
+        # Consecutive strings of a phrase become one mark.
+        joined = np.append(False, later[:-1] & (owner[1:] == owner[:-1]))[: len(later)]
+        first = np.flatnonzero(later & ~joined)
+        run = np.add.reduceat(later.astype(np.int64), first) if len(first) else first
+        return _marks(table.column("part")[0].as_py(), doc[owner[first]], start[owner[first]] + (at[first] - (np.cumsum(spans) - spans)[owner[first]]), run, parts, False)
+
+    packed = "doc binary, start binary, strings binary"
+    parsed = docs.mapInArrow(parse, f"part int, {packed}, trigger binary, content binary")
     marks = stage(parsed.groupBy("part").applyInArrow(dictionary, _MARKS), "repeat-dictionary")
-    by_home = docs.where(F.length("text") >= LENGTH).groupBy((F.pmod("doc_id", F.lit(parts))).cast("int").alias("home"))
-    ordered = by_home.cogroup(marks.where("open").groupBy("home")).applyInArrow(suffixes, "part int, suffix array<long>, doc array<long>, start array<int>")
-    return marks.where("not open").unionByName(stage(ordered.groupBy("part").applyInArrow(neighbours, _MARKS), "repeat-suffixes"))
+    by_home = _squeezed_texts(docs.where(F.length("text") >= LENGTH), "text").groupBy(F.pmod("doc_id", F.lit(parts)).cast("int").alias("home"))
+    shared = by_home.cogroup(marks.where("open").groupBy("home")).applyInArrow(open_phrases, f"part int, {packed}, text binary")
+    return marks.where("not open").unionByName(stage(shared.groupBy("part").applyInArrow(suffixes, _MARKS), "repeat-suffixes"))
+
+
+def _squeezed_texts(docs: DataFrame, column: str) -> DataFrame:
+    """`docs` with a column of bytes compressed, as it is about to be shuffled."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.schema.names.index(column)
+            yield batch.set_column(at, column, pa.array([squeezed(t.as_py()) for t in batch.column(at)], pa.binary()))
+
+    return docs.mapInArrow(run, docs.schema)
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -206,12 +266,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     kept_fields = [f for f in carried.schema if f.name not in ("id", "bytes")]
 
     def cut(texts: pa.Table, marks: pa.Table) -> pa.Table:
-        doc, start, strings = _unpacked(marks, "doc", "start", "strings")
-        order = np.argsort(doc, kind="stable")
-        doc, start, strings = doc[order], start[order], strings[order]
+        doc, start, strings, _ = _sorted_marks(marks)
         kept, counts = [], []
         for i, text in zip(texts.column("id").to_pylist(), texts.column("bytes")):
-            data = text.as_py()
+            data = unsqueezed(text.as_py())
             a, b = np.searchsorted(doc, [i, i + 1])
             if a == b:
                 kept.append(data)
@@ -229,7 +287,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         return out
 
     schema = ", ".join([f"{f.name} {f.dataType.simpleString()}" for f in kept_fields] + ["kept_bytes binary, n_bytes long, n_removed long, n_spans long"])
-    out = carried.groupBy(F.pmod("id", F.lit(parts)).cast("int").alias("home")).cogroup(marks.groupBy("home")).applyInArrow(cut, schema)
+    out = _squeezed_texts(carried, "bytes").groupBy(F.pmod("id", F.lit(parts)).cast("int").alias("home")).cogroup(marks.groupBy("home")).applyInArrow(cut, schema)
     # Characters broken by a cut become replacement characters, which are left out of the text.
     text = F.replace(F.call_function("make_valid_utf8", F.col("kept_bytes").cast("string")), F.lit("\ufffd"), F.lit(""))
     return out.select(*[(text if c == "text" else F.col(f"c{i}")).alias(c) for i, c in enumerate(names)], "kept_bytes", "n_bytes", "n_removed", "n_spans")
