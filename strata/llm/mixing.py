@@ -78,7 +78,8 @@ def repetitions(sized: DataFrame, weights=cyclic_weights, max_repeats: int = 3,
     rates = targets.join(cut, targets["source"].eqNullSafe(cut["of"])).drop("of").withColumnRenamed("source", "of")
     return (
         drawn.join(rates, F.col("source").eqNullSafe(F.col("of")))
-        .withColumn("copies", F.col("whole") + ((F.col("draw") <= F.col("last")) | F.col("draw").eqNullSafe(F.col("also"))).cast("int"))
+        # A text without words fits any gap, also that of a source at its limit.
+        .withColumn("copies", F.least(F.lit(max_repeats), F.col("whole") + ((F.col("draw") <= F.col("last")) | F.col("draw").eqNullSafe(F.col("also"))).cast("int")))
         .select("doc_id", "source", "size", "source_size", "target", "copies")
     )
 
@@ -90,15 +91,15 @@ def mix_sources(docs: DataFrame, weights=cyclic_weights, max_repeats: int = 3, s
     repeated under one doc_id share their draw. Null texts count as empty, a null source
     is a source of its own, and an empty table gives an empty mix.
     """
-    size = word_count(F.col("text"))
-    taken = repetitions(stage(docs.select("doc_id", "source", size.alias("size")), "mixing-sizes"), weights, max_repeats, seed)
+    names = docs.columns
+    # Columns travel under names of their own, so that any names in the input do no harm.
+    plain = docs.toDF(*[f"c{i}" for i in range(len(names))])
+    key, text, source = (F.col(f"c{names.index(c)}") for c in ("doc_id", "text", "source"))
+    sized = stage(plain.select(key.alias("doc_id"), source.alias("source"), word_count(text).alias("size")), "mixing-sizes")
     # One row per id, so that repeated rows are not multiplied by each other.
-    copies = taken.groupBy(F.col("doc_id").alias("_id"), F.col("source").alias("_source")).agg(F.max("copies").alias("_copies"))
-    return (
-        docs.join(copies, docs["doc_id"].eqNullSafe(F.col("_id")) & docs["source"].eqNullSafe(F.col("_source")))
-        .withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("_copies"))))
-        .select(*[docs[c] for c in docs.columns])
-    )
+    copies = repetitions(sized, weights, max_repeats, seed).groupBy("doc_id", "source").agg(F.max("copies").alias("copies"))
+    mixed = plain.join(copies, key.eqNullSafe(copies["doc_id"]) & source.eqNullSafe(copies["source"]))
+    return mixed.withColumn("copy", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).select(*plain.columns).toDF(*names)
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -110,7 +110,7 @@ def core_estimates(vectors: DataFrame, names: list[str], granted: list[float]) -
         moments = near.join(reach, "part").groupBy("part").agg(*_moments(names, F.col("distance") <= F.col("reach")))
         estimates = stage(_estimates(moments, names, granted), "outlier-estimates")
         now = estimates.agg(F.sum("log_det")).first()[0]
-        if before is not None and now is not None and abs(now - before) <= 1e-3 * max(1, abs(now)):
+        if now is None or (before is not None and abs(now - before) <= 1e-3 * max(1, abs(now))):
             break
         before = now
     return estimates
@@ -139,7 +139,7 @@ def judge_documents(docs: DataFrame, cutoff: float = CUTOFF) -> DataFrame:
 def keep_regular(docs: DataFrame, cutoff: float = CUTOFF) -> DataFrame:
     """The rows of `docs` that the base rules and the outlier test keep, all columns as they are."""
     kept = judge_documents(docs, cutoff).where("kept").select(F.col("doc_id").alias("_kept"))
-    return docs.join(kept, docs["doc_id"].eqNullSafe(F.col("_kept")), "left_semi")
+    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["_kept"]), "left_semi")
 
 
 def document_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:

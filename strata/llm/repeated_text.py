@@ -23,11 +23,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.staging import mix64, prepare, stage, text_slices
+from strata.llm.staging import mix64, prepare, squeezed, squeezed_texts, stage, text_slices, unsqueezed
 
 #: Shortest passage that counts as repeated, in bytes.
 LENGTH = 50
@@ -101,14 +100,6 @@ def phrases(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     return owner, starts - offsets[owner], ends - starts, mix64(windows[at[starts]] + np.uint64(1)), content
 
 
-def squeezed(data: bytes) -> bytes:
-    return zstandard.ZstdCompressor(level=1).compress(data)
-
-
-def unsqueezed(data: bytes) -> bytes:
-    return zstandard.ZstdDecompressor().decompress(data)
-
-
 def _packed(part: np.ndarray, name: str, columns: dict[str, np.ndarray]) -> pa.Table:
     """One row for each value of `part`, holding the columns' values there in compressed form.
 
@@ -230,40 +221,25 @@ def find_repeats(docs: DataFrame, parts: int) -> DataFrame:
     packed = "doc binary, start binary, strings binary"
     parsed = docs.mapInArrow(parse, f"part int, {packed}, trigger binary, content binary")
     marks = stage(parsed.groupBy("part").applyInArrow(dictionary, _MARKS), "repeat-dictionary")
-    by_home = _squeezed_texts(docs.where(F.length("text") >= LENGTH), "text").groupBy(F.pmod("doc_id", F.lit(parts)).cast("int").alias("home"))
+    by_home = squeezed_texts(docs.where(F.length("text") >= LENGTH), "text").groupBy(F.pmod("doc_id", F.lit(parts)).cast("int").alias("home"))
     shared = by_home.cogroup(marks.where("open").groupBy("home")).applyInArrow(open_phrases, f"part int, {packed}, text binary")
     return marks.where("not open").unionByName(stage(shared.groupBy("part").applyInArrow(suffixes, _MARKS), "repeat-suffixes"))
 
 
-def _squeezed_texts(docs: DataFrame, column: str) -> DataFrame:
-    """`docs` with a column of bytes compressed, as it is about to be shuffled."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            at = batch.schema.names.index(column)
-            yield batch.set_column(at, column, pa.array([squeezed(t.as_py()) for t in batch.column(at)], pa.binary()))
+def _cut_repeats(docs: DataFrame) -> DataFrame:
+    """`docs` with columns c0, c1, .. for its own, without the text, and the outcome beside them.
 
-    return docs.mapInArrow(run, docs.schema)
-
-
-def remove_repeats(docs: DataFrame) -> DataFrame:
-    """`docs` with the text that stays after removing repeated passages.
-
-    `docs` needs doc_id (an integer) and text. Adds kept_bytes (binary: a cut may fall inside
-    a character), n_bytes, n_removed and n_spans. Nothing matches across documents or
-    inside one document alone. A null text counts as empty. Rows repeated under one
-    doc_id must hold the same text; they stay alike.
+    Columns travel under names of their own, so that any names in the input do no harm.
     """
     prepare(docs.sparkSession)
-    narrow = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary").alias("text"))
-    size = narrow.agg(F.sum(F.length("text"))).first()[0] or 0
+    plain = docs.toDF(*[f"c{i}" for i in range(len(docs.columns))])
+    key, text = (f"c{docs.columns.index(c)}" for c in ("doc_id", "text"))
+    # A missing id comes before all others.
+    plain = plain.withColumns({"id": F.coalesce(F.col(key).cast("long"), F.lit(-(1 << 62))), "bytes": F.coalesce(F.col(text).cast("string"), F.lit("")).cast("binary")}).drop(text)
+    size = plain.agg(F.sum(F.length("bytes"))).first()[0] or 0
     parts = max(docs.sparkSession.sparkContext.defaultParallelism, -(-size // PART_BYTES)) | 1
-    marks = find_repeats(narrow, parts)
-    names = docs.columns
-    # Columns travel under names of their own, so that any names of the input do no harm.
-    plain = docs.select(*[docs[c].alias(f"c{i}") for i, c in enumerate(names)], F.col("doc_id").cast("long").alias("id"), F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary").alias("bytes"))
-    carried = plain.drop(f"c{names.index('text')}")
-    kept_fields = [f for f in carried.schema if f.name not in ("id", "bytes")]
+    marks = find_repeats(plain.select(F.col("id").alias("doc_id"), F.col("bytes").alias("text")), parts)
+    kept_fields = [f for f in plain.schema if f.name not in ("id", "bytes")]
 
     def cut(texts: pa.Table, marks: pa.Table) -> pa.Table:
         doc, start, strings, _ = _sorted_marks(marks)
@@ -287,15 +263,29 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         return out
 
     schema = ", ".join([f"{f.name} {f.dataType.simpleString()}" for f in kept_fields] + ["kept_bytes binary, n_bytes long, n_removed long, n_spans long"])
-    out = _squeezed_texts(carried, "bytes").groupBy(F.pmod("id", F.lit(parts)).cast("int").alias("home")).cogroup(marks.groupBy("home")).applyInArrow(cut, schema)
-    # Characters broken by a cut become replacement characters, which are left out of the text.
-    text = F.replace(F.call_function("make_valid_utf8", F.col("kept_bytes").cast("string")), F.lit("\ufffd"), F.lit(""))
-    return out.select(*[(text if c == "text" else F.col(f"c{i}")).alias(c) for i, c in enumerate(names)], "kept_bytes", "n_bytes", "n_removed", "n_spans")
+    return squeezed_texts(plain, "bytes").groupBy(F.pmod("id", F.lit(parts)).cast("int").alias("home")).cogroup(marks.groupBy("home")).applyInArrow(cut, schema)
+
+
+def remove_repeats(docs: DataFrame) -> DataFrame:
+    """What stays of every text after removing repeated passages.
+
+    `docs` needs doc_id (an integer) and text. Returns doc_id, kept_bytes (binary: a cut may
+    fall inside a character), n_bytes, n_removed and n_spans. Nothing matches inside one
+    document alone. A null text counts as empty. Rows repeated under one doc_id must hold
+    the same text; they stay alike. An empty table gives an empty one.
+    """
+    out = _cut_repeats(docs.select("doc_id", "text"))
+    return out.select(F.col("c0").alias("doc_id"), "kept_bytes", "n_bytes", "n_removed", "n_spans")
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
-    """`docs` with its columns as they are and repeated passages cut from the texts."""
-    return remove_repeats(docs).select(*docs.columns)
+    """`docs` with its columns as they are and repeated passages cut from the texts.
+
+    Characters that a cut broke are left out, with any replacement characters.
+    """
+    text = F.replace(F.call_function("make_valid_utf8", F.col("kept_bytes").cast("string")), F.lit("\ufffd"), F.lit(""))
+    names = docs.columns
+    return _cut_repeats(docs).select(*[text if c == "text" else F.col(f"c{i}") for i, c in enumerate(names)]).toDF(*names)
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.components import components
-from strata.llm.staging import mix64, prepare, stage, text_slices
+from strata.llm.staging import mix64, prepare, squeezed_texts, stage, text_slices, unsqueezed
 
 WORDS = 5
 #: Least similarity, in percent.
@@ -87,10 +87,8 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for first, texts in text_slices(batch):
-            yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id").slice(first, len(texts)), batch.column("block").slice(first, len(texts)),
-                pa.array([shingle_set(t).view(np.int64) for t in texts], pa.list_(pa.int64()))], ["doc_id", "block", "shingles"])
+        sets = [shingle_set(unsqueezed(t.as_py())).view(np.int64) for t in batch.column("text")]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("block"), pa.array(sets, pa.list_(pa.int64()))], ["doc_id", "block", "shingles"])
 
 
 def similar_pairs(left: list[np.ndarray], right: list[np.ndarray], percent: int = PERCENT) -> Iterator[tuple[int, np.ndarray]]:
@@ -174,7 +172,8 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     keys = sketches.join(members.where("doc_id = first and n_shingles > 0").select("doc_id").distinct(), "doc_id").select("doc_id", F.explode("bands").alias("band"))
     heads = keys.groupBy("band").agg(F.min("doc_id").alias("head"), F.max("doc_id").alias("last")).where("head < last").drop("last")
     blocks = components(keys.join(heads, "band").where("doc_id > head").select(F.col("doc_id").alias("a"), F.col("head").alias("b")))
-    candidates = docs.join(blocks.select(F.col("id").alias("doc_id"), F.col("component").alias("block")), "doc_id").dropDuplicates(["doc_id"])
+    texts = squeezed_texts(docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text")), "text")
+    candidates = texts.join(blocks.select(F.col("id").alias("doc_id"), F.col("component").alias("block")), "doc_id").dropDuplicates(["doc_id"])
     sets = stage(candidates.mapInArrow(_with_sets, "doc_id long, block long, shingles array<long>"), "shingle-sets")
     classes = components(_block_links(sets))
     return members.join(classes, members["first"] == classes["id"], "left").select("doc_id", "n_shingles", F.coalesce("component", "first").alias("component_id"))
@@ -183,7 +182,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """`docs` without near copies: of each class the document with the least doc_id stays."""
     first = similar_documents(docs).where("doc_id = component_id").select(F.col("doc_id").alias("_kept"))
-    return docs.join(first, docs["doc_id"] == F.col("_kept"), "left_semi")
+    return docs.join(first, docs["doc_id"] == first["_kept"], "left_semi")
 
 
 def document_classes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.session import run_folder, ship_package
@@ -54,3 +55,23 @@ def mix64(x: np.ndarray) -> np.ndarray:
         x *= np.uint64(factor)
     x ^= x >> np.uint64(31)
     return x
+
+
+def squeezed(data: bytes) -> bytes:
+    """Compressed bytes, a good deal smaller than what Spark's own shuffle compression leaves of text."""
+    return zstandard.ZstdCompressor(level=1).compress(data)
+
+
+def unsqueezed(data: bytes) -> bytes:
+    return zstandard.ZstdDecompressor().decompress(data)
+
+
+def squeezed_texts(docs: DataFrame, column: str) -> DataFrame:
+    """`docs` with a column of bytes (not null) compressed, for tables that are about to be shuffled."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.schema.names.index(column)
+            yield batch.set_column(at, column, pa.array([squeezed(t.as_py()) for t in batch.column(at)], pa.binary()))
+
+    return docs.mapInArrow(run, docs.schema)

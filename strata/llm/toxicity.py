@@ -99,7 +99,7 @@ class Lexicon:
 
 def held_out(doc_id: Column) -> Column:
     """Rows that no model may learn from: a third, by a checksum of the id."""
-    return F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1
+    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
 def _count(texts: DataFrame, found) -> DataFrame:

@@ -113,7 +113,8 @@ def link_vectors(vectors: DataFrame) -> DataFrame:
     spark = vectors.sparkSession
     prepare(spark)
     rows = stage(vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("vector"), F.col("label").cast("string").alias("label")), "vector-rows")
-    usable = rows.where(F.col("label").isNotNull() & is_usable(F.col("vector")))
+    can_link = F.col("vec_id").isNotNull() & F.col("label").isNotNull() & is_usable(F.col("vector"))
+    usable = rows.where(can_link)
     same = ["label", F.size("vector").alias("length"), F.xxhash64("vector").alias("h1"), F.hash("vector").alias("h2")]
     keyed = usable.select("vec_id", *same)
     groups = keyed.groupBy("label", "length", "h1", "h2").agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies"))
@@ -157,7 +158,7 @@ def link_vectors(vectors: DataFrame) -> DataFrame:
     classes = components(met.select(F.col("id").alias("a"), F.col("root").alias("b")))
     firsts = groups.join(links, "id", "left").join(classes, "id", "left").select("label", "length", "h1", "h2", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id"))
     linked = keyed.join(firsts, ["label", "length", "h1", "h2"]).select("vec_id", "n_links", "component_id")
-    alone = rows.where(~(F.col("label").isNotNull() & is_usable(F.col("vector")))).select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
+    alone = rows.where(~can_link).select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
     return linked.unionByName(alone).withColumn("kept", F.col("vec_id") == F.col("component_id"))
 
 
