@@ -57,9 +57,9 @@ def mix64(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def squeezed(data: bytes) -> bytes:
+def squeezed(data: bytes, level: int = 1) -> bytes:
     """Compressed bytes, a good deal smaller than what Spark's own shuffle compression leaves of text."""
-    return zstandard.ZstdCompressor(level=1).compress(data)
+    return zstandard.ZstdCompressor(level=level).compress(data)
 
 
 def unsqueezed(data: bytes) -> bytes:
@@ -72,6 +72,6 @@ def squeezed_texts(docs: DataFrame, column: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = batch.schema.names.index(column)
-            yield batch.set_column(at, column, pa.array([squeezed(t.as_py()) for t in batch.column(at)], pa.binary()))
+            yield batch.set_column(at, column, pa.array([squeezed(t.as_py(), level=6) for t in batch.column(at)], pa.binary()))
 
     return docs.mapInArrow(run, docs.schema)
