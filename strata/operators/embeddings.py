@@ -140,7 +140,7 @@ def index_rejects(embeddings: DataFrame, dim: int = V.DEFAULT_DIM) -> DataFrame:
     return embeddings.withColumn("reason", reason).where(F.col("reason").isNotNull())
 
 
-def build_index(embeddings: DataFrame, dim: int = V.DEFAULT_DIM) -> DataFrame:
+def build_index(embeddings: DataFrame, dim: int = V.DEFAULT_DIM, extra_columns=()) -> DataFrame:
     """One vector per chunk_id of width `dim`: the latest embedding_timestamp wins.
 
     Vectors are kept as stored. The dedup is a ``row_number() == 1`` filter, limited
@@ -148,23 +148,23 @@ def build_index(embeddings: DataFrame, dim: int = V.DEFAULT_DIM) -> DataFrame:
     """
     ok = embeddings.where(F.col("embedding").isNotNull() & (F.size("embedding") == dim))
     w = Window.partitionBy("chunk_id").orderBy(F.desc("embedding_timestamp"), F.asc("batch_id"))
-    return ok.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).select(*INDEX_COLUMNS)
+    return ok.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).select(*INDEX_COLUMNS, *extra_columns)
 
 
 def embedding_coverage(gold: DataFrame, embeddings: DataFrame, dim: int = V.DEFAULT_DIM) -> DataFrame:
     """Per chunk id of gold or of the index: does the index hold a vector of its current text?
 
     The index is what `build_index` keeps (the latest usable vector per chunk id). Status
-    'current': the vector was made from the chunk's present content_hash; 'stale': from
-    another content_hash, so it answers for old text; 'missing': a gold chunk with text
+    'current': the vector was made from the chunk's present text; 'stale': from another
+    text, so it answers for old content; 'missing': a gold chunk with text
     has no usable vector; 'orphaned': a vector whose chunk id is no longer in gold (its
     chunk would come back as a search hit with no source). Both sides are reduced to key
     columns before the one full outer join on chunk_id.
     """
     g = embeddable_chunks(gold).select(
-        "chunk_id", F.col("doc_id").alias("_gdoc"), F.col("content_hash").alias("_ghash"), F.lit(True).alias("_g"))
+        "chunk_id", F.col("doc_id").alias("_gdoc"), F.sha2("chunk_text", 256).alias("_ghash"), F.lit(True).alias("_g"))
     idx = build_index(embeddings, dim).select(
-        "chunk_id", F.col("doc_id").alias("_idoc"), F.col("content_hash").alias("_ihash"),
+        "chunk_id", F.col("doc_id").alias("_idoc"), F.sha2("chunk_text", 256).alias("_ihash"),
         "embedding_timestamp", F.lit(True).alias("_i"))
     status = (
         F.when(F.col("_g").isNull(), "orphaned")
@@ -239,14 +239,14 @@ def _nearest(x: np.ndarray, x2: np.ndarray, cents: np.ndarray) -> np.ndarray:
 
 
 def train_cells(vecs: DataFrame, cells: int = DEFAULT_CELLS, dim: int = V.DEFAULT_DIM, max_iter: int = 100,
-                vector_col: str = "embedding", order_col: str = "chunk_id") -> np.ndarray:
+                vector_col: str = "embedding", order_col: str = "chunk_id", to_the_end: bool = False) -> np.ndarray:
     """Lloyd's k-means over a vector column; returns the centroids (cells x dim).
 
     Seeds are the vectors of the `cells` smallest `order_col` values, so the result is
     repeatable. Each pass reads the vectors once: tasks keep partial sums per cell and
     Spark adds them up, so only the centroid table reaches the driver. Iterations stop
     when no assignment changes (a fixed point: every vector's own centroid is its
-    nearest) or after `max_iter` passes. A cell that loses all its vectors keeps its
+    nearest) or after `max_iter` passes; with `to_the_end` that is an error. A cell that loses all its vectors keeps its
     previous centroid.
     """
     spark = vecs.sparkSession
@@ -294,6 +294,9 @@ def train_cells(vecs: DataFrame, cells: int = DEFAULT_CELLS, dim: int = V.DEFAUL
         if prev is not None and changed == 0:
             break
         prev, cents = cents, new
+    else:
+        if to_the_end:
+            raise RuntimeError("cells still change after %d passes; allow more" % max_iter)
     return cents
 
 
@@ -332,14 +335,14 @@ def nearest_cells(df: DataFrame, centroids: np.ndarray, keep, dim: int = V.DEFAU
 
 
 def cluster_vectors(index: DataFrame, cells: int = DEFAULT_CELLS, dim: int = V.DEFAULT_DIM,
-                    max_iter: int = 100) -> DataFrame:
+                    max_iter: int = 1000) -> DataFrame:
     """Assign every non-zero index vector to one of at most `cells` cells (k-means).
 
     The vectors are checkpointed once, the centroids trained to a fixed point with
     `train_cells`, then each vector gets its nearest centroid.
     """
     vecs = index.where(~V.is_zero_vector("embedding")).select("chunk_id", "embedding").checkpoint()
-    cents = train_cells(vecs, cells, dim, max_iter)
+    cents = train_cells(vecs, cells, dim, max_iter, to_the_end=True)
     return nearest_cells(vecs, cents, ["chunk_id"], dim).select("chunk_id", "cell")
 
 

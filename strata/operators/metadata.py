@@ -9,6 +9,7 @@ RFC 8259 parse), run in an Arrow-batched UDF.
 from __future__ import annotations
 
 import json
+import re
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -66,10 +67,12 @@ def detect_language(docs: DataFrame, text_col: str = "content") -> DataFrame:
     )
 
 
+_MONTH = ("(?:jan(?:uary)?|feb(?:ruary)?|mar(?:ch)?|apr(?:il)?|may|june?|july?|aug(?:ust)?|sept?(?:ember)?|"
+          "oct(?:ober)?|nov(?:ember)?|dec(?:ember)?)")
 _DATE_PATTERNS = (
     r"\b(\d{4}-\d{2}-\d{2})\b",
-    r"(?i)\b((?:jan|feb|mar|apr|may|jun|jul|aug|sep|oct|nov|dec)[a-z]*\.? \d{1,2}, \d{4})\b",
-    r"(?i)\b((?:jan|feb|mar|apr|may|jun|jul|aug|sep|oct|nov|dec)[a-z]*\.? \d{4})\b",
+    r"(?i)\b(%s\.? \d{1,2}, \d{4})\b" % _MONTH,
+    r"(?i)\b(%s\.? \d{4})\b" % _MONTH,
     r"\b((?:19|20)\d{2})\b",
 )
 
@@ -77,15 +80,16 @@ _DATE_PATTERNS = (
 def document_metadata(raw: DataFrame) -> DataFrame:
     """Title, author and date of each raw document, from its text.
 
-    title: the first non-blank line (trimmed, at most 200 characters); author: an
+    title: the first non-blank line without markup (trimmed); author: an
     'Author:' or 'By' line, else a first line that looks like a person's name (two or
     three words of letters); date: the first ISO date, 'Month d, yyyy', 'Month yyyy' or
     four-digit year, in that order of preference.
     """
-    content = F.coalesce(F.col("content"), F.lit(""))
+    # A tag ends a line, so the parts of a marked-up heading stay apart.
+    content = F.regexp_replace(F.coalesce(F.col("content"), F.lit("")), r"</?[A-Za-z][^<>]*>", "\n")
     first_line = F.regexp_extract(content, r"^\s*([^\n\r]*\S)", 1)
-    title = F.nullif(F.substring(F.trim(first_line), 1, 200), F.lit(""))
-    tagged = F.regexp_extract(content, r"(?im)^\s*(?:author|by)\s*[:\-]?\s+(\S[^\n\r]{0,100}?)\s*$", 1)
+    title = F.nullif(F.trim(first_line), F.lit(""))
+    tagged = F.regexp_extract(content, r"(?im)^\s*(?:author|by)\s*[:\-]?\s+(\S[^\n\r]*?)\s*$", 1)
     name_like = F.when(first_line.rlike(r"^\p{L}[\p{L}'’\-]*(?: \p{L}[\p{L}'’\-]*){1,2}$"), F.trim(first_line))
     author = F.coalesce(F.nullif(tagged, F.lit("")), name_like)
     date = None
@@ -103,6 +107,25 @@ def _reject_constant(name):
     raise ValueError("not JSON: %s" % name)
 
 
+_STRING = r'"(?:[^"\\]|\\.)*"'
+_INNERMOST = re.compile(_STRING + r'|([\[{](?:[^\[\]{}"]|' + _STRING + r')*[\]}])', re.S)
+
+
+def _flattened(body):
+    """A deeply nested text with every valid container below the top replaced by 0."""
+    def inner(m):
+        if m.group(1) is None or m.end() - m.start() == len(m.string):
+            return m.group()
+        json.loads(m.group(1), parse_constant=_reject_constant)
+        return " 0 "
+
+    while True:
+        flatter = _INNERMOST.sub(inner, body).strip(" \t\n\r")
+        if flatter == body:
+            return body
+        body = flatter
+
+
 def _json_info(text):
     """(valid, sorted distinct top-level keys or None) under a strict RFC 8259 parse."""
     if text is None:
@@ -119,11 +142,15 @@ def _json_info(text):
         return dict(items)
 
     try:
-        value = json.loads(body, object_pairs_hook=hook, parse_constant=_reject_constant)
+        try:
+            value = json.loads(body, object_pairs_hook=hook, parse_constant=_reject_constant)
+        except RecursionError:
+            value = json.loads(_flattened(body), object_pairs_hook=hook, parse_constant=_reject_constant)
     except (ValueError, RecursionError):
         return False, None
     if isinstance(value, dict):
-        return True, sorted(set(captured[-1]))
+        # Half of a surrogate pair is legal in JSON, but no column can hold it.
+        return True, sorted({k.encode("utf-8", "replace").decode("utf-8") for k in captured[-1]})
     return True, None
 
 

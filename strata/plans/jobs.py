@@ -29,7 +29,7 @@ from strata.sinks import tables as K
 from strata.sources import landing as L
 
 # Time at which `index_as_of_job` resolves the current build.
-INDEX_AS_OF = dt.datetime(2026, 7, 1)
+INDEX_AS_OF = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
 # Size limit applied by `file_size_limit_job`, in bytes.
 MAX_FILE_BYTES = 10 * 1024 * 1024
 
@@ -40,13 +40,12 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str, schema, max_files_per_trigger: int = 1):
-    """A stored table read as a stream of its files."""
+    """A stored table, one file or a folder of files, read as a stream of its files."""
     ship_package(spark)
     return (
         spark.readStream.schema(schema)
-        .option("pathGlobFilter", "%s.parquet" % name)
         .option("maxFilesPerTrigger", str(max_files_per_trigger))
-        .parquet(tables_dir)
+        .parquet("%s/%s.parquet*" % (tables_dir.rstrip("/"), name))
     )
 
 
@@ -257,7 +256,9 @@ def tolerant_layer_scan_job(spark, d):
     out = None
     for name in ("raw_docs", "silver_docs", "gold_chunks"):
         df = read_layer(spark, "%s/%s.parquet" % (d.rstrip("/"), name), tolerant=True)
-        part = df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("layer"), "rows")
+        # Every column is hashed, so that rows which cannot be read are not counted from file footers.
+        digest = F.xxhash64(*df.columns)
+        part = df.agg((F.count_if(digest >= 0) + F.count_if(digest < 0)).alias("rows")).select(F.lit(name).alias("layer"), "rows")
         out = part if out is None else out.unionByName(part)
     return out
 
@@ -335,6 +336,12 @@ def build_index_job(spark, d):
     return K.read_latest_snapshot(spark, root + "/index")
 
 
+def index_metadata_job(spark, d):
+    """Publish the index and its metadata under one stamp; returns the metadata, without vectors."""
+    root = run_folder(spark, "index_metadata")
+    return P.publish_with_metadata(table(spark, d, "chunk_embeddings"), root + "/index", run_time())
+
+
 def publish_index_job(spark, d):
     """Publish the merged index as a snapshot and append its manifest row; returns the row."""
     root = run_folder(spark, "publish_index")

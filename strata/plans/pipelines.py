@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from strata.functions import vectors as V
 from strata.operators import documents as D
 from strata.operators import embeddings as E
-from strata.session import try_read
+from strata.session import stamp, try_read
 from strata.sinks import tables as K
 from strata.sources import landing as L
 
@@ -188,6 +188,26 @@ def build_and_publish(embeddings: DataFrame, index_root: str, run_ts: dt.datetim
     return report, manifest
 
 
+def publish_with_metadata(embeddings: DataFrame, index_root: str, run_ts: dt.datetime,
+                          encoder_name: str = V.HASHING_ENCODER_NAME, dim: int = V.DEFAULT_DIM) -> DataFrame:
+    """Publish the merged index, and its rows without vectors as a table of their own.
+
+    The metadata is made from the stored snapshot, so both hold the same rows, and is
+    written under the same stamp. Its rows are counted on their own; a count that
+    differs from that of the vectors is an error. Returns the metadata.
+    """
+    spark = embeddings.sparkSession
+    index = E.build_index(embeddings, dim, extra_columns=("ingested_at", "gold_timestamp"))
+    vectors = K.publish_snapshot(index, index_root, run_ts, encoder_name, dim).first()["vectors"]
+    path = "%s/metadata/%s" % (index_root.rstrip("/"), stamp(run_ts))
+    columns = [c for c in E.INDEX_COLUMNS if c not in ("embedding", "embedding_timestamp")]
+    metadata = K.read_latest_snapshot(spark, index_root).select(*columns, "ingested_at", "gold_timestamp", "embedding_timestamp")
+    rows = K.write_overwrite(metadata, path)
+    if rows != vectors:
+        raise RuntimeError("%d metadata rows for %d vectors" % (rows, vectors))
+    return spark.read.parquet(path)
+
+
 def refresh_index(gold: DataFrame, embeddings_root: str, index_root: str, run_ts: dt.datetime,
                   encoder: Optional[E.Encoder] = None, encoder_name: str = V.HASHING_ENCODER_NAME,
                   dim: int = V.DEFAULT_DIM):
@@ -201,10 +221,9 @@ def refresh_index(gold: DataFrame, embeddings_root: str, index_root: str, run_ts
         raise E.EmptyInputError("no gold chunk with text to embed")
     spark = gold.sparkSession
     # Only this run's batch folder is listed; basePath keeps batch_id as a column.
-    stamp = run_ts.strftime("%Y%m%d_%H%M%S")
     batch = (
         spark.read.option("basePath", embeddings_root)
-        .parquet("%s/batch_id=%s" % (embeddings_root.rstrip("/"), stamp))
+        .parquet("%s/batch_id=%s" % (embeddings_root.rstrip("/"), stamp(run_ts)))
     )
     return build_and_publish(batch, index_root, run_ts, encoder_name, dim)
 
@@ -222,6 +241,8 @@ def run_all_layers(landing: DataFrame, root: str, run_ts: dt.datetime, extractor
     p = {k: "%s/%s" % (root.rstrip("/"), k) for k in ("raw", "raw_rejects", "silver", "gold", "embeddings", "index")}
     report = ingest_raw(landing, run_ts, p["raw"], p["raw_rejects"], extractor)
     counts = dict(report.counts)
+    if counts["files_found"] == counts["files_skipped"]:
+        return RunReport(counts)  # no supported file: the layers stay as they are
     raw = spark.read.parquet(p["raw"])
     counts["silver_added"] = append_silver(raw, p["silver"], run_ts)["rows_added"]
     silver = spark.read.parquet(p["silver"])
@@ -229,9 +250,13 @@ def run_all_layers(landing: DataFrame, root: str, run_ts: dt.datetime, extractor
     gold = spark.read.parquet(p["gold"])
     existing = try_read(spark, p["embeddings"])
     counts["rows_embedded"] = embed_batch(gold, p["embeddings"], run_ts, existing, encoder, dim)["rows_embedded"]
-    embeddings = spark.read.parquet(p["embeddings"])
+    embeddings = try_read(spark, p["embeddings"])
+    if embeddings is None:
+        return RunReport(counts)
+    # A batch newer than the snapshot was left by a run that ended before publishing.
+    newest = embeddings.agg(F.max(F.col("batch_id").cast("string"))).first()[0]
     latest = K.latest_manifest_row(spark, p["index"])
-    if counts["rows_embedded"] > 0 or latest is None:
+    if latest is None or newest > latest["snapshot"]:
         rep, _ = build_and_publish(embeddings, p["index"], run_ts, encoder_name, dim)
         counts.update(rep.counts)
     return RunReport(counts)

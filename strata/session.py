@@ -12,13 +12,15 @@ from pyspark.sql import SparkSession
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by the session for checkpoints and intermediate tables.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint dir). Only when the
-    session names none, as in a local test session, a fresh local folder is made and
-    set as the checkpoint dir.
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint dir). When a local
+    session names none, a fresh local folder is made and set as the checkpoint dir. On a
+    cluster that would scatter tables over the workers, so there it is an error.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="strata-checkpoints-")
         sc.setCheckpointDir(root)
     elif not sc.getCheckpointDir():
@@ -33,8 +35,8 @@ def run_folder(spark: SparkSession, job: str) -> str:
 
 
 def run_time() -> dt.datetime:
-    """The run time of a job: now, in UTC, to whole seconds (naive, for Spark literals)."""
-    return dt.datetime.now(dt.timezone.utc).replace(microsecond=0, tzinfo=None)
+    """The run time of a job: now, to whole seconds, with its zone so that no clock setting shifts it."""
+    return dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
 
 
 def stamp(ts: dt.datetime) -> str:
@@ -42,32 +44,18 @@ def stamp(ts: dt.datetime) -> str:
     return ts.strftime("%Y%m%d_%H%M%S")
 
 
-def local_path(path: str) -> str:
-    """Filesystem path of a `file:` URI (other schemes are returned unchanged)."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def try_read(spark: SparkSession, path: str, fmt: str = "parquet", schema=None):
-    """The table stored at `path`, or None when nothing has been written there yet."""
-    import os
+def try_read(spark: SparkSession, path: str, fmt: str = "parquet"):
+    """The table stored at `path`, or None when nothing has been written there yet.
 
+    Spark's own file system decides, so any path that Spark can write works. Every other
+    error is raised: taking it for a missing table would append everything again.
+    """
     from pyspark.errors import AnalysisException
 
-    if "://" not in path or path.startswith("file:"):
-        if not os.path.exists(local_path(path)):
-            return None
-    reader = spark.read.format(fmt)
-    if schema is not None:
-        reader = reader.schema(schema)
     try:
-        df = reader.load(path)
-        if schema is not None:
-            df.limit(1).collect()
-        return df
-    except AnalysisException:
-        return None
-    except Exception as e:
-        if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
+        return spark.read.format(fmt).load(path)
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return None
         raise
 

@@ -81,7 +81,7 @@ def append_new(df: DataFrame, path: str, keys: Sequence[str], fmt: str = "parque
 def commit_version(df: DataFrame, table_root: str, committed_at: Optional[dt.datetime] = None) -> str:
     """Write `df` as a new version of the table and commit it; return the version folder."""
     spark = df.sparkSession
-    at = committed_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    at = committed_at or dt.datetime.now(dt.timezone.utc)
     version = "%s-%s" % (at.strftime("%Y%m%d_%H%M%S_%f"), uuid.uuid4().hex[:8])
     folder = "%s/v=%s" % (table_root.rstrip("/"), version)
     rows = _observed_write(df, lambda d: d.write.mode("errorifexists").parquet(folder), "version")

@@ -112,6 +112,8 @@ def pdf_text_column(content: Column, extractor: Optional[Extractor] = None) -> C
         for b in blobs:
             try:
                 t = fn(bytes(b) if b is not None else None)
+                if t is not None:
+                    t.encode("utf-8")  # text that cannot be stored is this file's failure, not the job's
                 texts.append(t)
                 errors.append(None)
             except Exception as e:

@@ -50,7 +50,7 @@ def incremental_ingest(stream: DataFrame, raw_path: str, rejects_path: str, chec
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        at = dt.datetime.now(dt.timezone.utc)
         classified = classify_landing(batch, extractor).persist()
         try:
             kept = classified.where(F.col("status") == "kept").select(
