@@ -28,7 +28,7 @@ from strata.llm.staging import prepare
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Encoded pieces, and pairs of tokens, that a worker remembers.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 #: Longer pieces are rare and not remembered.
 LONGEST_REMEMBERED = 64
 

@@ -39,7 +39,7 @@ class _WordHashes(dict):
     """64-bit hashes of words; the dictionary starts anew when it is large."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 500_000:
+        if len(self) > 200_000:
             self.clear()
         self[word] = value = xxhash.xxh3_64_intdigest(word)
         return value
