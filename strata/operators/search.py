@@ -5,16 +5,14 @@ Design
 * The corpus is the deduplicated gold table (one row per (doc_id, chunk_index)).
 * Requests are grouped by the text actually encoded, so a question asked by a tenth of
   all requests is scored once; each request then takes the first k hits of its text.
-* Scoring is a blocked matrix product. Each corpus partition is turned into Arrow
-  batches of bucket-count rows; each batch is multiplied by a bounded block of query
-  vectors and only a local top k per query leaves the task, carrying its chunk text
-  (late materialisation without a join back to the corpus).
-* When the distinct query texts fit one block (checked with a count), that block is
-  shipped to every task as a broadcast variable and the corpus is never shuffled.
-  Beyond that, both sides are hash-blocked and replicated across the other side's
-  blocks, and tiles are scored with ``cogroup().applyInPandas``.
-* A final ``row_number`` over the few local candidates per query gives the global top k
+* Scoring is a matrix product inside the tasks. Questions are broadcast in blocks of
+  bounded size; each block is one pass over the corpus, so the corpus is never shuffled
+  for scoring, however many questions there are. A task keeps the best k chunks per
+  question over all its rows and gives them out once.
+* A final ``row_number`` over these few candidates per question gives the global top k
   with ties broken by (doc_id, chunk_index).
+* A corpus with stored vectors, such as a published index, is searched by those, with
+  questions encoded by the encoder that made them.
 
 Scores are ``dot(q, c) / sqrt(|q|^2 |c|^2)`` over the integer bucket counts in double,
 which equals the dot product of the two unit vectors; a zero vector scores 0.
@@ -22,27 +20,36 @@ which equals the dot product of the two unit vectors; a zero vector scores 0.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
+from itertools import islice
+from typing import Optional
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from strata.functions import text as T
 from strata.functions import vectors as V
+from strata.operators import embeddings as E
 
 DEFAULT_K = 5
 MIN_SCORE = 0.40
 RELATIVE_FACTOR = 0.80
-# Largest number of distinct query texts scored in one block (dense float64 block of
-# 4096 x 1024 is 32 MiB per task).
-QUERY_BLOCK = 4096
-# Rows of corpus densified at once inside a task.
-CORPUS_SUB_BATCH = 4096
+# Questions scored in one pass over the corpus (as doubles, 8 MiB at 1024 values each).
+QUERY_BLOCK = 1024
+# Chunks scored at once inside a task.
+CORPUS_SUB_BATCH = 1024
+# Candidates a task holds before it gives them out early.
+MOST_HELD = 100_000
 
 CANDIDATE_SCHEMA = (
     "qkey string, doc_id string, chunk_index int, chunk_id string, chunk_text string, score double"
 )
+BEST_SCHEMA = "qid string, k long, doc_id string, chunk_index int, chunk_id string, chunk_text string, score double"
 
 
 # --------------------------------------------------------------------------- corpus
@@ -60,237 +67,192 @@ def search_corpus(gold: DataFrame) -> DataFrame:
 
 
 # --------------------------------------------------------------------------- scoring core
-def _local_top_k(scores: np.ndarray, ks: np.ndarray, tie_rank: np.ndarray):
-    """For each query column j, indexes of its ks[j] best rows (score desc, tie_rank asc)."""
-    n = scores.shape[0]
-    out = []
-    for j in range(scores.shape[1]):
-        k = int(min(ks[j], n))
-        s = scores[:, j]
-        if k <= 0:
-            out.append(np.empty(0, dtype=np.int64))
-            continue
-        if k == n:
-            out.append(np.arange(n))
-            continue
-        thr = np.partition(s, n - k)[n - k]
-        gt = np.flatnonzero(s > thr)
-        eq = np.flatnonzero(s == thr)
-        need = k - len(gt)
-        if need < len(eq):
-            eq = eq[np.argsort(tie_rank[eq], kind="stable")[:need]]
-        out.append(np.concatenate([gt, eq]))
-    return out
-
-
-def _score_block(doc_ids, chunk_idx, chunk_ids, texts, c_vals, c_offs, q_keys, q_mat, q_n2, q_k, dim,
-                 all_positive=False):
-    """Score one corpus batch against one query block; return candidate columns.
-
-    Candidates are each query's local top k, or with `all_positive` every row that
-    scores above zero.
+def _similarities(chunks: np.ndarray, questions: np.ndarray) -> np.ndarray:
+    """Cosine of every chunk row with every question row; 0 where either is a zero vector."""
+    norms = np.sqrt(np.multiply.outer((chunks * chunks).sum(axis=1), (questions * questions).sum(axis=1)))
+    return np.divide(chunks @ questions.T, norms, out=np.zeros_like(norms), where=norms > 0)
+
+
+def _best_rows(chunks: pd.DataFrame, scores: np.ndarray, ks: np.ndarray, floors: np.ndarray) -> pd.DataFrame:
+    """Rows of `chunks` that can be among the ks[q] best of question q and reach floors[q].
+
+    Rows that tie with the last place all stay; `_cut` settles them.
     """
-    n = len(chunk_idx)
-    cols = {"qkey": [], "doc_id": [], "chunk_index": [], "chunk_id": [], "chunk_text": [], "score": []}
-    if n == 0 or len(q_keys) == 0:
-        return cols
-    cmat = V.buckets_to_dense_numpy(c_vals, c_offs, dim)
-    c_n2 = (cmat * cmat).sum(axis=1)
-    dots = cmat @ q_mat.T
-    denom = np.sqrt(np.multiply.outer(c_n2, q_n2))
-    with np.errstate(invalid="ignore", divide="ignore"):
-        scores = np.where(denom > 0, dots / np.where(denom > 0, denom, 1.0), 0.0)
-    if all_positive:
-        picks = [np.flatnonzero(scores[:, j] > 0) for j in range(scores.shape[1])]
-    else:
-        tie_rank = np.empty(n, dtype=np.int64)
-        tie_rank[np.lexsort((chunk_idx, doc_ids))] = np.arange(n)
-        picks = _local_top_k(scores, q_k, tie_rank)
-    for j, idx in enumerate(picks):
-        if len(idx) == 0:
-            continue
-        cols["qkey"].append(np.repeat(np.array([q_keys[j]], dtype=object), len(idx)))
-        cols["doc_id"].append(doc_ids[idx])
-        cols["chunk_index"].append(chunk_idx[idx])
-        cols["chunk_id"].append(chunk_ids[idx])
-        cols["chunk_text"].append(texts[idx])
-        cols["score"].append(scores[idx, j])
-    return cols
-
-
-def _concat_cols(cols):
-    return {k: (np.concatenate(v) if v else np.empty(0, dtype=object)) for k, v in cols.items()}
-
-
-def _query_block_arrays(qkeys, qks, q_vals, q_offs, dim):
-    qmat = V.buckets_to_dense_numpy(q_vals, q_offs, dim)
-    return np.asarray(qkeys, dtype=object), qmat, (qmat * qmat).sum(axis=1), np.asarray(qks, dtype=np.int64)
-
-
-def _candidate_batch(cols) -> pa.RecordBatch:
-    c = _concat_cols(cols)
-    return pa.RecordBatch.from_arrays(
-        [
-            pa.array(c["qkey"], type=pa.string()),
-            pa.array(c["doc_id"], type=pa.string()),
-            pa.array(np.asarray(c["chunk_index"], dtype=np.int32), type=pa.int32()),
-            pa.array(c["chunk_id"], type=pa.string()),
-            pa.array(c["chunk_text"], type=pa.string()),
-            pa.array(np.asarray(c["score"], dtype=np.float64), type=pa.float64()),
-        ],
-        names=["qkey", "doc_id", "chunk_index", "chunk_id", "chunk_text", "score"],
-    )
+    n = len(chunks)
+    rows, questions = [], []
+    for q in np.flatnonzero(scores.max(axis=0) >= floors) if n else ():
+        column, k = scores[:, q], int(min(ks[q], n))
+        least = max(floors[q], np.partition(column, n - k)[n - k]) if k else np.inf
+        hits = np.flatnonzero(column >= least)
+        rows.append(hits)
+        questions.append(np.full(len(hits), q))
+    rows = np.concatenate(rows) if rows else np.empty(0, np.int64)
+    questions = np.concatenate(questions) if questions else np.empty(0, np.int64)
+    return chunks.iloc[rows].assign(q=questions, score=scores[rows, questions])
 
 
-def _arrow_col(batch: pa.RecordBatch, name: str) -> np.ndarray:
-    return np.asarray(batch.column(name).to_numpy(zero_copy_only=False))
-
-
-def _broadcast_scores(spark: SparkSession, corpus_b: DataFrame, queries_b: DataFrame, dim: int,
-                      all_positive: bool = False) -> DataFrame:
-    rows = queries_b.select("qkey", "k", "buckets").collect()
-    qkeys = [r["qkey"] for r in rows]
-    qks = [r["k"] for r in rows]
-    lens = [len(r["buckets"]) for r in rows]
-    q_offs = np.concatenate([[0], np.cumsum(lens)]).astype(np.int64)
-    q_vals = np.fromiter((b for r in rows for b in r["buckets"]), dtype=np.int64, count=int(q_offs[-1]))
-    block = spark.sparkContext.broadcast(_query_block_arrays(qkeys, qks, q_vals, q_offs, dim))
-
-    def score_partition(batches):
-        q_keys, q_mat, q_n2, q_k = block.value
-        for batch in batches:
-            doc_ids = _arrow_col(batch, "doc_id")
-            chunk_idx = _arrow_col(batch, "chunk_index")
-            chunk_ids = _arrow_col(batch, "chunk_id")
-            texts = _arrow_col(batch, "chunk_text")
-            vals, offs, _ = V.list_array_parts(batch.column("buckets"))
-            for lo in range(0, batch.num_rows, CORPUS_SUB_BATCH):
-                hi = min(lo + CORPUS_SUB_BATCH, batch.num_rows)
-                cols = _score_block(
-                    doc_ids[lo:hi], chunk_idx[lo:hi], chunk_ids[lo:hi], texts[lo:hi],
-                    vals[offs[lo]:offs[hi]], offs[lo:hi + 1] - offs[lo],
-                    q_keys, q_mat, q_n2, q_k, dim, all_positive,
-                )
-                yield _candidate_batch(cols)
-
-    return corpus_b.mapInArrow(score_partition, CANDIDATE_SCHEMA)
-
-
-def _score_tile_pandas(cpdf: pd.DataFrame, qpdf: pd.DataFrame, dim: int, all_positive: bool = False) -> pd.DataFrame:
-    """Local top-k candidates of one (corpus tile, query tile) pair."""
-    cols = ["qkey", "doc_id", "chunk_index", "chunk_id", "chunk_text", "score"]
-    if len(cpdf) == 0 or len(qpdf) == 0:
-        return pd.DataFrame({k: pd.Series(dtype=object) for k in cols}).astype(
-            {"chunk_index": "int32", "score": "float64"})
-
-    def parts(series):
-        lens = series.map(len).to_numpy()
-        offs = np.concatenate([[0], np.cumsum(lens)]).astype(np.int64)
-        vals = np.concatenate([np.asarray(b, dtype=np.int64) for b in series] + [np.empty(0, np.int64)])
-        return vals, offs
-
-    q_vals, q_offs = parts(qpdf["buckets"])
-    q_keys, q_mat, q_n2, q_k = _query_block_arrays(qpdf["qkey"].tolist(), qpdf["k"].tolist(), q_vals, q_offs, dim)
-    out = []
-    for lo in range(0, len(cpdf), CORPUS_SUB_BATCH):
-        sub = cpdf.iloc[lo:lo + CORPUS_SUB_BATCH]
-        vals, offs = parts(sub["buckets"])
-        out.append(pd.DataFrame(_concat_cols(_score_block(
-            sub["doc_id"].to_numpy(dtype=object), sub["chunk_index"].to_numpy(dtype=np.int64),
-            sub["chunk_id"].to_numpy(dtype=object), sub["chunk_text"].to_numpy(dtype=object),
-            vals, offs, q_keys, q_mat, q_n2, q_k, dim, all_positive,
-        ))))
-    return pd.concat(out, ignore_index=True)[cols].astype({"chunk_index": "int32", "score": "float64"})
-
-
-def score_tiles(corpus_tiles: DataFrame, query_tiles: DataFrame, keys, dim: int = V.DEFAULT_DIM,
-                all_positive: bool = False) -> DataFrame:
-    """Candidates from every tile: corpus and query rows that share the tile `keys`.
+def _cut(found: pd.DataFrame, ks: np.ndarray) -> pd.DataFrame:
+    """The ks[q] best rows of every question q, ties by (doc_id, chunk_index, chunk_id)."""
+    found = found.sort_values(["q", "score", "doc_id", "chunk_index", "chunk_id"], ascending=[True, False, True, True, True])
+    return found[found.groupby("q").cumcount().to_numpy() < ks[found["q"].to_numpy()]]
 
-    `corpus_tiles` has doc_id, chunk_index, chunk_id, chunk_text, buckets; `query_tiles`
-    has qkey, k, buckets; both carry the key columns. Each tile is one cogroup group
-    scored with a NumPy matrix product.
+
+def _matrix(vectors: pa.Array, dim: int, stored: bool) -> np.ndarray:
+    """Rows as doubles: stored vectors as they are, or counts of token buckets."""
+    values, offsets, _ = V.list_array_parts(vectors)
+    return values.astype(np.float64).reshape(-1, dim) if stored else V.buckets_to_dense_numpy(values, offsets, dim)
+
+
+def _chunk_vectors(corpus: DataFrame, dim: int) -> tuple[DataFrame, bool]:
+    """The corpus with column `vector`, and whether those are stored embeddings or token buckets."""
+    stored = "embedding" in corpus.columns
+    if stored:
+        corpus = corpus.where(F.col("embedding").isNotNull() & (F.size("embedding") == dim))
+    vector = F.col("embedding") if stored else V.token_buckets("chunk_text", dim)
+    return corpus.select("doc_id", "chunk_index", "chunk_id", "chunk_text", vector.alias("vector")), stored
+
+
+def _question_blocks(questions: DataFrame, dim: int, stored: bool, encoder: Optional[E.Encoder], size: int) -> Iterator:
+    """Questions (qid, qkey, k) as broadcast blocks (ids, ks, matrix) of at most `size` rows.
+
+    One block at a time passes through the driver; its size is bounded by `size` x `dim`.
     """
-    c = corpus_tiles.select(*keys, "doc_id", "chunk_index", "chunk_id", "chunk_text", "buckets")
-    q = query_tiles.select(*keys, "qkey", "k", "buckets")
-    return (
-        c.groupBy(*keys).cogroup(q.groupBy(*keys))
-        .applyInPandas(lambda cp, qp: _score_tile_pandas(cp, qp, dim, all_positive), CANDIDATE_SCHEMA)
-    )
+    vector = E.embedding_column("qkey", encoder, dim) if stored else V.token_buckets("qkey", dim)
+    rows = questions.select("qid", "k", vector.alias("vector")).toLocalIterator()
+    while block := list(islice(rows, size)):
+        vectors = pa.array([r["vector"] for r in block], pa.list_(pa.float32() if stored else pa.int32()))
+        yield questions.sparkSession.sparkContext.broadcast(
+            ([r["qid"] for r in block], np.array([r["k"] for r in block], np.int64), _matrix(vectors, dim, stored)))
 
 
-def _blocked_scores(spark: SparkSession, corpus_b: DataFrame, queries_b: DataFrame, n_queries: int,
-                    dim: int, query_block: int, all_positive: bool = False) -> DataFrame:
-    nq = max(1, -(-n_queries // query_block))
-    nc = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    c = corpus_b.select(
-        "*", F.pmod(F.xxhash64("doc_id", "chunk_index"), F.lit(nc)).alias("cblock"),
-        F.explode(F.sequence(F.lit(0), F.lit(nq - 1))).alias("qblock"),
-    )
-    q = queries_b.select(
-        "*", F.pmod(F.xxhash64("qkey"), F.lit(nq)).alias("qblock"),
-        F.explode(F.sequence(F.lit(0), F.lit(nc - 1))).alias("cblock"),
-    )
-    return score_tiles(c, q, ["cblock", "qblock"], dim, all_positive)
+def _score_corpus(corpus: DataFrame, questions: DataFrame, collect, schema: str, dim: int,
+                  encoder: Optional[E.Encoder], size: int) -> DataFrame:
+    """Score every chunk against every question; `collect` turns a task's scores into rows.
 
+    Each block of questions is one pass over the corpus, which stays where it is.
+    `collect(ids, ks, scored)` gets an iterator of (chunks, scores) and yields DataFrames.
+    """
+    chunks, stored = _chunk_vectors(corpus, dim)
+    if encoder is not None and not stored:
+        raise ValueError("an encoder needs a corpus with stored embeddings")
+
+    def one_pass(block) -> DataFrame:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            ids, ks, matrix = block.value
+
+            def scored():
+                for batch in batches:
+                    for at in range(0, batch.num_rows, CORPUS_SUB_BATCH):
+                        part = batch.slice(at, CORPUS_SUB_BATCH)
+                        yield part.drop_columns(["vector"]).to_pandas(), _similarities(_matrix(part.column("vector"), dim, stored), matrix)
+
+            for out in collect(ids, ks, scored()):
+                yield pa.RecordBatch.from_pandas(out, schema=arrow_schema, preserve_index=False)
+
+        return chunks.mapInArrow(run, schema)
+
+    empty = corpus.sparkSession.createDataFrame([], schema)
+    arrow_schema = to_arrow_schema(empty.schema)
+    return reduce(DataFrame.unionAll, [one_pass(b) for b in _question_blocks(questions, dim, stored, encoder, size)] or [empty])
 
-def positive_scores(corpus: DataFrame, queries: DataFrame, dim: int = V.DEFAULT_DIM,
-                    query_block: int = QUERY_BLOCK) -> DataFrame:
-    """Every (query text, chunk) pair with a score above zero: qkey, doc_id, chunk_index, score.
 
-    `queries` needs qkey (unique). Same scoring kernel and dispatch as `top_k_chunks`:
-    one broadcast block of query texts when they fit it (the corpus is not shuffled),
-    hash-blocked tiles beyond. Chunk texts are not carried.
+def _running_best(ids: list, ks: np.ndarray, scored: Iterator) -> Iterator[pd.DataFrame]:
+    """The best chunks of a whole task for each question, given out once (or whenever very many are held)."""
+    def labelled(found: pd.DataFrame) -> pd.DataFrame:
+        q = found["q"].to_numpy()
+        return found.assign(qid=np.array(ids, object)[q], k=ks[q])
+
+    held, floors = None, np.full(len(ks), -np.inf)
+    for chunks, scores in scored:
+        found = _best_rows(chunks, scores, ks, floors)
+        if not len(found):
+            continue
+        held = _cut(found if held is None else pd.concat([held, found]), ks)
+        if len(held) > MOST_HELD:
+            yield labelled(held)
+            held, floors = None, np.full(len(ks), -np.inf)
+            continue
+        last = held.groupby("q")["score"].agg(["size", "min"])
+        full = last[last["size"].to_numpy() >= ks[last.index.to_numpy()]]
+        floors[full.index.to_numpy()] = full["min"].to_numpy()
+    if held is not None:
+        yield labelled(held)
+
+
+def top_k_chunks(corpus: DataFrame, questions: DataFrame, dim: int = V.DEFAULT_DIM,
+                 query_block: int = QUERY_BLOCK, encoder: Optional[E.Encoder] = None) -> DataFrame:
+    """Exact top-k corpus chunks per question.
+
+    `corpus` needs doc_id, chunk_index, chunk_id, chunk_text. If it also has `embedding`,
+    as a published index does, those vectors are searched and `encoder` (by default the
+    hashing encoder) must be the one that made them. `questions` needs qid (unique), qkey
+    (the text to encode) and k (>= 1). Returns qid, rank, doc_id, chunk_index, chunk_id,
+    chunk_text, score for the min(k, corpus size) best chunks.
     """
-    spark = corpus.sparkSession
-    corpus_b = corpus.select(
-        "doc_id", "chunk_index", "chunk_id", F.lit(None).cast("string").alias("chunk_text"),
-        V.token_buckets("chunk_text", dim).alias("buckets"),
-    )
-    queries_b = queries.select("qkey", F.lit(0).alias("k"), V.token_buckets("qkey", dim).alias("buckets"))
-    n_queries = queries_b.count()
-    if n_queries == 0:
-        cand = spark.createDataFrame([], CANDIDATE_SCHEMA)
-    elif n_queries <= query_block:
-        cand = _broadcast_scores(spark, corpus_b, queries_b, dim, all_positive=True)
-    else:
-        cand = _blocked_scores(spark, corpus_b, queries_b, n_queries, dim, query_block, all_positive=True)
-    return cand.select("qkey", "doc_id", "chunk_index", "score")
-
-
-def top_k_chunks(corpus: DataFrame, queries: DataFrame, dim: int = V.DEFAULT_DIM,
-                 query_block: int = QUERY_BLOCK) -> DataFrame:
-    """Exact top-k corpus chunks per query text.
-
-    `corpus` needs doc_id, chunk_index, chunk_id, chunk_text; `queries` needs qkey
-    (the text to encode, unique), k (>= 1). Returns qkey, rank, doc_id, chunk_index,
-    chunk_id, chunk_text, score for the min(k, corpus size) best chunks.
+    found = _score_corpus(corpus, questions, _running_best, BEST_SCHEMA, dim, encoder, query_block)
+    w = Window.partitionBy("qid").orderBy(F.desc("score"), F.asc("doc_id"), F.asc("chunk_index"), F.asc("chunk_id"))
+    return found.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= F.col("k")).drop("k")
+
+
+def _score_totals(ids: list, ks: np.ndarray, scored: Iterator) -> Iterator[pd.DataFrame]:
+    """Per question: chunks, sum and maximum of the scores, and positive scores by tenth."""
+    n, total, most, tenths = 0, np.zeros(len(ids)), np.full(len(ids), -np.inf), np.zeros((len(ids), 10), np.int64)
+    for chunks, scores in scored:
+        n += len(chunks)
+        total += scores.sum(axis=0)
+        most = np.maximum(most, scores.max(axis=0, initial=-np.inf))
+        row, q = np.nonzero(scores > 0)
+        bins = np.minimum((scores[row, q] * 10).astype(np.int64), 9)
+        tenths += np.bincount(q * 10 + bins, minlength=10 * len(ids)).reshape(-1, 10)
+    if n:
+        yield pd.DataFrame({"qid": ids, "chunks": n, "total": total, "most": most, "tenths": list(tenths)})
+
+
+def score_distribution(requests: DataFrame, corpus: DataFrame, text_col: str = "rewritten", dim: int = V.DEFAULT_DIM,
+                       query_block: int = QUERY_BLOCK, encoder: Optional[E.Encoder] = None) -> DataFrame:
+    """How every request scores against every chunk, as one row per request.
+
+    Returns query_id, chunks (scored), positive (scores above 0), mean_score, max_score
+    and histogram (positive scores in [0, 0.1), [0.1, 0.2) ... [0.9, 1]). A request
+    without a question, or an empty corpus, gives 0 chunks and nulls.
     """
-    spark = corpus.sparkSession
-    corpus_b = corpus.select(
-        "doc_id", "chunk_index", "chunk_id", "chunk_text",
-        V.token_buckets("chunk_text", dim).alias("buckets"),
-    )
-    queries_b = queries.select("qkey", F.col("k").cast("int").alias("k"), V.token_buckets("qkey", dim).alias("buckets"))
-    n_queries = queries_b.count()
-    if n_queries == 0:
-        cand = spark.createDataFrame([], CANDIDATE_SCHEMA)
-    elif n_queries <= query_block:
-        cand = _broadcast_scores(spark, corpus_b, queries_b, dim)
-    else:
-        cand = _blocked_scores(spark, corpus_b, queries_b, n_queries, dim, query_block)
-    kq = queries.select("qkey", F.col("k").cast("int").alias("_k"))
-    # A literal bound on the rank lets Spark cut each task's candidates to the largest k
-    # per question before the shuffle (a partial window group limit); the exact per-text
-    # k is applied after.
-    max_k = (kq.agg(F.max("_k")).first()[0] or 0) if n_queries else 0
-    w = Window.partitionBy("qkey").orderBy(F.desc("score"), F.asc("doc_id"), F.asc("chunk_index"))
-    ranked = cand.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= F.lit(max_k))
-    return (
-        ranked.join(F.broadcast(kq) if n_queries <= query_block else kq, "qkey")
-        .where(F.col("rank") <= F.col("_k"))
-        .select("qkey", "rank", "doc_id", "chunk_index", "chunk_id", "chunk_text", "score")
-    )
+    req = requests.select("query_id", F.md5(text_col).alias("qid"), F.col(text_col).alias("qkey"))
+    questions = req.where("qid IS NOT NULL").groupBy("qid").agg(F.min("qkey").alias("qkey"), F.lit(0).alias("k"))
+    parts = _score_corpus(corpus, questions, _score_totals, "qid string, chunks long, total double, most double, tenths array<long>", dim, encoder, query_block)
+    sums = parts.groupBy("qid").agg(
+        F.sum("chunks").alias("chunks"), F.sum("total").alias("total"), F.max("most").alias("max_score"),
+        F.array(*[F.sum(F.get("tenths", F.lit(i))) for i in range(10)]).alias("histogram"))
+    return req.drop("qkey").join(sums, "qid", "left").select(
+        "query_id", F.coalesce("chunks", F.lit(0)).alias("chunks"),
+        F.coalesce(F.aggregate("histogram", F.lit(0).cast("long"), lambda a, b: a + b), F.lit(0)).alias("positive"),
+        (F.col("total") / F.col("chunks")).alias("mean_score"), "max_score", "histogram")
+
+
+def score_tiles(corpus_tiles: DataFrame, query_tiles: DataFrame, keys, dim: int = V.DEFAULT_DIM) -> DataFrame:
+    """Top-k candidates from every tile: corpus and query rows that share the tile `keys`.
+
+    `corpus_tiles` has doc_id, chunk_index, chunk_id, chunk_text, buckets; `query_tiles`
+    has qkey, k, buckets; both carry the key columns. Each tile is one cogroup group
+    scored with a NumPy matrix product.
+    """
+    def tile(chunks: pd.DataFrame, questions: pd.DataFrame) -> pd.DataFrame:
+        def matrix(buckets: pd.Series) -> np.ndarray:
+            return _matrix(pa.array(buckets.tolist(), pa.list_(pa.int32())), dim, False)
+
+        ks, found = questions["k"].to_numpy(), []
+        for at in range(0, len(chunks) if len(questions) else 0, CORPUS_SUB_BATCH):
+            part = chunks.iloc[at:at + CORPUS_SUB_BATCH]
+            scores = _similarities(matrix(part["buckets"]), matrix(questions["buckets"]))
+            found.append(_cut(_best_rows(part, scores, ks, np.full(len(ks), -np.inf)), ks))
+        if not found:
+            return pd.DataFrame({c: [] for c in columns})
+        best = pd.concat(found)
+        return best.assign(qkey=questions["qkey"].to_numpy()[best["q"].to_numpy()])[columns]
+
+    columns = ["qkey", "doc_id", "chunk_index", "chunk_id", "chunk_text", "score"]
+    c = corpus_tiles.select(*keys, "doc_id", "chunk_index", "chunk_id", "chunk_text", "buckets")
+    q = query_tiles.select(*keys, "qkey", "k", "buckets")
+    return c.groupBy(*keys).cogroup(q.groupBy(*keys)).applyInPandas(tile, CANDIDATE_SCHEMA)
 
 
 # --------------------------------------------------------------------------- requests
@@ -298,22 +260,22 @@ def _k_or_default(k_col="k", default: int = DEFAULT_K):
     return F.coalesce(F.col(k_col).cast("int"), F.lit(default))
 
 
-def request_hits(requests: DataFrame, corpus: DataFrame, text_col: str, k_default: int = DEFAULT_K,
-                 dim: int = V.DEFAULT_DIM, query_block: int = QUERY_BLOCK) -> DataFrame:
+def request_hits(requests: DataFrame, corpus: DataFrame, text_col: str, k_default: int = DEFAULT_K, **kw) -> DataFrame:
     """Top-k hits per request, encoding `text_col` of each request.
 
     Requests need query_id, the text column and k (null means the default). Requests
     with a null text or k < 1 give no rows. Requests sharing a text are scored once.
-    Returns query_id, rank, doc_id, chunk_index, chunk_id, chunk_text, score.
+    Returns query_id, rank, doc_id, chunk_index, chunk_id, chunk_text, score. Further
+    arguments (dim, encoder) go to `top_k_chunks`.
     """
     req = (
-        requests.select("query_id", F.col(text_col).alias("qkey"), _k_or_default("k", k_default).alias("k"))
+        requests.select("query_id", F.md5(text_col).alias("qid"), F.col(text_col).alias("qkey"), _k_or_default("k", k_default).alias("k"))
         .where(F.col("qkey").isNotNull() & (F.col("k") >= 1))
     )
-    texts = req.groupBy("qkey").agg(F.max("k").alias("k"))
-    hits = top_k_chunks(corpus, texts, dim, query_block)
+    questions = req.groupBy("qid").agg(F.min("qkey").alias("qkey"), F.max("k").alias("k"))
+    hits = top_k_chunks(corpus, questions, **kw)
     return (
-        req.join(hits, "qkey")
+        req.select("query_id", "qid", "k").join(hits, "qid")
         .where(F.col("rank") <= F.col("k"))
         .select("query_id", "rank", "doc_id", "chunk_index", "chunk_id", "chunk_text", "score")
     )
@@ -495,11 +457,11 @@ def relevance_band_audit(requests: DataFrame, corpus: DataFrame, min_score: floa
     )
 
 
-def embed_requests(requests: DataFrame, dim: int = V.DEFAULT_DIM) -> DataFrame:
-    """Dense query vectors from the rewritten question, one per request with a question."""
+def embed_requests(requests: DataFrame, dim: int = V.DEFAULT_DIM, encoder: Optional[E.Encoder] = None) -> DataFrame:
+    """Query vectors of the rewritten question, one per request with a question, by `encoder` or hashing."""
     return (
         rewritten_requests(requests).where(F.col("query").isNotNull())
-        .select("query_id", V.hashing_embedding("rewritten", dim).alias("vector"))
+        .select("query_id", E.embedding_column("rewritten", encoder, dim).alias("vector"))
     )
 
 

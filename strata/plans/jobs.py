@@ -428,14 +428,11 @@ def knn_top_k_job(spark, d):
 
 
 def similarity_scores_job(spark, d):
-    """Positive scores of every (request, chunk) pair, with the scoring kernel of the search.
+    """How every request scores against every chunk: count, mean, maximum and histogram per request.
 
-    Pairs that share no token bucket score 0 and are left out. This is the full
-    similarity table; searches keep only a top k per question instead.
+    Shows where thresholds would cut, without a row for each request and chunk.
     """
-    from strata.operators.similarity import sparse_similarity
-    req = S.rewritten_requests(table(spark, d, "search_requests").where(~S.is_doc_request()))
-    return sparse_similarity(req, _corpus(spark, d))
+    return S.score_distribution(S.rewritten_requests(table(spark, d, "search_requests")), _corpus(spark, d))
 
 
 def out_of_context_gate_job(spark, d):

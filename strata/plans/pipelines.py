@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass, field
-from typing import Dict, Optional
+from typing import Callable, Dict, Optional
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -228,6 +228,24 @@ def refresh_index(gold: DataFrame, embeddings_root: str, index_root: str, run_ts
     return build_and_publish(batch, index_root, run_ts, encoder_name, dim)
 
 
+def search_published(requests: DataFrame, index_root: str, search: Callable[..., DataFrame],
+                     encoder: Optional[E.Encoder] = None, encoder_name: str = V.HASHING_ENCODER_NAME, **kw) -> DataFrame:
+    """Answer requests from the newest published index.
+
+    `search` is any function of (requests, corpus, encoder=..., dim=...), such as those for
+    searches and summaries. Questions must be encoded as the index was: an `encoder_name`
+    other than the published one is an error, as is an index that does not exist.
+    """
+    spark = requests.sparkSession
+    published = K.latest_manifest_row(spark, index_root)
+    if published is None:
+        raise E.EmptyInputError("no index is published at %s" % index_root)
+    if published["encoder"] != encoder_name:
+        raise K.PublishRefused("the index was made by encoder %s, not %s" % (published["encoder"], encoder_name))
+    chunks = spark.read.parquet(published["path"]).where("doc_id IS NOT NULL AND chunk_text <> ''")
+    return search(requests, chunks, encoder=encoder, dim=published["dimension"], **kw)
+
+
 def run_all_layers(landing: DataFrame, root: str, run_ts: dt.datetime, extractor: Optional[L.Extractor] = None,
                    encoder: Optional[E.Encoder] = None, encoder_name: str = V.HASHING_ENCODER_NAME,
                    dim: int = V.DEFAULT_DIM) -> RunReport:

@@ -119,7 +119,7 @@ def test_embedding_coverage_matches_python(spark):
         gold = {}
         for r in pq.read_table(os.path.join(d, "gold_chunks.parquet")).to_pylist():
             if r["chunk_text"]:
-                gold[r["chunk_id"]] = (r["doc_id"], r["content_hash"])
+                gold[r["chunk_id"]] = (r["doc_id"], r["chunk_text"])
         idx = {}
         for r in pq.read_table(os.path.join(d, "chunk_embeddings.parquet")).to_pylist():
             if r["embedding"] is None or len(r["embedding"]) != 1024:
@@ -127,7 +127,7 @@ def test_embedding_coverage_matches_python(spark):
             key = (r["embedding_timestamp"], [-ord(c) for c in r["batch_id"]])
             old = idx.get(r["chunk_id"])
             if old is None or key > old[0]:
-                idx[r["chunk_id"]] = (key, r["doc_id"], r["content_hash"])
+                idx[r["chunk_id"]] = (key, r["doc_id"], r["chunk_text"])
         want = {}
         for cid in set(gold) | set(idx):
             if cid not in gold:

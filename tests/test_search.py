@@ -128,28 +128,55 @@ def test_duplicate_questions_are_answered_separately(spark):
 
 
 @pytest.mark.parametrize("block", [S.QUERY_BLOCK, 2])
-def test_similarity_table_equals_brute_force(spark, block):
-    from strata.operators.similarity import sparse_similarity
-
+def test_score_distribution_equals_brute_force(spark, block):
     corpus = S.search_corpus(_gold(spark))
-    reqs = spark.createDataFrame([(1, "python spark"), (2, "java"), (3, ""), (4, "python spark"),
-                                  (5, None), (6, "weather")], "query_id bigint, rewritten string")
-    got = {(r["query_id"], r["doc_id"], r["chunk_index"]): r["score"]
-           for r in sparse_similarity(reqs, corpus).collect()}
-    want = {}
-    for qid, q in [(1, "python spark"), (2, "java"), (3, ""), (4, "python spark"), (6, "weather")]:
-        for i, t in enumerate(TEXTS):
-            if t == "":
-                continue
-            a, c = _vec(q), _vec(t)
+    asked = {1: "python spark", 2: "java", 3: "", 4: "python spark", 5: None, 6: "weather"}
+    reqs = spark.createDataFrame(list(asked.items()), "query_id bigint, rewritten string")
+    got = {r["query_id"]: r for r in S.score_distribution(reqs, corpus, query_block=block).collect()}
+    assert sorted(got) == sorted(asked)
+    assert (got[5]["chunks"], got[5]["positive"], got[5]["max_score"]) == (0, 0, None)
+    for qid, q in asked.items():
+        if q is None:
+            continue
+        a, scores = _vec(q), []
+        for c in map(_vec, filter(None, TEXTS)):
             den = np.sqrt((a * a).sum() * (c * c).sum())
-            if den > 0 and a @ c > 0:
-                want[(qid, "d%d" % (i % 3), i)] = a @ c / den
-    assert sorted(got) == sorted(want)
-    assert np.allclose([got[k] for k in sorted(want)], [want[k] for k in sorted(want)])
-    sub = S.positive_scores(corpus, spark.createDataFrame([("python spark",), ("java",)], "qkey string"),
-                            query_block=block)
-    assert sub.count() == sum(1 for k in want if k[0] in (1, 2))
+            scores.append(a @ c / den if den else 0.0)
+        assert (got[qid]["chunks"], got[qid]["positive"]) == (len(scores), sum(s > 0 for s in scores))
+        assert np.allclose([got[qid]["mean_score"], got[qid]["max_score"]], [np.mean(scores), max(scores)])
+        assert sum(got[qid]["histogram"]) == got[qid]["positive"]
+
+
+def test_published_index_is_searched_with_its_own_encoder(spark, tmp_path):
+    import datetime as dt
+
+    from strata.plans import pipelines as P
+    from strata.sinks.tables import PublishRefused, read_latest_snapshot
+
+    def letters(texts):
+        """A small encoder: counts of a few letters."""
+        return np.array([[t.count(c) for c in "aeinrst"] for t in texts], dtype=np.float32)
+
+    now = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    root = str(tmp_path / "index")
+    P.refresh_index(_gold(spark), str(tmp_path / "batches"), root, now, letters, "letters", 7)
+    asked = ["python spark", "strange interest", "rain"]
+    reqs = spark.createDataFrame([(i, q, 3, None) for i, q in enumerate(asked)], REQ)
+    got = {(r["query_id"], r["rank"]): (r["doc_id"], r["chunk_index"], r["score"]) for r in P.search_published(
+        reqs, root, S.plain_search, letters, "letters", query_block=2).collect()}
+    stored = read_latest_snapshot(spark, root).collect()
+    for i, q in enumerate(asked):
+        a = letters([q])[0].astype(float)
+
+        def cosine(v):
+            den = np.linalg.norm(a) * np.linalg.norm(v)
+            return a @ v / den if den else 0.0
+
+        want = sorted((-round(cosine(np.array(r["embedding"])), 12), r["doc_id"], r["chunk_index"]) for r in stored)[:3]
+        assert [got[i, n][:2] for n in (1, 2, 3)] == [w[1:] for w in want]
+        assert np.allclose([got[i, n][2] for n in (1, 2, 3)], [-w[0] for w in want])
+    with pytest.raises(PublishRefused):
+        P.search_published(reqs, root, S.plain_search)
 
 
 def test_relevance_band_audit_counts(spark):
