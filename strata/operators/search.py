@@ -332,13 +332,16 @@ def document_chunks(requests: DataFrame, corpus: DataFrame, score=None) -> DataF
     """Every corpus chunk of each requested document, ranked by chunk_index from 1.
 
     The requested ids are first reduced to distinct values, so the corpus is read only
-    for documents someone asked for; a document asked for twice is listed twice.
+    for documents someone asked for. Chunks are numbered once per document, however many
+    requests ask for it; a document asked for twice is listed twice.
     """
     req = requests.where(is_doc_request()).select("query_id", "doc_id")
-    wanted = req.select("doc_id").distinct()
-    chunks = corpus.join(wanted, "doc_id", "left_semi").select("doc_id", "chunk_index", "chunk_id", "chunk_text")
-    w = Window.partitionBy("query_id").orderBy("chunk_index")
-    out = req.join(chunks, "doc_id").withColumn("rank", F.row_number().over(w).cast("int"))
+    w = Window.partitionBy("doc_id").orderBy("chunk_index")
+    chunks = (
+        corpus.join(req.select("doc_id").distinct(), "doc_id", "left_semi")
+        .select("doc_id", "chunk_index", "chunk_id", "chunk_text", F.row_number().over(w).cast("int").alias("rank"))
+    )
+    out = req.join(chunks, "doc_id").select("doc_id", "query_id", "chunk_index", "chunk_id", "chunk_text", "rank")
     return out.withColumn("score", F.lit(score).cast("double"))
 
 

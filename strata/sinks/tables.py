@@ -60,11 +60,6 @@ def write_overwrite(df: DataFrame, path: str, fmt: str = "parquet") -> int:
     return _observed_write(df, lambda d: d.write.mode("overwrite").format(fmt).save(path), "overwrite")
 
 
-def append_rows(df: DataFrame, path: str, fmt: str = "parquet") -> int:
-    """Plain append; an empty input writes nothing."""
-    return _write_nonempty(df, lambda d: d.write.mode("append").format(fmt).save(path), "append")
-
-
 def append_new(df: DataFrame, path: str, keys: Sequence[str], fmt: str = "parquet") -> int:
     """Append only rows whose key is not yet in the table at `path` (rerun-safe).
 
@@ -106,10 +101,7 @@ def read_current(spark: SparkSession, table_root: str) -> Optional[DataFrame]:
 
 def write_embedding_batch(embeddings: DataFrame, root: str, run_ts: dt.datetime) -> int:
     """Write one embedding batch under ``batch_id=<yyyyMMdd_HHmmss>``; nothing for no rows."""
-    # Not persisted: a cached array column costs more than encoding the few rows the
-    # emptiness check reads.
-    if embeddings.isEmpty():
-        return 0
+    # A partitioned write makes no folder and no file for no rows, so nothing is checked first.
     out = embeddings.withColumn("batch_id", F.lit(stamp(run_ts)))
     return _observed_write(out, lambda d: d.write.mode("append").partitionBy("batch_id").parquet(root), "batch")
 

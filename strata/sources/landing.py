@@ -98,18 +98,23 @@ def read_json_files(landing: DataFrame) -> DataFrame:
 _PDF_RESULT = StructType([StructField("content", StringType()), StructField("error", StringType())])
 
 
-def pdf_text_column(content: Column, extractor: Optional[Extractor] = None) -> Column:
+def pdf_text_column(content: Column, extractor: Optional[Extractor] = None, is_pdf: Optional[Column] = None) -> Column:
     """Struct(content, error) from a supplied `bytes -> str` extractor, per file.
 
     Runs as an Arrow-batched pandas UDF; the extractor is called once per file, and an
-    exception becomes the error text with a null content.
+    exception becomes the error text with a null content. Rows where `is_pdf` is false
+    give nulls without a call.
     """
     fn = extractor or extract_pdf_text
 
     @F.pandas_udf(_PDF_RESULT)
-    def _extract(blobs: pd.Series) -> pd.DataFrame:
+    def _extract(blobs: pd.Series, wanted: pd.Series) -> pd.DataFrame:
         texts, errors = [], []
-        for b in blobs:
+        for b, call in zip(blobs, wanted):
+            if not call:
+                texts.append(None)
+                errors.append(None)
+                continue
             try:
                 t = fn(bytes(b) if b is not None else None)
                 if t is not None:
@@ -121,7 +126,7 @@ def pdf_text_column(content: Column, extractor: Optional[Extractor] = None) -> C
                 errors.append("%s: %s" % (type(e).__name__, e) if str(e) else type(e).__name__)
         return pd.DataFrame({"content": texts, "error": errors})
 
-    return _extract(content)
+    return _extract(content, F.lit(True) if is_pdf is None else is_pdf)
 
 
 def read_pdf_files(landing: DataFrame, extractor: Optional[Extractor] = None) -> DataFrame:
@@ -134,18 +139,17 @@ def read_pdf_files(landing: DataFrame, extractor: Optional[Extractor] = None) ->
 def read_by_format(landing: DataFrame, extractor: Optional[Extractor] = None) -> DataFrame:
     """All supported non-empty files in one table: file_path, format, content, error.
 
-    Text and JSON go through Spark's decoder; PDFs through the extractor. One scan of
-    the listing feeds both branches.
+    Text and JSON go through Spark's decoder; PDFs through the extractor, which gets no
+    bytes of other files. The file bytes are scanned once.
     """
-    files = landing.where(F.col("length") > 0).withColumn("format", T.file_extension("path"))
-    text = files.where(F.col("format").isin("txt", "json")).select(
-        F.col("path").alias("file_path"), "format", decode_utf8(F.col("content")).alias("content"),
-        F.lit(None).cast("string").alias("error"),
+    is_pdf = F.col("format") == "pdf"
+    files = landing.where(F.col("length") > 0).withColumn("format", T.file_extension("path")).where(F.col("format").isin("txt", "json", "pdf"))
+    read = files.withColumn("_pdf", pdf_text_column(F.when(is_pdf, F.col("content")), extractor, is_pdf))
+    return read.select(
+        F.col("path").alias("file_path"), "format",
+        F.when(is_pdf, F.col("_pdf.content")).otherwise(decode_utf8(F.col("content"))).alias("content"),
+        F.col("_pdf.error").alias("error"),
     )
-    pdf = files.where(F.col("format") == "pdf").select(
-        F.col("path").alias("file_path"), "format", pdf_text_column(F.col("content"), extractor).alias("_r")
-    ).select("file_path", "format", F.col("_r.content").alias("content"), F.col("_r.error").alias("error"))
-    return text.unionByName(pdf)
 
 
 # Reference SQL (DuckDB) for the listing-only queries.
