@@ -15,6 +15,11 @@ triggers. So
 The dictionary is dealt out by trigger, so that each task orders the suffixes of its part.
 The order used is that of the hashes of their first 50 bytes, which brings the same
 suffixes together as the alphabetical one. Copies, however many, cost one entry each.
+
+A trigger inside a very common passage would bring phrases of most documents to one task.
+Phrases of such triggers are therefore cut into their single strings, each a phrase of its
+own that is dealt out by its content. And of equal phrases in one batch of documents only
+the first goes to the dictionary, the others are known to be repeats at once.
 """
 
 from __future__ import annotations
@@ -34,6 +39,8 @@ LENGTH = 50
 TRIGGER = 16
 #: Text per task, in bytes.
 PART_BYTES = 16 << 20
+#: A trigger is common from this many phrases on, and in large corpora from one in a million of all phrases.
+COMMON_PHRASES = 10_000
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -64,11 +71,12 @@ class RollingHash:
         return mix64((self.sums[ends] - self.sums[starts]) * self.back[starts] + (ends - starts).astype(np.uint64))
 
 
-def phrases(texts: list[bytes]) -> tuple[np.ndarray, ...]:
+def phrases(texts: list[bytes], common: np.ndarray = np.zeros(0, np.uint64)) -> tuple[np.ndarray, ...]:
     """Cut texts into phrases: (text, start, strings, trigger, content) arrays.
 
     `start` is the byte in its text where the first of `strings` consecutive 50-byte
-    strings begins, `trigger` and `content` are hashes. Shorter texts have none.
+    strings begins, `trigger` and `content` are hashes. Shorter texts have none. Phrases of
+    the triggers in `common` (sorted) come as single strings, with their content for a trigger.
     """
     data = np.frombuffer(b"".join(texts), np.uint8)
     sizes = np.array([len(t) for t in texts])
@@ -95,9 +103,15 @@ def phrases(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     # Texts of exactly LENGTH bytes in a row still lie apart, as each ends in strings that leave it.
     last = inside[:-1] & ~np.concatenate([inside[1:-1] & ~new[1:], [False]])
     ends = np.flatnonzero(last) + 1
+    trigger = mix64(windows[at[starts]] + np.uint64(1))
+    single = np.zeros(0, np.int64)
+    if len(common):
+        often = common[np.minimum(np.searchsorted(common, trigger), len(common) - 1)] == trigger
+        single = _spread(starts[often], (ends - starts)[often])
+        starts, ends, trigger = np.append(starts[~often], single), np.append(ends[~often], single + 1), trigger[~often]
     owner = np.searchsorted(offsets, starts, "right") - 1
     content = RollingHash(data).of(starts, ends + LENGTH - 1)
-    return owner, starts - offsets[owner], ends - starts, mix64(windows[at[starts]] + np.uint64(1)), content
+    return owner, starts - offsets[owner], ends - starts, np.append(trigger, content[len(trigger) :]), content
 
 
 def _packed(part: np.ndarray, name: str, columns: dict[str, np.ndarray]) -> pa.Table:
@@ -156,27 +170,53 @@ def _later(order_by: np.ndarray, doc: np.ndarray) -> np.ndarray:
     return later
 
 
+def common_triggers(docs: DataFrame) -> np.ndarray:
+    """The triggers of very many phrases, sorted; at most a million.
+
+    Those that a batch of documents holds once are not worth counting there.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [phrases(texts)[3].astype(np.uint64) for _, texts in text_slices(batch)]
+            triggers, times = np.unique(np.concatenate([np.zeros(0, np.uint64), *found]), return_counts=True)
+            again = times > 1
+            yield pa.RecordBatch.from_arrays([
+                pa.array(np.append(triggers[again].view(np.int64), 0)), pa.array(np.append(times[again], times.sum()).astype(np.int64)),
+                pa.array(np.append(np.zeros(again.sum(), bool), True))], ["trigger", "phrases", "total"])
+
+    counts = stage(docs.mapInArrow(count, "trigger long, phrases long, total boolean").groupBy("trigger", "total").agg(F.sum("phrases").alias("phrases"))
+                   .where(F.col("total") | (F.col("phrases") >= COMMON_PHRASES)), "repeat-triggers")
+    least = max(COMMON_PHRASES, (counts.where("total").agg(F.sum("phrases")).first()[0] or 0) // 1_000_000)
+    rows = counts.where(~F.col("total") & (F.col("phrases") >= least)).select("trigger").collect()
+    return np.sort(np.array([r.trigger for r in rows], np.int64).view(np.uint64))
+
+
 def find_repeats(docs: DataFrame, parts: int) -> DataFrame:
     """Where the repeated strings of all documents start, packed by `home` = doc_id modulo `parts`.
 
     `docs`: doc_id, text as bytes.
     """
+    common = docs.sparkSession.sparkContext.broadcast(common_triggers(docs))
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, found = batch.column("doc_id").to_numpy(), []
             for first, texts in text_slices(batch):
-                owner, *rest = phrases(texts)
+                owner, *rest = phrases(texts, common.value)
                 found.append((ids[first + owner], *rest))
             if found:
                 doc, start, strings, trigger, content = (np.concatenate(c) for c in zip(*found))
-                yield from _packed((trigger.astype(np.uint64) >> np.uint64(32)).astype(np.int64) % parts, "part", {
+                # Phrases that an earlier document of the batch holds need no dictionary: they go anywhere, without content.
+                known = _later(content, doc)
+                content = np.where(known, 0, content)
+                yield from _packed(np.where(known, doc, (trigger.astype(np.uint64) >> np.uint64(32)).astype(np.int64)) % parts, "part", {
                     "doc": doc.astype(np.int64), "start": start.astype(np.int32), "strings": strings.astype(np.int32),
                     "trigger": trigger.astype(np.uint64).astype(np.uint32), "content": content.astype(np.uint64)}).to_batches()
 
     def dictionary(table: pa.Table) -> pa.Table:
         doc, start, strings, trigger, content = _unpacked(table, **_PLACES, trigger=np.uint32, content=np.uint64)
-        later, part = _later(content, doc), table.column("part")[0].as_py()
+        later, part = (content == 0) | _later(content, doc), table.column("part")[0].as_py()
         left = np.flatnonzero(~later)
         # A distinct phrase stays open if its trigger also stands in another document's.
         order = left[np.argsort(trigger[left], kind="stable")]

@@ -2,6 +2,7 @@ import hashlib
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from strata.llm import byte_bpe, mixing, outliers, repeated_text, sharding, shingle_join
 from strata.llm.text_statistics import count_text, repeated_words
@@ -110,6 +111,15 @@ def test_repeated_passages_match_brute_force(odd_documents):
     assert {r.doc_id: r.text for r in plain.collect()} == {i: kept.decode("utf-8", "ignore") for i, (kept, _) in expected.items()}
 
 
+def test_common_passages_are_cut_alike(spark, monkeypatch):
+    """A made-up footer in every text, with words of its own before and after it."""
+    monkeypatch.setattr(repeated_text, "COMMON_PHRASES", 20)
+    docs = spark.createDataFrame([(i, f"{prose(i, 15)} {prose(999, 30)} {prose(i + 500, 15)}") for i in range(150)], "doc_id long, text string").repartition(3)
+    assert len(repeated_text.common_triggers(docs.select("doc_id", F.col("text").cast("binary").alias("text")))) > 3
+    rows = by_id(repeated_text.remove_repeats(docs))
+    assert {i: (bytes(r.kept_bytes), r.n_spans) for i, r in rows.items()} == removed_by_hand(texts_of(docs))
+
+
 def test_classes_match_brute_force(odd_documents):
     sets = {}
     for i, text in texts_of(odd_documents).items():
