@@ -71,18 +71,13 @@ class RollingHash:
         return mix64((self.sums[ends] - self.sums[starts]) * self.back[starts] + (ends - starts).astype(np.uint64))
 
 
-def phrases(texts: list[bytes], common: np.ndarray = np.zeros(0, np.uint64)) -> tuple[np.ndarray, ...]:
-    """Cut texts into phrases: (text, start, strings, trigger, content) arrays.
-
-    `start` is the byte in its text where the first of `strings` consecutive 50-byte
-    strings begins, `trigger` and `content` are hashes. Shorter texts have none. Phrases of
-    the triggers in `common` (sorted) come as single strings, with their content for a trigger.
-    """
+def _cuts(texts: list[bytes]) -> tuple[np.ndarray, ...]:
+    """The joined texts, where each begins, and start, end and trigger of their phrases."""
     data = np.frombuffer(b"".join(texts), np.uint8)
     sizes = np.array([len(t) for t in texts])
     offsets = np.concatenate([[0], np.cumsum(sizes)])
     if len(data) < LENGTH:
-        return tuple(np.zeros(0, np.int64) for _ in range(5))
+        return data, offsets, np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
     words = np.ndarray((len(data) - 7,), "<u8", data.tobytes(), strides=(1,)).astype(np.uint64)
     windows = mix64(words[:-8] * np.uint64(0xD6E8FEB86659FD93) + words[8:])
     # The least hash of each stretch of windows wins, of equal ones the first.
@@ -103,7 +98,17 @@ def phrases(texts: list[bytes], common: np.ndarray = np.zeros(0, np.uint64)) ->
     # Texts of exactly LENGTH bytes in a row still lie apart, as each ends in strings that leave it.
     last = inside[:-1] & ~np.concatenate([inside[1:-1] & ~new[1:], [False]])
     ends = np.flatnonzero(last) + 1
-    trigger = mix64(windows[at[starts]] + np.uint64(1))
+    return data, offsets, starts, ends, mix64(windows[at[starts]] + np.uint64(1))
+
+
+def phrases(texts: list[bytes], common: np.ndarray = np.zeros(0, np.uint64)) -> tuple[np.ndarray, ...]:
+    """Cut texts into phrases: (text, start, strings, trigger, content) arrays.
+
+    `start` is the byte in its text where the first of `strings` consecutive 50-byte
+    strings begins, `trigger` and `content` are hashes. Shorter texts have none. Phrases of
+    the triggers in `common` (sorted) come as single strings, with their content for a trigger.
+    """
+    data, offsets, starts, ends, trigger = _cuts(texts)
     single = np.zeros(0, np.int64)
     if len(common):
         often = common[np.minimum(np.searchsorted(common, trigger), len(common) - 1)] == trigger
@@ -178,7 +183,7 @@ def common_triggers(docs: DataFrame) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [phrases(texts)[3].astype(np.uint64) for _, texts in text_slices(batch)]
+            found = [_cuts(texts)[-1] for _, texts in text_slices(batch)]
             triggers, times = np.unique(np.concatenate([np.zeros(0, np.uint64), *found]), return_counts=True)
             again = times > 1
             yield pa.RecordBatch.from_arrays([
