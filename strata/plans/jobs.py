@@ -80,8 +80,12 @@ def read_json_files_job(spark, d):
 
 
 def read_pdf_files_job(spark, d, extractor=None):
-    """Text of every landing PDF from the extractor, with failures recorded per file."""
-    return L.read_pdf_files(table(spark, d, "landing_files"), extractor)
+    """Text of every landing PDF from the extractor; failures keep their error and also go to a rejects table."""
+    root = run_folder(spark, "read_pdf_files")
+    K.write_overwrite(L.read_pdf_files(table(spark, d, "landing_files"), extractor), root + "/read")
+    read = spark.read.parquet(root + "/read")
+    K.commit_version(read.where("error IS NOT NULL"), root + "/rejects")
+    return read
 
 
 def read_by_format_job(spark, d, extractor=None):
@@ -120,8 +124,10 @@ def raw_quality_filter_job(spark, d):
 
 
 def raw_quality_rejects_job(spark, d):
-    """Raw rows failing the raw quality check, each with its reason."""
-    return Q.raw_quality_rejects(table(spark, d, "raw_docs"))
+    """Raw rows failing the raw quality check, each with its reason, in a table whose commit record counts them."""
+    root = run_folder(spark, "raw_quality_rejects")
+    K.commit_version(Q.raw_quality_rejects(table(spark, d, "raw_docs")), root + "/raw_rejects")
+    return K.read_current(spark, root + "/raw_rejects")
 
 
 def silver_quality_filter_job(spark, d):
@@ -169,8 +175,8 @@ def raw_to_silver_job(spark, d):
 def upsert_silver_job(spark, d):
     """Merge the raw table into a copy of silver as a new committed version."""
     root = run_folder(spark, "upsert_silver")
-    merged = P.upsert_silver(table(spark, d, "silver_docs"), table(spark, d, "raw_docs"), run_time())
-    K.commit_version(merged, root + "/silver")
+    silver = table(spark, d, "silver_docs")
+    K.commit_version(P.upsert_silver(silver, table(spark, d, "raw_docs"), run_time()), root + "/silver", replaces=silver)
     return K.read_current(spark, root + "/silver")
 
 
@@ -212,15 +218,16 @@ def silver_to_gold_job(spark, d):
 def upsert_gold_job(spark, d):
     """Merge chunks of silver into a copy of gold as a new committed version, adding only new chunks."""
     root = run_folder(spark, "upsert_gold")
-    merged = P.upsert_gold(table(spark, d, "gold_chunks"), table(spark, d, "silver_docs"), run_time())
-    K.commit_version(merged, root + "/gold")
+    gold = table(spark, d, "gold_chunks")
+    K.commit_version(P.upsert_gold(gold, table(spark, d, "silver_docs"), run_time()), root + "/gold", replaces=gold)
     return K.read_current(spark, root + "/gold")
 
 
 def dedupe_gold_chunks_job(spark, d):
     """Rewrite a copy of gold without rerun copies, as a new committed version."""
     root = run_folder(spark, "dedupe_gold_chunks")
-    K.commit_version(D.dedupe_gold_chunks(table(spark, d, "gold_chunks")), root + "/gold")
+    gold = table(spark, d, "gold_chunks")
+    K.commit_version(D.dedupe_gold_chunks(gold), root + "/gold", replaces=gold)
     return K.read_current(spark, root + "/gold")
 
 
@@ -234,8 +241,8 @@ def propagate_deletions_job(spark, d):
     root = run_folder(spark, "propagate_deletions")
     landing = table(spark, d, "landing_files").select("path")
     silver, gold = table(spark, d, "silver_docs"), table(spark, d, "gold_chunks")
-    K.commit_version(P.kept_rows(silver, landing), root + "/silver")
-    K.commit_version(P.kept_rows(gold, landing), root + "/gold")
+    K.commit_version(P.kept_rows(silver, landing), root + "/silver", replaces=silver)
+    K.commit_version(P.kept_rows(gold, landing), root + "/gold", replaces=gold)
     return P.deletion_report(silver, gold, landing)
 
 

@@ -10,7 +10,8 @@ Parquet folders have no transaction log, so two conventions keep readers safe:
   pattern with a manifest row that also records encoder name, dimension and count.
 
 Counts reported by a write come from an ``Observation`` on the written DataFrame, so
-the data is computed once.
+the data is computed once. A commit record also holds the rows of the table it replaces:
+the difference is what an upsert added or a rewrite removed.
 """
 
 from __future__ import annotations
@@ -19,13 +20,12 @@ import datetime as dt
 import uuid
 from typing import Optional, Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from strata.session import stamp, try_read
+from strata.session import run_folder, stamp, try_read
 
-COMMIT_SCHEMA = "version string, committed_at timestamp, rows long"
+COMMIT_SCHEMA = "version string, committed_at timestamp, rows long, rows_before long"
 MANIFEST_SCHEMA = "snapshot string, published_at timestamp, vectors long, dimension int, encoder string, path string"
 
 
@@ -43,16 +43,14 @@ def _observed_write(df: DataFrame, writer_fn, name: str = "write") -> int:
 def _write_nonempty(df: DataFrame, writer_fn, name: str) -> int:
     """Write `df` only when it has rows; return rows written.
 
-    The rows are kept (memory, then local disk) while they are checked and written, so
-    the upstream work runs once; lost blocks are recomputed from the lineage.
+    The rows are stored in the shared folder first, which counts them. So the upstream
+    work runs once, also when an executor is lost between the count and the write.
     """
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        if kept.isEmpty():
-            return 0
-        return _observed_write(kept, writer_fn, name)
-    finally:
-        kept.unpersist()
+    staged = run_folder(df.sparkSession, name)
+    rows = write_overwrite(df, staged)
+    if rows:
+        writer_fn(df.sparkSession.read.schema(df.schema).parquet(staged))
+    return rows
 
 
 def write_overwrite(df: DataFrame, path: str, fmt: str = "parquet") -> int:
@@ -73,14 +71,20 @@ def append_new(df: DataFrame, path: str, keys: Sequence[str], fmt: str = "parque
                            lambda d: d.write.mode("append").format(fmt).save(path), "append_new")
 
 
-def commit_version(df: DataFrame, table_root: str, committed_at: Optional[dt.datetime] = None) -> str:
-    """Write `df` as a new version of the table and commit it; return the version folder."""
+def commit_version(df: DataFrame, table_root: str, committed_at: Optional[dt.datetime] = None,
+                   replaces: Optional[DataFrame] = None) -> str:
+    """Write `df` as a new version of the table and commit it; return the version folder.
+
+    `replaces` is the stored table that `df` was made from; its rows are counted from the
+    file footers and recorded, see `last_commit`.
+    """
     spark = df.sparkSession
     at = committed_at or dt.datetime.now(dt.timezone.utc)
     version = "%s-%s" % (at.strftime("%Y%m%d_%H%M%S_%f"), uuid.uuid4().hex[:8])
     folder = "%s/v=%s" % (table_root.rstrip("/"), version)
     rows = _observed_write(df, lambda d: d.write.mode("errorifexists").parquet(folder), "version")
-    commit = spark.createDataFrame([(version, at, rows)], COMMIT_SCHEMA)
+    before = None if replaces is None else replaces.count()
+    commit = spark.createDataFrame([(version, at, rows, before)], COMMIT_SCHEMA)
     commit.coalesce(1).write.mode("append").parquet(table_root.rstrip("/") + "/_commits")
     return folder
 
@@ -93,6 +97,13 @@ def current_version(spark: SparkSession, table_root: str) -> Optional[str]:
     return None if row is None or row["v"] is None else "%s/v=%s" % (table_root.rstrip("/"), row["v"])
 
 
+def last_commit(spark: SparkSession, table_root: str) -> Optional[DataFrame]:
+    """The newest commit record with `change`: rows added by it, or removed if negative."""
+    commits = try_read(spark, table_root.rstrip("/") + "/_commits")
+    return None if commits is None else (
+        commits.orderBy(F.desc("version")).limit(1).withColumn("change", F.col("rows") - F.col("rows_before")))
+
+
 def read_current(spark: SparkSession, table_root: str) -> Optional[DataFrame]:
     """The newest committed version of a versioned table, or None."""
     folder = current_version(spark, table_root)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from strata.plans.pipelines import classify_landing
 from strata.session import try_read
+from strata.sinks.tables import write_overwrite
 from strata.sources.landing import Extractor
 
 
@@ -51,16 +52,16 @@ def incremental_ingest(stream: DataFrame, raw_path: str, rejects_path: str, chec
 
     def process(batch: DataFrame, batch_id: int) -> None:
         at = dt.datetime.now(dt.timezone.utc)
-        classified = classify_landing(batch, extractor).persist()
-        try:
-            kept = classified.where(F.col("status") == "kept").select(
-                "file_path", "content", F.lit(at).cast("timestamp").alias("ingested_at"))
-            rejects = classified.where(F.col("status") == "rejected").withColumn(
-                "ingested_at", F.lit(at).cast("timestamp"))
-            _append_new_paths(kept, raw_path)
-            _append_new_paths(rejects, rejects_path)
-        finally:
-            classified.unpersist()
+        # Stored, as raw and rejects both read it; a batch that runs again replaces its own folder.
+        staged = "%s_classified/batch=%d" % (rejects_path.rstrip("/"), batch_id)
+        write_overwrite(classify_landing(batch, extractor), staged)
+        classified = batch.sparkSession.read.parquet(staged)
+        kept = classified.where(F.col("status") == "kept").select(
+            "file_path", "content", F.lit(at).cast("timestamp").alias("ingested_at"))
+        rejects = classified.where(F.col("status") == "rejected").withColumn(
+            "ingested_at", F.lit(at).cast("timestamp"))
+        _append_new_paths(kept, raw_path)
+        _append_new_paths(rejects, rejects_path)
 
     query = (
         stream.writeStream.foreachBatch(process)

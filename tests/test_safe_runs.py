@@ -122,3 +122,23 @@ def test_damaged_files_are_not_counted(spark, tmp_path):
             crc.unlink()
     rows = {r["layer"]: r["rows"] for r in jobs.tolerant_layer_scan_job(spark, str(tmp_path)).collect()}
     assert rows == {"raw_docs": 1000, "silver_docs": 1000, "gold_chunks": 1000}
+
+
+def test_commits_tell_how_many_rows_changed(spark, tmp_path):
+    before, after = str(tmp_path / "before"), str(tmp_path / "layer")
+    assert tables.last_commit(spark, after) is None
+    spark.range(10).write.parquet(before)
+    stored = spark.read.parquet(before)
+    tables.commit_version(stored.where("id < 7"), after, replaces=stored)
+    assert tables.last_commit(spark, after).select("rows", "rows_before", "change").first() == (7, 10, -3)
+    tables.commit_version(stored.union(spark.range(10, 12)), after, replaces=stored)
+    assert tables.last_commit(spark, after).first().change == 2
+
+
+def test_appends_without_new_rows_write_nothing(spark, tmp_path):
+    path = str(tmp_path / "layer")
+    assert tables.append_new(spark.range(0), path, ["id"]) == 0 and not os.path.exists(path)
+    assert tables.append_new(spark.range(5), path, ["id"]) == 5
+    files = set(os.listdir(path))
+    assert tables.append_new(spark.range(5), path, ["id"]) == 0 and set(os.listdir(path)) == files
+    assert tables.append_new(spark.range(7), path, ["id"]) == 2 and spark.read.parquet(path).count() == 7
