@@ -1,8 +1,9 @@
 """Audit replicas of a web archive and find damaged records without comparing all of them.
 
-Records are hashed where they lie, and the hashes of ordered offset ranges are hashed again
-into a tree per archive file. Replicas with equal roots are equal. Where roots differ, only
-the ranges below them that differ are followed down to the records.
+Records are hashed where they lie and dealt into buckets by their page, whose hashes are hashed
+again into a tree per archive file. Replicas with equal roots are equal. Where roots differ,
+only the buckets below them that differ are followed down to the records. A page keeps its
+bucket wherever its record lies, so a lost or longer record does not touch those behind it.
 """
 
 from __future__ import annotations
@@ -12,8 +13,8 @@ from pyspark.sql import functions as F
 
 from strata.llm.staging import stage
 
-#: Bytes that a lowest range spans, and how many ranges the next higher one joins.
-RANGE_BYTES, FAN_OUT = 1 << 16, 16
+#: Records that a lowest bucket of the longest file holds on average, at most, and how many buckets the next higher one joins.
+BUCKET_RECORDS, FAN_OUT = 16, 16
 
 
 def warc_record(record_id: Column, url: Column, body: Column) -> Column:
@@ -39,23 +40,27 @@ def archive_index(pages: DataFrame, file: Column) -> DataFrame:
 
 
 def levels_for(*indexes: DataFrame) -> int:
-    """Levels above the records that it takes until the longest file is one node."""
-    last, levels = max(i.agg(F.max("offset")).first()[0] or 0 for i in indexes) // RANGE_BYTES, 1
-    while last:
-        last, levels = last // FAN_OUT, levels + 1
+    """Levels from the root down that it takes until the buckets of the longest file are small."""
+    most, levels = max(i.groupBy("file").count().agg(F.max("count")).first()[0] or 0 for i in indexes), 1
+    while most > BUCKET_RECORDS * FAN_OUT ** (levels - 1):
+        levels += 1
     return levels
 
 
+def _bucket(height: int) -> Column:
+    """The lowest node of a record in a tree of `height` levels."""
+    return F.pmod(F.xxhash64(F.col("page_id").cast("string")), F.lit(FAN_OUT ** (height - 1)).cast("long"))
+
+
 def hash_tree(index: DataFrame, height: int) -> list[DataFrame]:
     """Trees of all files of an index, from the roots down: `height` tables of file, node, sha256.
 
-    Node k of a level covers the k-th range of that level's width; its hash covers start and hash of
-    all parts that begin there, in order. A range joins FAN_OUT parts at most, the lowest
-    one the records that begin in RANGE_BYTES, so every group is small.
+    The hash of a lowest node covers those of its records in sorted order, the hash of a higher
+    one the numbers and hashes of the FAN_OUT nodes at most that it joins.
     """
-    parts, levels = index.select("file", F.col("offset").alias("node"), "sha256"), []
+    parts, levels = index.select("file", _bucket(height).alias("node"), "sha256"), []
     for level in range(height):
-        width = RANGE_BYTES if level == 0 else FAN_OUT
+        width = 1 if level == 0 else FAN_OUT
         ordered = F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("node", "sha256"))), lambda x: F.concat_ws(":", x["node"].cast("string"), x["sha256"])), " ")
         parts = stage(parts.groupBy("file", F.floor(F.col("node") / width).alias("up")).agg(F.sha2(ordered, 256).alias("sha256")).withColumnRenamed("up", "node"), "fixity-level")
         levels.append(parts)
@@ -71,9 +76,10 @@ def _differing(left: DataFrame, right: DataFrame) -> DataFrame:
 def damaged_records(original: DataFrame, replica: DataFrame) -> DataFrame:
     """Records in which a replica departs from the original, found from the roots down.
 
-    Both are indexes as `archive_index` gives, of the same files. Returns page_id, file,
-    offset, fault (changed, missing or extra), and both hashes. Equal replicas give no
-    rows, and so do two empty ones.
+    Both are indexes as `archive_index` gives, of the same files. Records are matched by file,
+    page_id and hash, so one that only lies elsewhere is intact. Returns page_id, file,
+    offset (in the original; of an extra record, in the replica), fault (changed, missing or
+    extra), and both hashes. Equal replicas give no rows, and so do two empty ones.
     """
     indexes = [stage(i, "fixity-index") for i in (original, replica)]
     height = levels_for(*indexes)
@@ -84,10 +90,17 @@ def damaged_records(original: DataFrame, replica: DataFrame) -> DataFrame:
             above = bad.select("file", F.col("node").alias("up"))
             left, right = (side.withColumn("up", F.floor(F.col("node") / FAN_OUT)).join(above, ["file", "up"], "left_semi") for side in (left, right))
         bad = stage(_differing(left, right), "fixity-differing")
-    sides = []
-    for index, name in zip(indexes, ("expected", "found")):
-        near = index.withColumn("node", F.floor(F.col("offset") / RANGE_BYTES)).join(bad, ["file", "node"], "left_semi")
-        sides.append(near.select("file", "offset", F.col("page_id").alias(f"{name}_id"), F.col("sha256").alias(f"{name}_sha256")))
+    near = None
+    for index, is_found in zip(indexes, (False, True)):
+        side = index.withColumn("node", _bucket(height)).join(bad, ["file", "node"], "left_semi").select("file", "page_id", "offset", "sha256", F.lit(is_found).alias("is_found"))
+        near = side if near is None else near.unionByName(side)
+    # Records of one page that are equal on both sides cancel out one by one; what is left is paired in order.
+    copy = F.row_number().over(Window.partitionBy("file", "page_id", "sha256", "is_found").orderBy("offset"))
+    sides = F.count(F.lit(1)).over(Window.partitionBy("file", "page_id", "sha256", "copy"))
+    turn = F.row_number().over(Window.partitionBy("file", "page_id", "is_found").orderBy("offset"))
+    left = near.repartition("file", "page_id").withColumn("copy", copy).withColumn("sides", sides).where("sides = 1").withColumn("turn", turn)
+    of = {(c, s): F.max(F.when(F.col("is_found") == s, F.col(c))) for c in ("offset", "sha256") for s in (False, True)}
+    pairs = left.groupBy("file", "page_id", "turn").agg(
+        F.coalesce(of["offset", False], of["offset", True]).alias("offset"), of["sha256", False].alias("expected_sha256"), of["sha256", True].alias("found_sha256"))
     fault = F.when(F.col("found_sha256").isNull(), "missing").when(F.col("expected_sha256").isNull(), "extra").otherwise("changed")
-    return sides[0].join(sides[1], ["file", "offset"], "full").where(~F.col("expected_sha256").eqNullSafe(F.col("found_sha256"))).select(
-        F.coalesce("expected_id", "found_id").alias("page_id"), "file", "offset", fault.alias("fault"), "expected_sha256", "found_sha256")
+    return pairs.select("page_id", "file", "offset", fault.alias("fault"), "expected_sha256", "found_sha256")

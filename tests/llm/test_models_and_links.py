@@ -109,3 +109,18 @@ def test_damaged_records_are_found(spark):
     assert fixity.damaged_records(original.limit(0), original.limit(0)).count() == 0
     rows = original.where("file = '0'").orderBy("offset").collect()
     assert all(a.offset + a.size == b.offset for a, b in zip(rows, rows[1:]))
+
+
+def test_records_behind_a_lost_or_longer_one_are_intact(spark):
+    """Deliberately damaged copies of invented pages: records lost, added and resized in the middle of files."""
+    rows = [(i, f"http://example.org/{i}", prose(i, 60)) for i in range(0, 1200, 2)] + [(8, "http://example.org/again", "a"), (8, "http://example.org/again", "a"), (None, None, "b")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    file = F.floor(F.col("page_id") / 600)
+    resized = F.when(F.col("page_id") == 40, F.concat("html", F.lit(" and more"))).when(F.col("page_id") == 700, F.lit("cut")).otherwise(F.col("html"))
+    replica = pages.withColumn("html", resized).where("page_id is null or page_id not in (8, 10, 900)").union(spark.createDataFrame([(8, "http://example.org/again", "a"), (8, rows[4][1], rows[4][2]), (301, "x", "y")], pages.schema))
+    original, found = fixity.archive_index(pages, file), fixity.archive_index(replica, file)
+    faults = sorted((r.page_id, r.fault) for r in fixity.damaged_records(original, found).collect())
+    assert faults == [(8, "missing"), (10, "missing"), (40, "changed"), (301, "extra"), (700, "changed"), (900, "missing")]
+    height = fixity.levels_for(original, found)
+    lowest = [fixity.hash_tree(i, height)[-1] for i in (original, found)]
+    assert lowest[0].count() > 20 and lowest[0].subtract(lowest[1]).count() <= 6
