@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.components import components
-from strata.llm.staging import mix64, prepare, squeezed_texts, stage, text_slices, unsqueezed
+from strata.llm.staging import mix64, prepare, squeezed_texts, stage, text_slices, unsqueezed, with_own_ids
 
 WORDS = 5
 #: Least similarity, in percent.
@@ -180,9 +180,15 @@ def similar_documents(docs: DataFrame) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """`docs` without near copies: of each class the document with the least doc_id stays."""
-    first = similar_documents(docs).where("doc_id = component_id").select(F.col("doc_id").alias("_kept"))
-    return docs.join(first, docs["doc_id"] == first["_kept"], "left_semi")
+    """`docs` without near copies: of each class the document with the least doc_id stays.
+
+    Documents without a doc_id are compared like all others and come before them.
+    """
+    names = [f"c{i}" for i in range(len(docs.columns))]
+    key, text = (names[docs.columns.index(c)] for c in ("doc_id", "text"))
+    plain = with_own_ids(docs.toDF(*names), key, "id")
+    first = similar_documents(plain.select(F.col("id").alias("doc_id"), F.col(text).alias("text"))).where("doc_id = component_id").select(F.col("doc_id").alias("kept"))
+    return plain.join(first, plain["id"] == first["kept"], "left_semi").select(*names).toDF(*docs.columns)
 
 
 def document_classes(spark: SparkSession, tables_dir: str) -> DataFrame:

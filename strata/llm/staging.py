@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strata.session import run_folder, ship_package
 
@@ -28,6 +29,17 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_own_ids(df: DataFrame, key: str, name: str) -> DataFrame:
+    """`df` with its integer column `key` as `name`, where each row without a key has an id of its own below all others.
+
+    Those rows are stored, so that they keep their ids however often the table is read.
+    """
+    keyed = df.withColumn(name, F.col(key).cast("long"))
+    own = F.lit(-(1 << 63)) + F.monotonically_increasing_id()
+    others = stage(keyed.where(F.col(name).isNull()).withColumn(name, own), "rows-without-key")
+    return keyed if others.isEmpty() else keyed.where(F.col(name).isNotNull()).unionByName(others)
+
+
 def prepare(spark: SparkSession) -> None:
     """Make this package importable in the session's Python workers."""
     ship_package(spark)

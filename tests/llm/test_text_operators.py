@@ -138,6 +138,15 @@ def test_classes_match_brute_force(odd_documents):
     assert {r.doc_id for r in kept.collect()} == {i for i, c in component.items() if i == c}
 
 
+def test_documents_without_id_are_compared_like_others(spark):
+    """Made-up texts: two without an id are unique, two are copies of each other, one has a near copy with an id."""
+    near = prose(1, 300)
+    rows = [(None, prose(2, 90)), (None, prose(3, 90)), (None, prose(4, 90)), (None, prose(4, 90)), (None, near), (5, near + " end"), (6, prose(5, 90)), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = sorted((r.doc_id or 0, r.text or "") for r in shingle_join.keep_one_of_each(docs).collect())
+    assert kept == sorted([(0, prose(2, 90)), (0, prose(3, 90)), (0, prose(4, 90)), (0, near), (6, prose(5, 90)), (0, "")])
+
+
 def test_chains_of_near_copies_are_one_class(spark):
     """Each text of the chain is close to the next one only, so few link to the first."""
     words = [f"w{i}" for i in range(400)]
