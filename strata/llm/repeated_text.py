@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.staging import mix64, prepare, squeezed, squeezed_texts, stage, text_slices, unsqueezed
+from strata.llm.staging import mix64, prepare, squeezed, squeezed_texts, stage, text_slices, unsqueezed, with_own_ids
 
 #: Shortest passage that counts as repeated, in bytes.
 LENGTH = 50
@@ -279,8 +279,7 @@ def _cut_repeats(docs: DataFrame) -> DataFrame:
     prepare(docs.sparkSession)
     plain = docs.toDF(*[f"c{i}" for i in range(len(docs.columns))])
     key, text = (f"c{docs.columns.index(c)}" for c in ("doc_id", "text"))
-    # A missing id comes before all others.
-    plain = plain.withColumns({"id": F.coalesce(F.col(key).cast("long"), F.lit(-(1 << 62))), "bytes": F.coalesce(F.col(text).cast("string"), F.lit("")).cast("binary")}).drop(text)
+    plain = with_own_ids(plain, key, "id").withColumn("bytes", F.coalesce(F.col(text).cast("string"), F.lit("")).cast("binary")).drop(text)
     size = plain.agg(F.sum(F.length("bytes"))).first()[0] or 0
     parts = max(docs.sparkSession.sparkContext.defaultParallelism, -(-size // PART_BYTES)) | 1
     marks = find_repeats(plain.select(F.col("id").alias("doc_id"), F.col("bytes").alias("text")), parts)
@@ -317,7 +316,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     `docs` needs doc_id (an integer) and text. Returns doc_id, kept_bytes (binary: a cut may
     fall inside a character), n_bytes, n_removed and n_spans. Nothing matches inside one
     document alone. A null text counts as empty. Rows repeated under one doc_id must hold
-    the same text; they stay alike. An empty table gives an empty one.
+    the same text; they stay alike. Rows without a doc_id are documents of their own, which
+    come before all others. An empty table gives an empty one.
     """
     out = _cut_repeats(docs.select("doc_id", "text"))
     return out.select(F.col("c0").alias("doc_id"), "kept_bytes", "n_bytes", "n_removed", "n_spans")

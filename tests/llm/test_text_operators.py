@@ -111,6 +111,15 @@ def test_repeated_passages_match_brute_force(odd_documents):
     assert {r.doc_id: r.text for r in plain.collect()} == {i: kept.decode("utf-8", "ignore") for i, (kept, _) in expected.items()}
 
 
+def test_texts_without_id_are_documents_of_their_own(spark):
+    """Made-up texts: three without an id, of different lengths and two of them equal, and later ones that repeat parts of them."""
+    long, short = prose(1, 400), prose(2, 30)
+    rows = [(None, long), (None, short), (None, short), (1, f"{prose(3, 40)} {long[900:1500]} {prose(4, 40)}"), (2, f"{prose(5, 40)} {short} {prose(6, 40)}")]
+    found = repeated_text.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    expected = removed_by_hand({i: text for i, (_, text) in enumerate(rows)})
+    assert sorted((r.doc_id or 0, bytes(r.kept_bytes), r.n_spans) for r in found) == sorted((rows[i][0] or 0, *e) for i, e in expected.items())
+
+
 def test_common_passages_are_cut_alike(spark, monkeypatch):
     """A made-up footer in every text, with words of its own before and after it."""
     monkeypatch.setattr(repeated_text, "COMMON_PHRASES", 20)
