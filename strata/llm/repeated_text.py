@@ -271,10 +271,18 @@ def find_repeats(docs: DataFrame, parts: int) -> DataFrame:
     return marks.where("not open").unionByName(stage(shared.groupBy("part").applyInArrow(suffixes, _MARKS), "repeat-suffixes"))
 
 
-def _cut_repeats(docs: DataFrame) -> DataFrame:
+def _whole_characters(data: np.ndarray, gone: np.ndarray) -> np.ndarray:
+    """`gone` widened to all bytes of each UTF-8 character that it touches."""
+    begins = (data & 0xC0) != 0x80
+    begins[:1] = True
+    first = np.flatnonzero(begins)
+    return np.repeat(np.logical_or.reduceat(gone, first), np.diff(np.append(first, len(data))))
+
+
+def _cut_repeats(docs: DataFrame, whole_characters: bool = False) -> DataFrame:
     """`docs` with columns c0, c1, .. for its own, without the text, and the outcome beside them.
 
-    Columns travel under names of their own, so that any names in the input do no harm.
+    With `whole_characters`, what a cut leaves of a character goes too. Columns travel under names of their own, so that any names in the input do no harm.
     """
     prepare(docs.sparkSession)
     plain = docs.toDF(*[f"c{i}" for i in range(len(docs.columns))])
@@ -299,8 +307,9 @@ def _cut_repeats(docs: DataFrame) -> DataFrame:
             np.add.at(steps, start[a:b], 1)
             np.add.at(steps, start[a:b] + strings[a:b] - 1 + LENGTH, -1)
             gone = np.cumsum(steps[:-1]) > 0
-            kept.append(np.frombuffer(data, np.uint8)[~gone].tobytes())
             counts.append((len(data), int(gone.sum()), int((np.diff(gone.astype(np.int8), prepend=0) == 1).sum())))
+            values = np.frombuffer(data, np.uint8)
+            kept.append(values[~(_whole_characters(values, gone) if whole_characters else gone)].tobytes())
         out = texts.select([f.name for f in kept_fields]).append_column("kept_bytes", pa.array(kept, pa.binary()))
         for k, name in enumerate(("n_bytes", "n_removed", "n_spans")):
             out = out.append_column(name, pa.array([c[k] for c in counts], pa.int64()))
@@ -326,11 +335,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 def without_repeats(docs: DataFrame) -> DataFrame:
     """`docs` with its columns as they are and repeated passages cut from the texts.
 
-    Characters that a cut broke are left out, with any replacement characters.
+    Characters that a cut broke are left out; all others stay as they are.
     """
-    text = F.replace(F.call_function("make_valid_utf8", F.col("kept_bytes").cast("string")), F.lit("\ufffd"), F.lit(""))
+    text = F.col("kept_bytes").cast("string")
     names = docs.columns
-    return _cut_repeats(docs).select(*[text if c == "text" else F.col(f"c{i}") for i, c in enumerate(names)]).toDF(*names)
+    return _cut_repeats(docs, whole_characters=True).select(*[text if c == "text" else F.col(f"c{i}") for i, c in enumerate(names)]).toDF(*names)
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -120,6 +120,14 @@ def test_texts_without_id_are_documents_of_their_own(spark):
     assert sorted((r.doc_id or 0, bytes(r.kept_bytes), r.n_spans) for r in found) == sorted((rows[i][0] or 0, *e) for i, e in expected.items())
 
 
+def test_cuts_leave_other_characters_alone(spark):
+    """Made-up texts with replacement characters, and a cut that begins and ends inside characters."""
+    shared = "é" + prose(1, 20) + "é"
+    rows = [(1, "a \ufffd b"), (2, shared), (3, f"\ufffd {chr(0x129)}{shared[1:-1]}{chr(0xe8)} \ufffd"), (4, f"x{chr(0x169)}{shared[1:-1]}{chr(0xe8)}")]
+    found = {r.doc_id: r.text for r in repeated_text.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {1: "a \ufffd b", 2: shared, 3: "\ufffd  \ufffd", 4: "x"}
+
+
 def test_common_passages_are_cut_alike(spark, monkeypatch):
     """A made-up footer in every text, with words of its own before and after it."""
     monkeypatch.setattr(repeated_text, "COMMON_PHRASES", 20)
