@@ -12,12 +12,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.components import components
-from strata.llm.staging import mix64, prepare, squeezed_texts, stage, text_slices, unsqueezed, with_own_ids
+from strata.llm.staging import WordHashes, mix64, prepare, squeezed_texts, stage, text_slices, unsqueezed, with_own_ids
 
 WORDS = 5
 #: Least similarity, in percent.
@@ -35,17 +34,7 @@ _SEEDS = mix64(np.arange(1000, 1000 + BANDS * ROWS))
 _FACTORS = mix64(np.arange(5000, 5000 + BANDS * ROWS)) | np.uint64(1)
 
 
-class _WordHashes(dict):
-    """64-bit hashes of words; the dictionary starts anew when it is large."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 200_000:
-            self.clear()
-        self[word] = value = xxhash.xxh3_64_intdigest(word)
-        return value
-
-
-_HASHES = _WordHashes()
+_HASHES = WordHashes()
 
 
 def shingle_set(text: bytes) -> np.ndarray:

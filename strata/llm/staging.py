@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,6 +70,16 @@ def mix64(x: np.ndarray) -> np.ndarray:
     return x
 
 
+class WordHashes(dict):
+    """64-bit hashes of words, the same in every process; the dictionary starts anew when it is large."""
+
+    def __missing__(self, word: bytes) -> int:
+        if len(self) > 200_000:
+            self.clear()
+        self[word] = value = xxhash.xxh3_64_intdigest(word)
+        return value
+
+
 def squeezed(data: bytes, level: int = 1) -> bytes:
     """Compressed bytes, a good deal smaller than what Spark's own shuffle compression leaves of text."""
     return zstandard.ZstdCompressor(level=level).compress(data)
