@@ -24,8 +24,6 @@ CORE = 0.75
 LEAST_GROUP = 200
 #: Distance beyond which a document is rejected; in seven normal dimensions, 1 of 50 million lies there.
 CUTOFF = 7.0
-#: Passes that move documents in and out of the core; they end earlier when no estimate changes any more.
-MOST_PASSES = 10
 
 
 def _share(part: str, whole: str) -> Column:
@@ -98,19 +96,19 @@ def core_estimates(vectors: DataFrame, names: list[str], granted: list[float]) -
     """Minimum-covariance-determinant estimates per `part`.
 
     The first core is what lies closest to the medians. Each pass then takes the three
-    quarters nearest to the last estimate, which never raises its determinant. All
-    documents take part in every pass; only one number returns to the driver.
+    quarters nearest to the last estimate, which never raises its determinant, until it no
+    longer falls. All documents take part in every pass; only one number returns to the driver.
     """
     medians = vectors.groupBy("part").agg(*[F.percentile_approx(a, 0.5, 1000).alias(f"s_{a}") for a in names], F.lit(1).alias("n"))
     start = medians.withColumns({f"p_{i}_{j}": F.col(f"s_{a}") * F.col(f"s_{b}") for i, a in enumerate(names) for j, b in enumerate(names) if i <= j})
     estimates, before = stage(_estimates(start, names, granted), "outlier-estimates"), None
-    for _ in range(MOST_PASSES):
+    while True:
         near = with_distance(vectors, estimates, names)
         reach = near.groupBy("part").agg(F.percentile_approx("distance", CORE, 1000).alias("reach"))
         moments = near.join(reach, "part").groupBy("part").agg(*_moments(names, F.col("distance") <= F.col("reach")))
         estimates = stage(_estimates(moments, names, granted), "outlier-estimates")
         now = estimates.agg(F.sum("log_det")).first()[0]
-        if now is None or (before is not None and abs(now - before) <= 1e-3 * max(1, abs(now))):
+        if now is None or (before is not None and now >= before - 1e-3 * max(1, abs(now))):
             break
         before = now
     return estimates
@@ -138,8 +136,10 @@ def judge_documents(docs: DataFrame, cutoff: float = CUTOFF) -> DataFrame:
 
 def keep_regular(docs: DataFrame, cutoff: float = CUTOFF) -> DataFrame:
     """The rows of `docs` that the base rules and the outlier test keep, all columns as they are."""
-    kept = judge_documents(docs, cutoff).where("kept").select(F.col("doc_id").alias("_kept"))
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["_kept"]), "left_semi")
+    # Rows are told apart by their content too, as ids may be missing or repeated.
+    row = F.struct(docs["doc_id"].alias("id"), F.xxhash64(docs["text"], docs["lang"], docs["source"]).alias("content"))
+    kept = judge_documents(docs.select(row.alias("doc_id"), "text", "lang", "source"), cutoff).where("kept").select(F.col("doc_id").alias("_kept"))
+    return docs.join(kept, row == kept["_kept"], "left_semi")
 
 
 def document_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:

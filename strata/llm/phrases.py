@@ -27,7 +27,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.llm.staging import WordHashes, mix64, prepare, stage, text_slices
+from strata.llm.staging import WordHashes, has_bits, mix64, prepare, shared_bits, stage, text_slices
 
 #: Most words of a phrase.
 WORDS = 5
@@ -88,11 +88,7 @@ def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def common_pairs(docs: DataFrame, least: int) -> Broadcast:
     """One bit for every bucket: do its pairs occur `least` times or more?"""
     counts = docs.mapInArrow(_count_pairs, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    word = counts.groupBy(F.shiftright("bucket", 6).alias("word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("bucket") % 64).cast("int"))).alias("bits"))
-    found = word.toArrow()
-    bits = np.zeros(1 << (BUCKET_BITS - 6), np.int64)
-    bits[found.column("word").to_numpy()] = found.column("bits").to_numpy()
-    return docs.sparkSession.sparkContext.broadcast(bits.tobytes())
+    return shared_bits(counts.select("bucket"), BUCKET_BITS)
 
 
 def _edge_lengths(common: np.ndarray) -> np.ndarray:
@@ -112,7 +108,6 @@ def longest_runs(docs: DataFrame, least: int) -> DataFrame:
     shared = common_pairs(docs, least)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = np.frombuffer(shared.value, np.uint64)
         held: dict[str, Counter] = {}
 
         def counted() -> Iterator[pa.RecordBatch]:
@@ -125,7 +120,7 @@ def longest_runs(docs: DataFrame, least: int) -> DataFrame:
 
         for lang, words in _by_language(batches):
             inside, pairs = _buckets(lang, words)
-            common = inside & ((bits[pairs >> 6] >> (pairs & 63).astype(np.uint64)) & np.uint64(1)).astype(bool)
+            common = inside & has_bits(shared.value, pairs)
             lengths = _edge_lengths(common)
             runs = held.setdefault(lang, Counter())
             runs.update(compress(words, (lengths == 1).tolist()))

@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.staging import mix64, prepare, squeezed, squeezed_texts, stage, text_slices, unsqueezed, with_own_ids
+from strata.llm.staging import SLICE_BYTES, giving_back, mix64, prepare, squeezed, squeezed_texts, stage, text_slices, unsqueezed, with_own_ids
 
 #: Shortest passage that counts as repeated, in bytes.
 LENGTH = 50
@@ -39,6 +39,8 @@ LENGTH = 50
 TRIGGER = 16
 #: Text per task, in bytes.
 PART_BYTES = 16 << 20
+#: Text whose phrases a worker holds before it sends them on, in bytes.
+PARSED_BYTES = 12 << 20
 #: A trigger is common from this many phrases on, and in large corpora from one in a million of all phrases.
 COMMON_PHRASES = 10_000
 
@@ -49,11 +51,11 @@ _powers = {_BASE: np.ones(1, np.uint64), _INVERSE: np.ones(1, np.uint64)}
 
 
 def _powers_of(base: int, n: int) -> np.ndarray:
-    """The first n powers, kept for later calls up to a few MB."""
+    """The first n powers, kept for later calls if they are few."""
     known = _powers[base]
     while len(known) < n:
         known = np.concatenate([known, known * np.uint64(pow(base, len(known), 1 << 64))])
-    if len(known) <= 1 << 22:
+    if len(known) <= 2 * SLICE_BYTES:
         _powers[base] = known
     return known[:n]
 
@@ -71,6 +73,15 @@ class RollingHash:
         return mix64((self.sums[ends] - self.sums[starts]) * self.back[starts] + (ends - starts).astype(np.uint64))
 
 
+def _string_hashes(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Hashes of the strings that start at the places `at`, in ascending order."""
+    found, cuts = [np.zeros(0, np.uint64)], np.searchsorted(at, np.arange(0, len(data) + SLICE_BYTES, SLICE_BYTES))
+    for k, (a, b) in enumerate(zip(cuts, cuts[1:])):
+        here = at[a:b] - k * SLICE_BYTES
+        found.append(RollingHash(data[k * SLICE_BYTES : (k + 1) * SLICE_BYTES + LENGTH]).of(here, here + LENGTH))
+    return np.concatenate(found)
+
+
 def _cuts(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     """The joined texts, where each begins, and start, end and trigger of their phrases."""
     data = np.frombuffer(b"".join(texts), np.uint8)
@@ -175,6 +186,19 @@ def _later(order_by: np.ndarray, doc: np.ndarray) -> np.ndarray:
     return later
 
 
+def _pieces(batch: pa.RecordBatch) -> Iterator[tuple[int, int, list[bytes]]]:
+    """Runs of texts that are handled at once: first row, first byte, texts.
+
+    Longer texts come in pieces that overlap by one byte less than a string, so that each string lies in one piece.
+    """
+    for first, texts in text_slices(batch):
+        if len(texts[0]) <= SLICE_BYTES:
+            yield first, 0, texts
+            continue
+        for at in range(0, len(texts[0]) - LENGTH + 1, SLICE_BYTES):
+            yield first, at, [texts[0][at : at + SLICE_BYTES + LENGTH - 1]]
+
+
 def common_triggers(docs: DataFrame) -> np.ndarray:
     """The triggers of very many phrases, sorted; at most a million.
 
@@ -183,14 +207,14 @@ def common_triggers(docs: DataFrame) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [_cuts(texts)[-1] for _, texts in text_slices(batch)]
+            found = [_cuts(texts)[-1] for _, _, texts in _pieces(batch)]
             triggers, times = np.unique(np.concatenate([np.zeros(0, np.uint64), *found]), return_counts=True)
             again = times > 1
             yield pa.RecordBatch.from_arrays([
                 pa.array(np.append(triggers[again].view(np.int64), 0)), pa.array(np.append(times[again], times.sum()).astype(np.int64)),
                 pa.array(np.append(np.zeros(again.sum(), bool), True))], ["trigger", "phrases", "total"])
 
-    counts = stage(docs.mapInArrow(count, "trigger long, phrases long, total boolean").groupBy("trigger", "total").agg(F.sum("phrases").alias("phrases"))
+    counts = stage(docs.mapInArrow(giving_back(count), "trigger long, phrases long, total boolean").groupBy("trigger", "total").agg(F.sum("phrases").alias("phrases"))
                    .where(F.col("total") | (F.col("phrases") >= COMMON_PHRASES)), "repeat-triggers")
     least = max(COMMON_PHRASES, (counts.where("total").agg(F.sum("phrases")).first()[0] or 0) // 1_000_000)
     rows = counts.where(~F.col("total") & (F.col("phrases") >= least)).select("trigger").collect()
@@ -204,20 +228,28 @@ def find_repeats(docs: DataFrame, parts: int) -> DataFrame:
     """
     common = docs.sparkSession.sparkContext.broadcast(common_triggers(docs))
 
+    def dealt(found: list[tuple[np.ndarray, ...]]) -> list[pa.RecordBatch]:
+        doc, start, strings, trigger, content = (np.concatenate(c) for c in zip(*found))
+        # Phrases that an earlier one of these documents holds need no dictionary: they go anywhere, without content.
+        known = _later(content, doc)
+        content = np.where(known, 0, content)
+        return _packed(np.where(known, doc, (trigger.astype(np.uint64) >> np.uint64(32)).astype(np.int64)) % parts, "part", {
+            "doc": doc.astype(np.int64), "start": start.astype(np.int32), "strings": strings.astype(np.int32),
+            "trigger": trigger.astype(np.uint64).astype(np.uint32), "content": content.astype(np.uint64)}).to_batches()
+
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, held = [], 0
         for batch in batches:
-            ids, found = batch.column("doc_id").to_numpy(), []
-            for first, texts in text_slices(batch):
-                owner, *rest = phrases(texts, common.value)
-                found.append((ids[first + owner], *rest))
-            if found:
-                doc, start, strings, trigger, content = (np.concatenate(c) for c in zip(*found))
-                # Phrases that an earlier document of the batch holds need no dictionary: they go anywhere, without content.
-                known = _later(content, doc)
-                content = np.where(known, 0, content)
-                yield from _packed(np.where(known, doc, (trigger.astype(np.uint64) >> np.uint64(32)).astype(np.int64)) % parts, "part", {
-                    "doc": doc.astype(np.int64), "start": start.astype(np.int32), "strings": strings.astype(np.int32),
-                    "trigger": trigger.astype(np.uint64).astype(np.uint32), "content": content.astype(np.uint64)}).to_batches()
+            ids = batch.column("doc_id").to_numpy()
+            for first, at, texts in _pieces(batch):
+                owner, start, *rest = phrases(texts, common.value)
+                found.append((ids[first + owner], at + start, *rest))
+                held += sum(map(len, texts))
+                if held >= PARSED_BYTES:
+                    yield from dealt(found)
+                    found, held = [], 0
+        if found:
+            yield from dealt(found)
 
     def dictionary(table: pa.Table) -> pa.Table:
         doc, start, strings, trigger, content = _unpacked(table, **_PLACES, trigger=np.uint32, content=np.uint64)
@@ -256,7 +288,7 @@ def find_repeats(docs: DataFrame, parts: int) -> DataFrame:
         spans = (strings + (LENGTH - 1)).astype(np.int64)
         at = _spread(np.cumsum(spans) - spans, strings)
         owner = np.repeat(np.arange(len(doc)), strings)
-        later = _later(RollingHash(text).of(at, at + LENGTH), doc[owner])
+        later = _later(_string_hashes(text, at), doc[owner])
         # Consecutive strings of a phrase become one mark.
         joined = np.append(False, later[:-1] & (owner[1:] == owner[:-1]))[: len(later)]
         first = np.flatnonzero(later & ~joined)
@@ -264,7 +296,7 @@ def find_repeats(docs: DataFrame, parts: int) -> DataFrame:
         return _marks(table.column("part")[0].as_py(), doc[owner[first]], start[owner[first]] + (at[first] - (np.cumsum(spans) - spans)[owner[first]]), run, parts, False)
 
     packed = "doc binary, start binary, strings binary"
-    parsed = docs.mapInArrow(parse, f"part int, {packed}, trigger binary, content binary")
+    parsed = docs.mapInArrow(giving_back(parse), f"part int, {packed}, trigger binary, content binary")
     marks = stage(parsed.groupBy("part").applyInArrow(dictionary, _MARKS), "repeat-dictionary")
     by_home = squeezed_texts(docs.where(F.length("text") >= LENGTH), "text").groupBy(F.pmod("doc_id", F.lit(parts)).cast("int").alias("home"))
     shared = by_home.cogroup(marks.where("open").groupBy("home")).applyInArrow(open_phrases, f"part int, {packed}, text binary")

@@ -2,8 +2,12 @@
 
 The documents are the rows of a sparse matrix, the 5-grams its columns; the matrix times
 its transpose counts the 5-grams that two documents share. Blocks of rows that can hold
-similar documents are found first, then each block is multiplied on its own, and pairs
-whose sizes alone rule out the similarity are discarded.
+similar documents are found first, then each block is multiplied on its own, in slices of
+rows whose sizes allow the similarity at all.
+
+Only texts of documents in such blocks are moved, compressed, and their 5-grams are made
+where they are compared. A filter of one bit for each possible id, folded to a fixed size,
+keeps the other texts where they are.
 """
 
 from __future__ import annotations
@@ -16,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.components import components
-from strata.llm.staging import WordHashes, mix64, prepare, squeezed_texts, stage, text_slices, unsqueezed, with_own_ids
+from strata.llm.staging import WordHashes, giving_back, has_bits, mix64, prepare, shared_bits, squeezed, stage, text_slices, unsqueezed, with_own_ids
 
 WORDS = 5
 #: Least similarity, in percent.
@@ -24,10 +28,10 @@ PERCENT = 80
 #: Documents share a block if in one of BANDS tries the same ROWS 5-grams come first in
 #: both. At a similarity of 0.8 all tries fail in fewer than 1 of 20 million pairs.
 BANDS, ROWS = 32, 4
-#: 5-grams of one tile of a block; a task multiplies two tiles at most.
-TILE = 2_000_000
-#: Cells of the product that are counted at a time.
-CELLS = 2_000_000
+#: Text of one tile of a block, in bytes; a task multiplies two tiles at most.
+TILE = 12 << 20
+#: Bits of the filter of document ids, as a power of two.
+FILTER_BITS = 27
 
 _POWERS = mix64(np.arange(1, WORDS + 1)) | np.uint64(1)
 _SEEDS = mix64(np.arange(1000, 1000 + BANDS * ROWS))
@@ -74,70 +78,104 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ], ["doc_id", "n_shingles", "content", "bands"])
 
 
-def _with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sets = [shingle_set(unsqueezed(t.as_py())).view(np.int64) for t in batch.column("text")]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("block"), pa.array(sets, pa.list_(pa.int64()))], ["doc_id", "block", "shingles"])
+def _folded(ids):
+    """Document ids as numbers of FILTER_BITS bits; the same for a column and for an array."""
+    shift = (lambda n: ids >> n) if isinstance(ids, np.ndarray) else (lambda n: F.shiftright(ids, n))
+    both = (lambda a, b: a ^ b) if isinstance(ids, np.ndarray) else (lambda a, b: a.bitwiseXOR(b))
+    mask = (1 << FILTER_BITS) - 1
+    folded = both(both(ids, shift(FILTER_BITS)), shift(2 * FILTER_BITS))
+    return folded & mask if isinstance(ids, np.ndarray) else folded.bitwiseAND(F.lit(mask))
+
+
+def _block_texts(docs: DataFrame, blocks: DataFrame) -> DataFrame:
+    """doc_id, block, size and compressed text of the documents in `blocks` (id, component)."""
+    wanted = shared_bits(blocks.select(_folded(F.col("id")).alias("id")), FILTER_BITS)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            few = batch.filter(pa.array(has_bits(wanted.value, _folded(batch.column("doc_id").to_numpy()))))
+            texts = [t.as_py() or b"" for t in few.column("text").cast(pa.binary())]
+            yield pa.RecordBatch.from_arrays([few.column("doc_id"), pa.array(map(len, texts), pa.int64()), pa.array([squeezed(t, level=6) for t in texts], pa.binary())], ["doc_id", "size", "text"])
+
+    texts = docs.where("doc_id is not null").mapInArrow(giving_back(run), "doc_id long, size long, text binary")
+    return texts.join(blocks.select(F.col("id").alias("doc_id"), F.col("component").alias("block")), "doc_id").dropDuplicates(["doc_id"])
+
+
+def _sets(table: pa.Table) -> list[np.ndarray]:
+    return [shingle_set(unsqueezed(t.as_py())) for t in table.column("text")]
 
 
 def similar_pairs(left: list[np.ndarray], right: list[np.ndarray], percent: int = PERCENT) -> Iterator[tuple[int, np.ndarray]]:
-    """For each set of `left`, the positions in `right` of those similar enough.
+    """For each set of `left`, the positions in `right` of those similar enough; none may be empty.
 
-    Multiplies slices of the incidence matrix: an entry of `left` meets all entries of
-    `right` for the same 5-gram, and the meetings are counted by pair.
+    Multiplies slices of the incidence matrix: rows of `left` of about one size meet the rows
+    of `right` whose sizes allow the similarity, and for each 5-gram of a row all entries
+    there are counted by document.
     """
-    sizes = np.array([len(s) for s in right])
-    values, owners = np.concatenate(right), np.repeat(np.arange(len(right)), sizes)
-    order = np.argsort(values, kind="stable")
-    values, owners = values[order], owners[order]
-    by_size = sorted(range(len(left)), key=lambda i: len(left[i]))
-    step = max(1, CELLS // len(right))
-    for at in range(0, len(by_size), step):
-        for i in by_size[at : at + step]:
-            n = len(left[i])
+    by_size, sizes = sorted(range(len(left)), key=lambda i: len(left[i])), np.array([len(s) for s in right])
+    while by_size:
+        least = len(left[by_size[0]])
+        slice_ends = next((k for k, i in enumerate(by_size) if 100 * least < percent * len(left[i])), len(by_size))
+        now, by_size = by_size[:slice_ends], by_size[slice_ends:]
+        fits = np.flatnonzero((100 * sizes >= percent * least) & (percent * sizes <= 100 * len(left[now[-1]])))
+        if not len(fits):
+            continue
+        values, owners = np.concatenate([right[k] for k in fits]), np.repeat(np.arange(len(fits)), sizes[fits])
+        order = np.argsort(values, kind="stable")
+        values, owners = values[order], owners[order]
+        for i in now:
             low, high = np.searchsorted(values, left[i], "left"), np.searchsorted(values, left[i], "right")
             counts = high - low
-            hits = owners[np.repeat(low - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())]
-            shared = np.bincount(hits, minlength=len(right))
-            fits = (100 * np.minimum(sizes, n) >= percent * np.maximum(sizes, n)) & (100 * shared >= percent * (sizes + n - shared))
-            yield i, np.flatnonzero(fits)
+            shared = np.bincount(owners[np.repeat(low - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())], minlength=len(fits))
+            yield i, fits[100 * shared >= percent * (sizes[fits] + len(left[i]) - shared)]
+
+
+def _tie(table: pa.Table) -> pa.Table:
+    """Which documents of a cell are similar to the heads of their blocks, which stand beside them."""
+    sets, blocks = _sets(table), table.column("block").to_pylist()
+    is_head = table.column("head").to_pylist()
+    heads = {block: s for block, s, h in zip(blocks, sets, is_head) if h}
+    tied = [h or any(len(hits) for _, hits in similar_pairs([s], [heads[block]])) for block, s, h in zip(blocks, sets, is_head)]
+    return table.drop_columns(["head", "cell"]).append_column("tied", pa.array(tied, pa.bool_())).filter(table.column("stays"))
 
 
 def _multiply(table: pa.Table) -> pa.Table:
     """Links of one pair of tiles: each document not yet tied to its block's head against all of the tile."""
     open_rows = table.column("open").to_numpy(zero_copy_only=False)
-    ids, roots = table.column("doc_id").to_numpy(), table.column("root").to_numpy()
-    sets = [row.values.to_numpy() for row in table.column("shingles")]
+    ids, roots, sets = table.column("doc_id").to_numpy(), table.column("root").to_numpy(), _sets(table)
     rows, columns = np.flatnonzero(open_rows), np.flatnonzero(~open_rows)
     found: set[tuple[int, int]] = set()
-    if len(rows) and len(columns):
-        for i, hits in similar_pairs([sets[r] for r in rows], [sets[c] for c in columns]):
-            found.update((int(ids[rows[i]]), int(root)) for root in np.unique(roots[columns[hits]]))
+    for i, hits in similar_pairs([sets[r] for r in rows], [sets[c] for c in columns]):
+        found.update((int(ids[rows[i]]), int(root)) for root in np.unique(roots[columns[hits]]))
     a, b = zip(*found) if found else ((), ())
     return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
-def _block_links(sets: DataFrame) -> DataFrame:
+def _block_links(texts: DataFrame) -> DataFrame:
     """All links within blocks that their components need, as (a, b).
 
-    `sets`: doc_id, block, shingles, where `block` is the least id in it, the head. Most
-    documents of a group of near copies link to the head; those need no comparison with
-    each other. The others, the open ones, are compared with the whole block. Blocks
+    `texts`: doc_id, block, size and compressed text, where `block` is the least id in it, the
+    head. Most documents of a group of near copies link to the head; those need no comparison
+    with each other. The others, the open ones, are compared with the whole block. Blocks
     and their open documents are cut into tiles, so no task holds a whole large block.
     """
-    heads = sets.where(F.col("doc_id") == F.col("block")).select("block", F.col("shingles").alias("head"))
-    shared = F.size(F.array_intersect("shingles", "head"))
-    tied = sets.join(heads, "block").withColumn("tied", 100 * shared >= PERCENT * (F.size("shingles") + F.size("head") - shared)).drop("head")
-    tied = stage(tied, "shingle-blocks")
-    sizes = tied.groupBy("block").agg(F.sum(F.size("shingles")).alias("all"), F.sum(F.when(~F.col("tied"), F.size("shingles"))).alias("rest"))
+    own = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
+    parts = texts.groupBy("block").agg(F.ceil(F.sum("size") / TILE).cast("int").alias("parts"), F.sum("size").alias("all"))
+    cells = max(texts.sparkSession.sparkContext.defaultParallelism, -(-(parts.agg(F.sum("all")).first()[0] or 0) // TILE))
+    # The head goes to every part of its block, but comes back from one only.
+    placed = texts.join(parts.select("block", F.greatest("parts", F.lit(1)).alias("parts")), "block").withColumn("head", F.col("doc_id") == F.col("block"))
+    dealt = placed.withColumn("part", F.explode(F.when(F.col("head"), F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array(own))))
+    dealt = dealt.select("doc_id", "block", "size", "text", "head", (~F.col("head") | (F.col("part") == 0)).alias("stays"), F.pmod(F.xxhash64("block", "part"), F.lit(cells)).cast("int").alias("cell"))
+    tied = stage(dealt.groupBy("cell").applyInArrow(_tie, "doc_id long, block long, size long, text binary, stays boolean, tied boolean").drop("stays"), "shingle-blocks")
+    sizes = tied.groupBy("block").agg(F.sum("size").alias("all"), F.sum(F.when(~F.col("tied"), F.col("size"))).alias("rest"))
     tiles = sizes.where("rest > 0").select("block", F.ceil(F.col("all") / TILE).cast("int").alias("columns"), F.ceil(F.col("rest") / TILE).cast("int").alias("rows"))
-    placed = tied.join(tiles, "block")
+    open_blocks = tied.join(tiles, "block")
 
     def spread(side: str, own: str, other: str) -> DataFrame:
         """Each document in one tile of its side, copied for each tile of the other."""
-        return placed.where(~F.col("tied") if side == "open" else F.lit(True)).select(
+        return open_blocks.where(~F.col("tied") if side == "open" else F.lit(True)).select(
             "block", F.pmod(F.xxhash64("doc_id"), F.col(own)).cast("int").alias(own), F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other),
-            "doc_id", F.when(F.col("tied"), F.col("block")).otherwise(F.col("doc_id")).alias("root"), "shingles", F.lit(side == "open").alias("open"))
+            "doc_id", F.when(F.col("tied"), F.col("block")).otherwise(F.col("doc_id")).alias("root"), "text", F.lit(side == "open").alias("open"))
 
     pairs = spread("open", "rows", "columns").unionByName(spread("all", "columns", "rows"))
     links = pairs.groupBy("block", "rows", "columns").applyInArrow(_multiply, "a long, b long")
@@ -150,21 +188,19 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     `docs` needs doc_id (an integer) and text. Returns doc_id, n_shingles and component_id, the least
     doc_id reachable over links, itself included. Documents without words link to nothing,
     not even each other. Documents with equal sets are one row of the matrix. Rows repeated
-    under one doc_id give as many rows back.
+    under one doc_id give as many rows back. A row without a doc_id
+    belongs to the class of an equal set that has one, else to none (null).
     """
     prepare(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    sketches = stage(docs.mapInArrow(_sketch, "doc_id long, n_shingles long, content long, bands array<long>"), "shingle-sketches")
+    sketches = stage(docs.mapInArrow(giving_back(_sketch), "doc_id long, n_shingles long, content long, bands array<long>"), "shingle-sketches")
     # One row per distinct set.
     firsts = sketches.where("n_shingles > 0").groupBy("content", "n_shingles").agg(F.min("doc_id").alias("first"))
     members = stage(sketches.drop("bands").join(firsts, ["content", "n_shingles"], "left").select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("first")), "shingle-members")
     keys = sketches.join(members.where("doc_id = first and n_shingles > 0").select("doc_id").distinct(), "doc_id").select("doc_id", F.explode("bands").alias("band"))
     heads = keys.groupBy("band").agg(F.min("doc_id").alias("head"), F.max("doc_id").alias("last")).where("head < last").drop("last")
     blocks = components(keys.join(heads, "band").where("doc_id > head").select(F.col("doc_id").alias("a"), F.col("head").alias("b")))
-    texts = squeezed_texts(docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text")), "text")
-    candidates = texts.join(blocks.select(F.col("id").alias("doc_id"), F.col("component").alias("block")), "doc_id").dropDuplicates(["doc_id"])
-    sets = stage(candidates.mapInArrow(_with_sets, "doc_id long, block long, shingles array<long>"), "shingle-sets")
-    classes = components(_block_links(sets))
+    classes = components(_block_links(stage(_block_texts(docs, blocks), "shingle-texts")))
     return members.join(classes, members["first"] == classes["id"], "left").select("doc_id", "n_shingles", F.coalesce("component", "first").alias("component_id"))
 
 

@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 import zstandard
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.session import run_folder, ship_package
 
 #: Bytes of text that one vectorised step handles at a time; one longer document makes a step of its own.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 #: A word is a run of bytes other than the ASCII blanks; `bytes.split()` cuts at the same ones.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -47,19 +48,32 @@ def prepare(spark: SparkSession) -> None:
 
 
 def text_slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[int, list[bytes]]]:
-    """Cut a batch into runs of documents of about SLICE_BYTES: (first row, texts as UTF-8; null is empty)."""
-    texts = batch.column(column).cast(pa.binary())
+    """Cut a batch into runs of documents of at most SLICE_BYTES: (first row, texts as UTF-8; null is empty).
+
+    A longer document is a run of its own.
+    """
     start, size, run = 0, 0, []
-    for i, text in enumerate(texts):
-        run.append(text.as_py() or b"")
-        size += len(run[-1])
-        if size >= SLICE_BYTES:
+    for i, text in enumerate(batch.column(column).cast(pa.binary())):
+        data = text.as_py() or b""
+        if run and size + len(data) > SLICE_BYTES:
             yield start, run
-            start, size, run = i + 1, 0, []
+            start, size, run = i, 0, []
+        run.append(data)
+        size += len(data)
     if run:
         yield start, run
 
 
+def giving_back(run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """`run`, after which the Python worker, which goes on to other tasks, gives free memory back to the machine."""
+
+    def wrapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+
+    return wrapped
+
+
 def mix64(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values so that any of their bits can serve as a hash."""
     x = x.astype(np.uint64, copy=True)
@@ -80,6 +94,24 @@ class WordHashes(dict):
         return value
 
 
+def shared_bits(numbers: DataFrame, bits: int) -> Broadcast:
+    """A broadcast table of 2^bits bits, set for each number of the only column of `numbers`.
+
+    Its size does not depend on the data. Workers test numbers with `has_bits`.
+    """
+    word, bit = F.shiftright(numbers[0], 6), F.call_function("shiftleft", F.lit(1).cast("long"), numbers[0].bitwiseAND(F.lit(63)).cast("int"))
+    found = numbers.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    table = np.zeros(1 << (bits - 6), np.int64)
+    table[found.column("word").to_numpy()] = found.column("bits").to_numpy()
+    return numbers.sparkSession.sparkContext.broadcast(table.tobytes())
+
+
+def has_bits(table: bytes, numbers: np.ndarray) -> np.ndarray:
+    """Which of `numbers` are set in a table of `shared_bits`."""
+    words = np.frombuffer(table, np.uint64)
+    return ((words[numbers >> 6] >> (numbers & 63).astype(np.uint64)) & np.uint64(1)).astype(bool)
+
+
 def squeezed(data: bytes, level: int = 1) -> bytes:
     """Compressed bytes, a good deal smaller than what Spark's own shuffle compression leaves of text."""
     return zstandard.ZstdCompressor(level=level).compress(data)
@@ -97,4 +129,4 @@ def squeezed_texts(docs: DataFrame, column: str) -> DataFrame:
             at = batch.schema.names.index(column)
             yield batch.set_column(at, column, pa.array([squeezed(t.as_py(), level=6) for t in batch.column(at)], pa.binary()))
 
-    return docs.mapInArrow(run, docs.schema)
+    return docs.mapInArrow(giving_back(run), docs.schema)

@@ -189,6 +189,9 @@ def test_outliers_go_and_the_rest_stays(spark):
     assert {i for i, r in judged.items() if r.kept} == set(range(900))
     assert judged[2000].base_failed and judged[2001].base_failed and judged[2000].n_words == 0
     assert outliers.keep_regular(docs).count() == 900
+    # Without ids, or with one id for all, each row is still judged by itself.
+    for doc_id in (None, 7):
+        assert outliers.keep_regular(docs.withColumn("doc_id", F.lit(doc_id).cast("long"))).count() == 900
 
 
 def test_empty_tables(spark, odd_documents):
