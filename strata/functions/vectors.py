@@ -9,6 +9,9 @@ Spark has no native "histogram into a fixed-width array" expression.
 
 from __future__ import annotations
 
+import hashlib
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
@@ -17,6 +20,8 @@ from pyspark.sql.types import ArrayType, FloatType
 
 DEFAULT_DIM = 1024
 HASHING_ENCODER_NAME = "md5-token-hashing"
+TRIGRAM_DIM = 256
+TRIGRAM_ENCODER_NAME = "trigram-256"
 TOKEN_PATTERN = "[a-z0-9]+"
 
 
@@ -36,6 +41,22 @@ def token_buckets(text_col, dim: int = DEFAULT_DIM) -> Column:
     )
 
 
+def trigram_encoder(texts: list[str]) -> np.ndarray:
+    """Encode texts by their runs of three characters, lower-cased, hashed into 256 buckets, at unit length.
+
+    Words that differ in their endings come close to each other; a text under three characters is all zeros.
+    """
+    buckets: dict[str, int] = {}
+    out = np.zeros((len(texts), TRIGRAM_DIM))
+    for row, text in zip(out, texts):
+        text = text.lower()
+        for run, times in Counter(map("".join, zip(text, text[1:], text[2:]))).items():
+            if run not in buckets:
+                buckets[run] = int(hashlib.md5(run.encode("utf-8")).hexdigest()[:8], 16) % TRIGRAM_DIM
+            row[buckets[run]] += times
+    return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-300)
+
+
 def buckets_to_dense_numpy(values: np.ndarray, offsets: np.ndarray, dim: int) -> np.ndarray:
     """Count bucket ids per row into an (n, dim) float64 matrix."""
     n = len(offsets) - 1

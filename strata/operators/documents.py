@@ -259,7 +259,7 @@ CONTENT_HASH_SQL = (
     "SELECT file_path, ingested_at, sha256(cleaned) AS content_hash FROM (%s)" % DROP_EMPTY_CONTENT_SQL
 )
 
-_HASHED_CANDIDATES_SQL = (
+HASHED_CANDIDATES_SQL = (
     "SELECT *, sha256(content) AS content_hash FROM (SELECT trim(file_path, ' ') AS file_path, ingested_at, "
     "%s AS content FROM raw_docs WHERE file_path IS NOT NULL AND length(trim(file_path, ' ')) > 0 "
     "AND content IS NOT NULL) WHERE length(content) > 0" % CLEAN_SQL.format(x="content")
@@ -268,13 +268,23 @@ _HASHED_CANDIDATES_SQL = (
 DEDUPE_LATEST_SQL = (
     "SELECT content_hash, file_path, ingested_at, content FROM (SELECT *, row_number() OVER "
     "(PARTITION BY content_hash ORDER BY ingested_at DESC, file_path) AS rn FROM (%s)) WHERE rn = 1"
-    % _HASHED_CANDIDATES_SQL
+    % HASHED_CANDIDATES_SQL
 )
 
 DUPLICATE_CONTENT_REPORT_SQL = (
     "SELECT content_hash, count(*) AS n_rows, list_sort(list_distinct(list(file_path))) AS paths, "
     "(list(file_path ORDER BY ingested_at DESC, file_path))[1] AS kept_path FROM (%s) "
-    "GROUP BY content_hash HAVING count(*) >= 2" % _HASHED_CANDIDATES_SQL
+    "GROUP BY content_hash HAVING count(*) >= 2" % HASHED_CANDIDATES_SQL
+)
+
+# Current documents of all files and their chunks, when every run of raw_docs has been applied.
+REPLACE_CHANGED_DOCUMENTS_SQL = (
+    "WITH f AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY file_path ORDER BY ingested_at DESC, content_hash) AS rn "
+    "FROM (%s)) WHERE rn = 1), h AS (SELECT * EXCLUDE (n) FROM (SELECT *, row_number() OVER (PARTITION BY content_hash "
+    "ORDER BY ingested_at DESC, file_path) AS n FROM f) WHERE n = 1) "
+    "SELECT %s AS doc_id, file_path, CAST(i AS INTEGER) AS chunk_index, substring(content, CAST(i * 500 + 1 AS BIGINT), 500) AS chunk_text, "
+    "content_hash, ingested_at FROM (SELECT *, unnest(range(0, CAST(ceil(length(content) / 500.0) AS BIGINT))) AS i FROM h)"
+    % (HASHED_CANDIDATES_SQL, DOCUMENT_ID_SQL.format(c="content_hash"))
 )
 
 ASSIGN_IDS_SQL = (

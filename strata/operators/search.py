@@ -245,7 +245,7 @@ def score_tiles(corpus_tiles: DataFrame, query_tiles: DataFrame, keys, dim: int
             scores = _similarities(matrix(part["buckets"]), matrix(questions["buckets"]))
             found.append(_cut(_best_rows(part, scores, ks, np.full(len(ks), -np.inf)), ks))
         if not found:
-            return pd.DataFrame({c: [] for c in columns})
+            return pd.DataFrame({c: pd.Series([], dtype=kind) for c, kind in zip(columns, ("object", "object", "int32", "object", "object", "float64"))})
         best = pd.concat(found)
         return best.assign(qkey=questions["qkey"].to_numpy()[best["q"].to_numpy()])[columns]
 

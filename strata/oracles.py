@@ -7,6 +7,8 @@ query name. Views are named after the stored tables.
 from strata.operators import documents as D
 from strata.operators import embeddings as E
 from strata.operators import export as X
+from strata.operators import history as H
+from strata.operators import keywords as W
 from strata.operators import quality as Q
 from strata.operators import search as S
 from strata.operators import store as O
@@ -23,6 +25,9 @@ ORACLE_SQL = {
     "content_hash": D.CONTENT_HASH_SQL,
     "dedupe_latest": D.DEDUPE_LATEST_SQL,
     "duplicate_content_report": D.DUPLICATE_CONTENT_REPORT_SQL,
+    "document_history": H.DOCUMENT_HISTORY_SQL,
+    "trace_files": H.TRACE_FILES_SQL,
+    "keyword_search": W.KEYWORD_SEARCH_SQL,
     "assign_ids": D.ASSIGN_IDS_SQL,
     "chunk_text": D.CHUNK_TEXT_SQL,
     "overlapping_chunks": D.OVERLAPPING_CHUNKS_SQL,

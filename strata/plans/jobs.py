@@ -16,9 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions import text as T
+from strata.functions import vectors as V
 from strata.operators import documents as D
 from strata.operators import embeddings as E
 from strata.operators import export as X
+from strata.operators import history as H
+from strata.operators import keywords as W
 from strata.operators import quality as Q
 from strata.operators import search as S
 from strata.operators import store as O
@@ -180,6 +183,28 @@ def upsert_silver_job(spark, d):
     return K.read_current(spark, root + "/silver")
 
 
+def document_history_job(spark, d):
+    """Every version of each source file over all ingestion runs, with the time it was current."""
+    return H.document_history(table(spark, d, "raw_docs"))
+
+
+def replace_changed_documents_job(spark, d):
+    """Gold after all ingestion runs: exactly the chunks of the texts that files hold now.
+
+    The newest run is applied to the tables that the earlier ones left, as a daily job would.
+    """
+    root, raw = run_folder(spark, "replace_changed_documents"), table(spark, d, "raw_docs")
+    newest = F.lit(raw.agg(F.max("ingested_at")).first()[0]).cast("timestamp")
+    for run in (raw.where(F.col("ingested_at") < newest), raw.where(F.col("ingested_at") == newest)):
+        P.replace_changed(run, root, run_time())
+    return K.read_current(spark, root + "/gold")
+
+
+def trace_files_job(spark, d):
+    """How far every landing file got through the layers, and the first one it is missing from."""
+    return H.trace_files(*[table(spark, d, t) for t in ("landing_files", "raw_docs", "silver_docs", "gold_chunks", "chunk_embeddings")])
+
+
 def assign_ids_job(spark, d):
     """Document and chunk ids derived from content, stable across reruns."""
     return D.assign_ids(table(spark, d, "silver_docs"))
@@ -368,6 +393,8 @@ def run_all_layers_job(spark, d, extractor=None):
     root = run_folder(spark, "run_all_layers")
     P.run_all_layers(table(spark, d, "landing_files"), root, run_time(), extractor)
     snap = K.read_latest_snapshot(spark, root + "/index")
+    if snap is None:  # no file held any text: an index without rows
+        snap = E.build_index(table(spark, d, "chunk_embeddings").limit(0))
     return snap.select(*E.INDEX_COLUMNS)
 
 
@@ -484,6 +511,19 @@ def approximate_search_job(spark, d):
     return approximate_search(table(spark, d, "search_requests"), _corpus(spark, d))
 
 
+def keyword_search_job(spark, d):
+    """The k chunks that share the most telling words with each request, for names and exact terms."""
+    return W.keyword_search(table(spark, d, "search_requests"), _corpus(spark, d))
+
+
+def search_published_index_job(spark, d):
+    """Search requests answered from a published snapshot of gold, by the encoder that made it."""
+    root = run_folder(spark, "search_published_index")
+    how = {"encoder": V.trigram_encoder, "encoder_name": V.TRIGRAM_ENCODER_NAME}
+    P.refresh_index(table(spark, d, "gold_chunks"), root + "/embeddings", root + "/index", run_time(), dim=V.TRIGRAM_DIM, **how)
+    return P.search_published(table(spark, d, "search_requests"), root + "/index", S.semantic_search, **how)
+
+
 def unknown_documents_job(spark, d):
     """Search requests naming a document that has no chunk."""
     known = table(spark, d, "gold_chunks").where(

@@ -14,13 +14,15 @@ import datetime as dt
 from dataclasses import dataclass, field
 from typing import Callable, Dict, Optional
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions import vectors as V
 from strata.operators import documents as D
 from strata.operators import embeddings as E
-from strata.session import stamp, try_read
+from strata.operators import history as H
+from strata.session import run_folder, stamp, try_read
 from strata.sinks import tables as K
 from strata.sources import landing as L
 
@@ -82,7 +84,7 @@ def ingest_raw(landing: DataFrame, run_ts: dt.datetime, raw_path: str, rejects_p
 
     The classification is written once to a staging folder next to the rejects, so the
     PDF extractor runs once per file even though raw, rejects and counts all read it.
-    With no supported file, nothing is written and the existing raw table is untouched.
+    With no supported file, an existing raw table is untouched, and a new one is made empty.
     """
     spark = landing.sparkSession
     staged_path = rejects_path.rstrip("/") + "_classified"
@@ -92,6 +94,8 @@ def ingest_raw(landing: DataFrame, run_ts: dt.datetime, raw_path: str, rejects_p
     supported = counts["files_found"] - counts["files_skipped"]
     if supported == 0:
         counts["rows_written"] = 0
+        if try_read(spark, raw_path) is None:
+            K.write_overwrite(spark.createDataFrame([], "file_path string, content string, ingested_at timestamp"), raw_path)
         return RunReport(counts)
     K.write_overwrite(staged.where(F.col("status") == "rejected"), rejects_path)
     K.write_overwrite(staged.where(F.col("status") == "skipped").select("file_path", "format", "reason"),
@@ -131,6 +135,43 @@ def upsert_gold(existing: DataFrame, silver: DataFrame, run_ts: dt.datetime) ->
     return merge_new_rows(existing.select(*D.GOLD_COLUMNS), D.silver_to_gold(silver, run_ts), ["doc_id", "chunk_index"])
 
 
+def replace_changed(raw: DataFrame, root: str, run_ts: dt.datetime, label: str = D.DEFAULT_SOURCE_LABEL) -> RunReport:
+    """Bring the stored silver and gold tables under `root` to the current text of every file.
+
+    `raw` holds one ingestion run or several. A table of files remembers which text each
+    file holds, so a changed file replaces its old text: the text goes from silver and its
+    chunks from gold as soon as no other file holds it. Documents that stay keep their rows
+    and ids; their path and time follow the file that stands for them. Files that a run
+    does not contain keep their text. The files are committed last, so a run that was
+    interrupted can be repeated, as can any run that was complete.
+    """
+    spark, root = raw.sparkSession, root.rstrip("/")
+    known, silver, gold = (K.read_current(spark, "%s/%s" % (root, t)) for t in ("files", "silver", "gold"))
+    sightings = D.hashed_silver_candidates(raw).select("file_path", "content_hash", "ingested_at")
+    if known is not None:
+        sightings = sightings.unionByName(known)
+    staged = run_folder(spark, "current_files")
+    K.write_overwrite(H.current_files(sightings), staged)
+    files = spark.read.parquet(staged)
+    holders = H.text_holders(files)
+
+    def held(rows: DataFrame, columns) -> DataFrame:
+        return rows.drop("file_path", "ingested_at").join(holders, "content_hash").select(*columns)
+
+    new = D.raw_to_silver(raw, run_ts, label)
+    docs = new if silver is None else silver.select(*D.SILVER_COLUMNS).unionByName(new.join(silver.select("content_hash"), "content_hash", "left_anti").select(*D.SILVER_COLUMNS))
+    K.commit_version(held(docs, D.SILVER_COLUMNS), root + "/silver", replaces=silver)
+    current = K.read_current(spark, root + "/silver")
+    if gold is None:
+        chunks = D.silver_to_gold(current, run_ts)
+    else:
+        unseen = current.join(gold.select("content_hash").distinct(), "content_hash", "left_anti")
+        chunks = gold.select(*D.GOLD_COLUMNS).unionByName(D.silver_to_gold(unseen, run_ts))
+    K.commit_version(held(chunks, D.GOLD_COLUMNS), root + "/gold", replaces=gold)
+    K.commit_version(files, root + "/files", replaces=known)
+    return RunReport({t: K.last_commit(spark, "%s/%s" % (root, t)).first()["rows"] for t in ("files", "silver", "gold")})
+
+
 def deleted_rows(layer: DataFrame, landing: DataFrame) -> DataFrame:
     """Rows whose trimmed, non-empty file_path names no landing file (exact match)."""
     paths = landing.select(F.col("path").alias("_p")).distinct()
@@ -234,7 +275,7 @@ def search_published(requests: DataFrame, index_root: str, search: Callable[...,
 
     `search` is any function of (requests, corpus, encoder=..., dim=...), such as those for
     searches and summaries. Questions must be encoded as the index was: an `encoder_name`
-    other than the published one is an error, as is an index that does not exist.
+    or a vector length other than the published one is an error, as is an index that does not exist.
     """
     spark = requests.sparkSession
     published = K.latest_manifest_row(spark, index_root)
@@ -243,6 +284,9 @@ def search_published(requests: DataFrame, index_root: str, search: Callable[...,
     if published["encoder"] != encoder_name:
         raise K.PublishRefused("the index was made by encoder %s, not %s" % (published["encoder"], encoder_name))
     chunks = spark.read.parquet(published["path"]).where("doc_id IS NOT NULL AND chunk_text <> ''")
+    width = published["dimension"] if encoder is None else np.shape(encoder([""]))[1]
+    if width != published["dimension"]:
+        raise K.PublishRefused("the index holds vectors of %d values, the encoder makes %d" % (published["dimension"], width))
     return search(requests, chunks, encoder=encoder, dim=published["dimension"], **kw)
 
 
@@ -282,4 +326,3 @@ def run_all_layers(landing: DataFrame, root: str, run_ts: dt.datetime, extractor
 
 def layer_paths(root: str) -> Dict[str, str]:
     return {k: "%s/%s" % (root.rstrip("/"), k) for k in ("raw", "raw_rejects", "silver", "gold", "embeddings", "index")}
-
