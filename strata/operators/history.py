@@ -42,6 +42,32 @@ def document_history(raw: DataFrame) -> DataFrame:
     return versions.select("file_path", "version", "content_hash", "valid_from", next_from.alias("valid_to"), "sightings")
 
 
+def monitor_runs(raw: DataFrame) -> DataFrame:
+    """Every ingestion run beside the one before it, so that lost files and failed reads stand out.
+
+    Returns ingested_at, previous_run (null for the first), rejected (rows unfit for
+    silver), files, new_files, changed_files and missing_files (those of the previous run
+    that this one lacks). A file with several texts in a run counts with the smallest hash.
+    """
+    runs = raw.groupBy("ingested_at").agg(F.count(F.lit(1)).alias("rows"))
+    # One row per run; numbering them takes a single task.
+    runs = runs.withColumn("previous_run", F.lag("ingested_at").over(Window.orderBy("ingested_at"))) \
+        .withColumn("next_run", F.lead("ingested_at").over(Window.orderBy("ingested_at")))
+    seen = D.hashed_silver_candidates(raw).groupBy("ingested_at", "file_path").agg(F.min("content_hash").alias("content_hash"), F.count(F.lit(1)).alias("valid"))
+    by_time = Window.partitionBy("file_path").orderBy("ingested_at")
+    placed = seen.join(runs.drop("rows"), "ingested_at").select(
+        "*", F.lag("ingested_at").over(by_time).alias("seen_before"), F.lag("content_hash").over(by_time).alias("hash_before"), F.lead("ingested_at").over(by_time).alias("seen_next"))
+    kept = F.coalesce(F.col("seen_before") == F.col("previous_run"), F.lit(False))
+    gone = F.col("next_run").isNotNull() & F.coalesce(F.col("seen_next") != F.col("next_run"), F.lit(True))
+    counts = placed.groupBy("ingested_at").agg(
+        F.sum("valid").alias("valid"), F.count(F.lit(1)).alias("files"), F.count_if(~kept).alias("new_files"),
+        F.count_if(kept & (F.col("hash_before") != F.col("content_hash"))).alias("changed_files"))
+    missing = placed.where(gone).groupBy(F.col("next_run").alias("ingested_at")).agg(F.count(F.lit(1)).alias("missing_files"))
+    zero = {c: F.coalesce(c, F.lit(0)) for c in ("files", "new_files", "changed_files", "missing_files")}
+    return runs.join(counts, "ingested_at", "left").join(missing, "ingested_at", "left").select(
+        "ingested_at", "previous_run", (F.col("rows") - F.coalesce("valid", F.lit(0))).alias("rejected"), *[v.alias(c) for c, v in zero.items()])
+
+
 def trace_files(landing: DataFrame, raw: DataFrame, silver: DataFrame, gold: DataFrame, embeddings: DataFrame,
                 dim: int = V.DEFAULT_DIM) -> DataFrame:
     """How far every landing file got, and the first layer it is missing from.
@@ -81,6 +107,17 @@ DOCUMENT_HISTORY_SQL = (
     "FROM v GROUP BY file_path, version, content_hash"
 )
 
+MONITOR_RUNS_SQL = (
+    "WITH s AS (" + _SEEN_SQL + "), r AS (SELECT ingested_at, count(*) AS n, lag(ingested_at) OVER (ORDER BY ingested_at) AS p FROM raw_docs GROUP BY ingested_at), "
+    "v AS (SELECT ingested_at, count(*) AS n FROM (" + D.HASHED_CANDIDATES_SQL + ") GROUP BY ALL) "
+    "SELECT r.ingested_at, r.p AS previous_run, r.n - coalesce(v.n, 0) AS rejected, "
+    "(SELECT count(*) FROM s WHERE s.ingested_at = r.ingested_at) AS files, "
+    "(SELECT count(*) FROM s WHERE s.ingested_at = r.ingested_at AND NOT EXISTS (SELECT 1 FROM s o WHERE o.file_path = s.file_path AND o.ingested_at = r.p)) AS new_files, "
+    "(SELECT count(*) FROM s JOIN s o USING (file_path) WHERE s.ingested_at = r.ingested_at AND o.ingested_at = r.p AND o.content_hash <> s.content_hash) AS changed_files, "
+    "(SELECT count(*) FROM s WHERE s.ingested_at = r.p AND NOT EXISTS (SELECT 1 FROM s o WHERE o.file_path = s.file_path AND o.ingested_at = r.ingested_at)) AS missing_files "
+    "FROM r LEFT JOIN v ON v.ingested_at = r.ingested_at"
+)
+
 TRACE_FILES_SQL = (
     "WITH h AS (" + D.HASHED_CANDIDATES_SQL + "), d AS (SELECT * FROM silver_docs WHERE length(trim(doc_id, ' ')) > 0), "
     "o AS (SELECT trim(file_path, ' ') AS file_path, doc_id FROM d UNION SELECT h.file_path, d.doc_id FROM h JOIN d USING (content_hash)), "

@@ -423,6 +423,28 @@ def plain_search(requests: DataFrame, corpus: DataFrame, k_default: int = DEFAUL
     )
 
 
+def answer_passages(answers: DataFrame, corpus: DataFrame) -> DataFrame:
+    """Readable passages in place of single hits: each with the chunks beside it, close hits joined.
+
+    `answers` are hits with query_id, rank, score, doc_id and chunk_index. A passage is a
+    run of consecutive chunks of one document among the hits and their neighbours. Returns
+    query_id, rank (in the order of the best hits), doc_id, first_chunk, last_chunk, hits,
+    score (of the best hit) and passage, the texts put together as they are.
+    """
+    hits = answers.where("rank IS NOT NULL").select("query_id", "doc_id", "rank", "score", F.col("chunk_index").alias("_hit"))
+    around = hits.withColumn("chunk_index", F.explode(F.array(*[F.col("_hit") + i for i in (-1, 0, 1)])))
+    is_hit = F.col("chunk_index") == F.col("_hit")
+    chunks = around.groupBy("query_id", "doc_id", "chunk_index").agg(F.min(F.when(is_hit, F.struct("rank", "score"))).alias("hit"))
+    chunks = chunks.join(corpus.select("doc_id", "chunk_index", "chunk_text"), ["doc_id", "chunk_index"])
+    # Consecutive chunks keep one distance to their place in the document's list.
+    place = F.row_number().over(Window.partitionBy("query_id", "doc_id").orderBy("chunk_index"))
+    passages = chunks.withColumn("_run", F.col("chunk_index") - place).groupBy("query_id", "doc_id", "_run").agg(
+        F.min("chunk_index").alias("first_chunk"), F.max("chunk_index").alias("last_chunk"), F.count("hit").cast("int").alias("hits"), F.min("hit").alias("best"),
+        F.array_sort(F.collect_list(F.struct("chunk_index", "chunk_text"))).alias("texts"))
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("best.rank")).cast("int")
+    return passages.select("query_id", rank.alias("rank"), "doc_id", "first_chunk", "last_chunk", "hits", "best.score", F.array_join("texts.chunk_text", "").alias("passage"))
+
+
 RELEVANCE_BANDS = (("high", 0.85), ("moderate", 0.70), ("weak", 0.65))
 
 

@@ -26,6 +26,7 @@ ORACLE_SQL = {
     "dedupe_latest": D.DEDUPE_LATEST_SQL,
     "duplicate_content_report": D.DUPLICATE_CONTENT_REPORT_SQL,
     "document_history": H.DOCUMENT_HISTORY_SQL,
+    "monitor_runs": H.MONITOR_RUNS_SQL,
     "trace_files": H.TRACE_FILES_SQL,
     "keyword_search": W.KEYWORD_SEARCH_SQL,
     "assign_ids": D.ASSIGN_IDS_SQL,

@@ -23,6 +23,7 @@ from strata.operators import export as X
 from strata.operators import history as H
 from strata.operators import keywords as W
 from strata.operators import quality as Q
+from strata.operators import related as R
 from strata.operators import search as S
 from strata.operators import store as O
 from strata.operators import summaries as M
@@ -200,6 +201,11 @@ def replace_changed_documents_job(spark, d):
     return K.read_current(spark, root + "/gold")
 
 
+def monitor_runs_job(spark, d):
+    """Every ingestion run compared with the one before it: rejected rows, new, changed and missing files."""
+    return H.monitor_runs(table(spark, d, "raw_docs"))
+
+
 def trace_files_job(spark, d):
     """How far every landing file got through the layers, and the first one it is missing from."""
     return H.trace_files(*[table(spark, d, t) for t in ("landing_files", "raw_docs", "silver_docs", "gold_chunks", "chunk_embeddings")])
@@ -524,6 +530,17 @@ def search_published_index_job(spark, d):
     return P.search_published(table(spark, d, "search_requests"), root + "/index", S.semantic_search, **how)
 
 
+def answer_passages_job(spark, d):
+    """Questions answered with passages: hits with the text around them, close hits joined."""
+    requests, corpus = table(spark, d, "search_requests").where("doc_id IS NULL OR doc_id = ''"), _corpus(spark, d)
+    return S.answer_passages(S.semantic_search(requests, corpus), corpus)
+
+
+def related_documents_job(spark, d):
+    """The five documents most similar in content to each indexed document."""
+    return R.related_documents(R.document_vectors(table(spark, d, "chunk_embeddings")))
+
+
 def unknown_documents_job(spark, d):
     """Search requests naming a document that has no chunk."""
     known = table(spark, d, "gold_chunks").where(
