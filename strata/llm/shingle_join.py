@@ -177,8 +177,9 @@ def _block_links(texts: DataFrame) -> DataFrame:
             "block", F.pmod(F.xxhash64("doc_id"), F.col(own)).cast("int").alias(own), F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other),
             "doc_id", F.when(F.col("tied"), F.col("block")).otherwise(F.col("doc_id")).alias("root"), "text", F.lit(side == "open").alias("open"))
 
-    pairs = spread("open", "rows", "columns").unionByName(spread("all", "columns", "rows"))
-    links = pairs.groupBy("block", "rows", "columns").applyInArrow(_multiply, "a long, b long")
+    # As one key, so that the tiles of a large block go to different tasks.
+    pairs = spread("open", "rows", "columns").unionByName(spread("all", "columns", "rows")).withColumn("tile", F.struct("block", "rows", "columns")).drop("block", "rows", "columns")
+    links = pairs.groupBy("tile").applyInArrow(_multiply, "a long, b long")
     return tied.where("tied").select(F.col("doc_id").alias("a"), F.col("block").alias("b")).union(links)
 
 

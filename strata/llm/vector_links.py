@@ -54,8 +54,8 @@ def _squares(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.maximum((points**2).sum(1)[:, None] - 2 * points @ centres.T + (centres**2).sum(1), 0)
 
 
-def visits(unit: np.ndarray, books: tuple[np.ndarray, np.ndarray], reach: float) -> Iterator[tuple[int, list[int]]]:
-    """For each unit vector, its own cell and then the others it visits, nearest first.
+def visits(unit: np.ndarray, books: tuple[np.ndarray, np.ndarray], reach: np.ndarray) -> Iterator[tuple[int, list[int]]]:
+    """For each unit vector, its own cell and then the others within its `reach`, nearest first.
 
     The distance of a cell is that of its border, in both halves together.
     """
@@ -70,9 +70,9 @@ def visits(unit: np.ndarray, books: tuple[np.ndarray, np.ndarray], reach: float)
     width = len(books[1])
     for i in range(len(unit)):
         home = int(own[0][i]) * width + int(own[1][i])
-        near = [np.flatnonzero(m[i] <= reach) for m in margins]
+        near = [np.flatnonzero(m[i] <= reach[i]) for m in margins]
         far = np.add.outer(margins[0][i][near[0]] ** 2, margins[1][i][near[1]] ** 2)
-        a, b = np.nonzero(far <= reach**2)
+        a, b = np.nonzero(far <= reach[i] ** 2)
         order = np.argsort(far[a, b], kind="stable")
         cells = near[0][a[order]] * width + near[1][b[order]]
         yield home, [home, *(int(c) for c in cells if c != home)]
@@ -134,11 +134,12 @@ def link_vectors(vectors: DataFrame) -> DataFrame:
     half, words = sample.shape[1] // 2, max(1, int(np.ceil(np.sqrt(most / CELL))))
     books = spark.sparkContext.broadcast((codebook(sample[:, :half], words), codebook(sample[:, half:], words)))
     radius = np.sqrt(2 - 2 * COSINE)
-    reach = float(min(radius, DEVIATIONS * radius / np.sqrt(longest)))
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
+                # A neighbour's offset towards a border depends on the vector's own length, not on that of others.
+                reach = radius * np.minimum(1, DEVIATIONS / np.sqrt(batch.column("length").to_numpy()))
                 found = list(visits(units([v.values.to_numpy() for v in batch.column("vector")]), books.value, reach))
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array([h for h, _ in found], pa.int32()), pa.array([c for _, c in found], pa.list_(pa.int32()))], [*batch.schema.names, "home", "cells"])
 

@@ -32,6 +32,17 @@ def test_vector_links_match_brute_force(spark):
     assert vector_links.link_vectors(spark.createDataFrame([], "vec_id long, embedding array<double>, label int")).count() == 0
 
 
+def test_one_long_vector_hides_no_links(spark, monkeypatch):
+    """Random vectors with a close neighbour each, beside a single one of 4,096 values."""
+    monkeypatch.setattr(vector_links, "CELL", 8)
+    rng = np.random.default_rng(6)
+    base = rng.normal(size=(800, 64))
+    rows = [(i, v.tolist(), 1) for i, v in enumerate(np.concatenate([base, base + 0.1 * rng.normal(size=base.shape)]))] + [(5000, rng.normal(size=4096).tolist(), 1)]
+    found = {r.vec_id: r.n_links for r in vector_links.link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()}
+    unit = np.array([r[1] for r in rows[:-1]]) / np.linalg.norm([r[1] for r in rows[:-1]], axis=1)[:, None]
+    assert [found[i] for i in range(1600)] == list((unit @ unit.T >= 0.98).sum(1) - 1) and found[5000] == 0
+
+
 def test_index_recall_at_many_cells(spark):
     """With 9 by 9 cells most are left out, and yet hardly a neighbour is missed."""
     rng = np.random.default_rng(5)
@@ -39,7 +50,7 @@ def test_index_recall_at_many_cells(spark):
     near = base + 0.1 * rng.normal(size=base.shape)
     unit = np.concatenate([base, near]) / np.linalg.norm(np.concatenate([base, near]), axis=1)[:, None]
     books = tuple(vector_links.codebook(part, 9) for part in (unit[:3000, :32], unit[:3000, 32:]))
-    found = list(vector_links.visits(unit, books, 5 * 0.2 / 8))
+    found = list(vector_links.visits(unit, books, np.full(len(unit), 5 * 0.2 / 8)))
     hits = [found[i + 3000][0] in found[i][1] for i in range(3000) if unit[i] @ unit[i + 3000] >= 0.98]
     assert np.mean(hits) > 0.999
 
