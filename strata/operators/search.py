@@ -125,7 +125,7 @@ def _question_blocks(questions: DataFrame, dim: int, stored: bool, encoder: Opti
             ([r["qid"] for r in block], np.array([r["k"] for r in block], np.int64), _matrix(vectors, dim, stored)))
 
 
-def _score_corpus(corpus: DataFrame, questions: DataFrame, collect, schema: str, dim: int,
+def score_corpus(corpus: DataFrame, questions: DataFrame, collect, schema: str, dim: int,
                   encoder: Optional[E.Encoder], size: int) -> DataFrame:
     """Score every chunk against every question; `collect` turns a task's scores into rows.
 
@@ -189,7 +189,7 @@ def top_k_chunks(corpus: DataFrame, questions: DataFrame, dim: int = V.DEFAULT_D
     (the text to encode) and k (>= 1). Returns qid, rank, doc_id, chunk_index, chunk_id,
     chunk_text, score for the min(k, corpus size) best chunks.
     """
-    found = _score_corpus(corpus, questions, _running_best, BEST_SCHEMA, dim, encoder, query_block)
+    found = score_corpus(corpus, questions, _running_best, BEST_SCHEMA, dim, encoder, query_block)
     w = Window.partitionBy("qid").orderBy(F.desc("score"), F.asc("doc_id"), F.asc("chunk_index"), F.asc("chunk_id"))
     return found.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= F.col("k")).drop("k")
 
@@ -218,7 +218,7 @@ def score_distribution(requests: DataFrame, corpus: DataFrame, text_col: str = "
     """
     req = requests.select("query_id", F.md5(text_col).alias("qid"), F.col(text_col).alias("qkey"))
     questions = req.where("qid IS NOT NULL").groupBy("qid").agg(F.min("qkey").alias("qkey"), F.lit(0).alias("k"))
-    parts = _score_corpus(corpus, questions, _score_totals, "qid string, chunks long, total double, most double, tenths array<long>", dim, encoder, query_block)
+    parts = score_corpus(corpus, questions, _score_totals, "qid string, chunks long, total double, most double, tenths array<long>", dim, encoder, query_block)
     sums = parts.groupBy("qid").agg(
         F.sum("chunks").alias("chunks"), F.sum("total").alias("total"), F.max("most").alias("max_score"),
         F.array(*[F.sum(F.get("tenths", F.lit(i))) for i in range(10)]).alias("histogram"))

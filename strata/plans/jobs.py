@@ -19,6 +19,7 @@ from strata.functions import text as T
 from strata.functions import vectors as V
 from strata.operators import documents as D
 from strata.operators import embeddings as E
+from strata.operators import evaluation as N
 from strata.operators import export as X
 from strata.operators import history as H
 from strata.operators import keywords as W
@@ -536,6 +537,24 @@ def answer_passages_job(spark, d):
     return S.answer_passages(S.semantic_search(requests, corpus), corpus)
 
 
+def evaluate_retrieval_job(spark, d):
+    """How high search ranks the documents that contain each benchmark passage.
+
+    The corpus is `documents`, taken through silver and gold. The share of passages found
+    and the mean reciprocal rank are stored beside the result, as table `report`.
+    """
+    root = run_folder(spark, "evaluate_retrieval")
+    raw = table(spark, d, "documents").select(
+        F.col("doc_id").cast("string").alias("file_path"), F.col("text").alias("content"), F.lit(run_time()).cast("timestamp").alias("ingested_at"))
+    P.append_silver(raw, root + "/silver", run_time())
+    silver = spark.read.parquet(root + "/silver")
+    P.append_gold(silver, root + "/gold", run_time())
+    K.write_overwrite(N.evaluate_retrieval(table(spark, d, "benchmark"), silver, spark.read.parquet(root + "/gold")), root + "/ranks")
+    ranks = spark.read.parquet(root + "/ranks")
+    K.commit_version(N.retrieval_report(ranks), root + "/report")
+    return ranks
+
+
 def related_documents_job(spark, d):
     """The five documents most similar in content to each indexed document."""
     return R.related_documents(R.document_vectors(table(spark, d, "chunk_embeddings")))
