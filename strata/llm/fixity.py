@@ -1,9 +1,10 @@
 """Audit replicas of a web archive and find damaged records without comparing all of them.
 
-Records are hashed where they lie and dealt into buckets by their page, whose hashes are hashed
-again into a tree per archive file. Replicas with equal roots are equal. Where roots differ,
-only the buckets below them that differ are followed down to the records. A page keeps its
-bucket wherever its record lies, so a lost or longer record does not touch those behind it.
+Records are hashed where they lie. The records of an archive file are cut, in the order of their
+offsets, into ranges, whose hashes are hashed again into a tree per file. Replicas with equal
+roots are equal. Where roots differ, only the ranges below them that differ are followed down to
+the records. Records themselves decide where a range starts, not how many bytes or records lie
+before them, so a lost or longer record touches its own range and not those behind it.
 """
 
 from __future__ import annotations
@@ -13,8 +14,8 @@ from pyspark.sql import functions as F
 
 from strata.llm.staging import stage
 
-#: Records that a lowest bucket of the longest file holds on average, at most, and how many buckets the next higher one joins.
-BUCKET_RECORDS, FAN_OUT = 16, 16
+#: Records of a lowest range, and ranges that the next higher one joins, on average.
+FAN_OUT = 16
 
 
 def warc_record(record_id: Column, url: Column, body: Column) -> Column:
@@ -40,37 +41,53 @@ def archive_index(pages: DataFrame, file: Column) -> DataFrame:
 
 
 def levels_for(*indexes: DataFrame) -> int:
-    """Levels from the root down that it takes until the buckets of the longest file are small."""
+    """Levels from the root down that it takes until the ranges of the longest file are small."""
     most, levels = max(i.groupBy("file").count().agg(F.max("count")).first()[0] or 0 for i in indexes), 1
-    while most > BUCKET_RECORDS * FAN_OUT ** (levels - 1):
+    while most > FAN_OUT**levels:
         levels += 1
     return levels
 
 
-def _bucket(height: int) -> Column:
-    """The lowest node of a record in a tree of `height` levels."""
-    return F.pmod(F.xxhash64(F.col("page_id").cast("string")), F.lit(FAN_OUT ** (height - 1)).cast("long"))
+def offset_ranges(index: DataFrame, height: int) -> DataFrame:
+    """Add range0, range1, ..: the ranges that a record lies in, from the smallest up to the whole file.
+
+    A hash of its page tells whether a range starts with a record: one in FAN_OUT starts a
+    range, one in FAN_OUT of these also one of the next level, and so on. A range is named by
+    the hash it starts with. Repeated records of a page, and records without one, which go by
+    their own hash, are numbered, so that many equal ones are cut into ranges too.
+    """
+    page = F.coalesce(F.col("page_id").cast("string"), F.col("sha256"))
+    copy = F.row_number().over(Window.partitionBy("file", "_page").orderBy("offset"))
+    so_far = Window.partitionBy("file").orderBy("offset").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    drawn = index.repartition("file").withColumn("_page", page).withColumn("_copy", copy).withColumn("_draw", F.xxhash64("_page", "_copy"))
+
+    def start(level: int) -> Column:
+        starts = F.pmod("_draw", F.lit(FAN_OUT ** (level + 1)).cast("long")) == 0
+        return F.coalesce(F.last(F.when(starts, F.col("_draw")), ignorenulls=True).over(so_far), F.lit(0))
+
+    ranges = {f"range{level}": start(level) for level in range(height - 1)}
+    return drawn.withColumns({**ranges, f"range{height - 1}": F.lit(0).cast("long")}).drop("_page", "_copy", "_draw")
 
 
-def hash_tree(index: DataFrame, height: int) -> list[DataFrame]:
-    """Trees of all files of an index, from the roots down: `height` tables of file, node, sha256.
+def hash_tree(ranged: DataFrame, height: int) -> list[DataFrame]:
+    """Trees of all files of an index with ranges, from the roots down: `height` tables of file, node, up, sha256.
 
-    The hash of a lowest node covers those of its records in sorted order, the hash of a higher
-    one the numbers and hashes of the FAN_OUT nodes at most that it joins.
+    The hash of a lowest range covers those of its records in the order of their offsets, the
+    hash of a higher one those of the ranges it joins. `up` is the range that the node lies in.
     """
-    parts, levels = index.select("file", _bucket(height).alias("node"), "sha256"), []
-    for level in range(height):
-        width = 1 if level == 0 else FAN_OUT
-        ordered = F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("node", "sha256"))), lambda x: F.concat_ws(":", x["node"].cast("string"), x["sha256"])), " ")
-        parts = stage(parts.groupBy("file", F.floor(F.col("node") / width).alias("up")).agg(F.sha2(ordered, 256).alias("sha256")).withColumnRenamed("up", "node"), "fixity-level")
-        levels.append(parts)
+    names = [f"range{level}" for level in range(height)]
+    parts, levels = ranged.select("file", *names, "offset", "sha256"), []
+    for level, name in enumerate(names):
+        ordered = F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("offset", "sha256"))), lambda x: x["sha256"]), " ")
+        parts = stage(parts.groupBy("file", *names[level:]).agg(F.min("offset").alias("offset"), F.sha2(ordered, 256).alias("sha256")), "fixity-level")
+        levels.append(parts.select("file", F.col(name).alias("node"), F.col(names[min(level + 1, height - 1)]).alias("up"), "sha256"))
     return levels[::-1]
 
 
 def _differing(left: DataFrame, right: DataFrame) -> DataFrame:
     """Nodes that are not the same on both sides: file, node."""
     both = left.select("file", "node", F.col("sha256").alias("l")).join(right.select("file", "node", F.col("sha256").alias("r")), ["file", "node"], "full")
-    return both.where(~F.col("l").eqNullSafe(F.col("r"))).select("file", "node")
+    return both.where(~F.col("l").eqNullSafe(F.col("r"))).select("file", "node").distinct()
 
 
 def damaged_records(original: DataFrame, replica: DataFrame) -> DataFrame:
@@ -83,16 +100,17 @@ def damaged_records(original: DataFrame, replica: DataFrame) -> DataFrame:
     """
     indexes = [stage(i, "fixity-index") for i in (original, replica)]
     height = levels_for(*indexes)
+    indexes = [stage(offset_ranges(i, height), "fixity-ranges") for i in indexes]
     trees = [hash_tree(i, height) for i in indexes]
     bad = None
     for left, right in zip(*trees):
         if bad is not None:
             above = bad.select("file", F.col("node").alias("up"))
-            left, right = (side.withColumn("up", F.floor(F.col("node") / FAN_OUT)).join(above, ["file", "up"], "left_semi") for side in (left, right))
+            left, right = (side.join(above, ["file", "up"], "left_semi") for side in (left, right))
         bad = stage(_differing(left, right), "fixity-differing")
     near = None
     for index, is_found in zip(indexes, (False, True)):
-        side = index.withColumn("node", _bucket(height)).join(bad, ["file", "node"], "left_semi").select("file", "page_id", "offset", "sha256", F.lit(is_found).alias("is_found"))
+        side = index.withColumnRenamed("range0", "node").join(bad, ["file", "node"], "left_semi").select("file", "page_id", "offset", "sha256", F.lit(is_found).alias("is_found"))
         near = side if near is None else near.unionByName(side)
     # Records of one page that are equal on both sides cancel out one by one; what is left is paired in order.
     copy = F.row_number().over(Window.partitionBy("file", "page_id", "sha256", "is_found").orderBy("offset"))

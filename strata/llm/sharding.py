@@ -17,26 +17,29 @@ from strata.llm.staging import stage
 
 #: Bits of each grid coordinate.
 BITS = 5
-#: Leading characters, after the prefix that all values share, that place a string.
-STRING_CHARS = 6
 
 
-def _number(df: DataFrame, dimensions: list[str]) -> DataFrame:
-    """Add _v0, _v1, ..: a number for each dimension, in the order of its values. Null stays null."""
-    strings = [c for c in dimensions if dict(df.dtypes)[c] == "string"]
-    ends = df.agg(F.count(F.lit(1)), *[f(c) for c in strings for f in (F.min, F.max)]).first()[1:]
-    skip = {}
-    for c, low, high in zip(strings, ends[::2], ends[1::2]):
-        same = [a == b for a, b in zip(low or "", high or "")] + [False]
-        skip[c] = same.index(False)  # what the least and greatest value share, all values share
+def _offsets(counts: DataFrame) -> DataFrame:
+    """For each sorted range (_range, _rows), the rows before it and in all: _before, _total.
 
-    def number(c: str) -> Column:
-        if c not in skip:
-            return F.col(c).cast("double")
-        head = F.hex(F.encode(F.substring(c, skip[c] + 1, STRING_CHARS), "UTF-8"))
-        return F.conv(F.rpad(F.substring(head, 1, 2 * STRING_CHARS), 2 * STRING_CHARS, "0"), 16, 10).cast("double")
+    One row per range, as many as the sort had tasks: small enough to number in one task and to broadcast.
+    """
+    every = Window.partitionBy(F.lit(0))
+    return counts.select("_range", F.sum("_rows").over(every).alias("_total"), (F.sum("_rows").over(every.orderBy("_range")) - F.col("_rows")).alias("_before"))
+
+
+def _string_lines(df: DataFrame, column: str, parts: int) -> list[str]:
+    """Values that cut the rows, sorted by a string column, into at most `parts` runs of about equal size.
 
-    return df.withColumns({f"_v{i}": number(c) for i, c in enumerate(dimensions)})
+    Whole strings are ranked, each distinct one once and with the weight of its rows.
+    """
+    values = df.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    ranged = stage(values.repartitionByRange("value").withColumn("_range", F.spark_partition_id()), "sharding-values")
+    offsets = _offsets(ranged.groupBy("_range").agg(F.sum("n").alias("_rows")))
+    up_to = F.sum("n").over(Window.partitionBy("_range").orderBy("value")) - 1
+    run = F.expr(f"(_before + _up_to) * {parts} div _total")
+    runs = ranged.withColumn("_up_to", up_to).join(F.broadcast(offsets), "_range").groupBy(run.alias("run")).agg(F.max("value").alias("line"))
+    return [r.line for r in runs.collect()]
 
 
 def hilbert_index(axes: list[Column], bits: int = BITS) -> Column:
@@ -77,16 +80,19 @@ def hilbert_index(axes: list[Column], bits: int = BITS) -> Column:
 def hilbert_cells(df: DataFrame, dimensions: list[str], bits: int = BITS) -> DataFrame:
     """Add `cell`, the curve index of each row's metadata, with about as many rows below as above each grid line.
 
-    `df` is read twice more for the grid lines, so pass a stored or narrow table. A null
-    gets coordinate 0. Columns may be numbers, dates or strings.
+    `df` is read again for the grid lines, so pass a stored or narrow table. A null gets
+    coordinate 0. Columns may be numbers, times, dates or strings.
     """
-    numbered = _number(df, dimensions)
+    kinds, axes = dict(df.dtypes), range(len(dimensions))
+    values = [F.col(c) if kinds[c] == "string" else F.col(c).cast("timestamp").cast("double") if kinds[c] == "date" else F.col(c).cast("double") for c in dimensions]
     parts = [i / 2**bits for i in range(1, 2**bits)]
-    lines = numbered.agg(*[F.percentile_approx(f"_v{i}", parts, 10_000) for i in range(len(dimensions))]).first()
+    numbers = [i for i in axes if kinds[dimensions[i]] != "string"]
+    found = df.agg(F.count(F.lit(1)), *[F.percentile_approx(values[i], parts, 10_000) for i in numbers]).first()[1:]
+    lines = dict(zip(numbers, found)) | {i: _string_lines(df, dimensions[i], 2**bits) for i in axes if i not in numbers}
     # Equal lines (a value that many rows share) count once.
-    places = [F.coalesce(reduce(lambda a, b: a + b, [(F.col(f"_v{i}") > F.lit(cut)).cast("int") for cut in sorted(set(lines[i] or []))], F.lit(0)), F.lit(0)) for i in range(len(dimensions))]
-    cells = numbered.withColumns({f"_x{i}": p for i, p in enumerate(places)})
-    return cells.withColumn("cell", hilbert_index([F.col(f"_x{i}") for i in range(len(dimensions))], bits)).drop(*[f"_{k}{i}" for k in "vx" for i in range(len(dimensions))])
+    places = [F.coalesce(reduce(lambda a, b: a + b, [(values[i] > F.lit(cut)).cast("int") for cut in sorted(set(lines[i] or []))], F.lit(0)), F.lit(0)) for i in axes]
+    cells = df.withColumns({f"_x{i}": p for i, p in enumerate(places)})
+    return cells.withColumn("cell", hilbert_index([F.col(f"_x{i}") for i in axes], bits)).drop(*[f"_x{i}" for i in axes])
 
 
 def hilbert_shards(df: DataFrame, dimensions: list[str], key: str, shards: int) -> DataFrame:
@@ -103,24 +109,16 @@ def hilbert_shards(df: DataFrame, dimensions: list[str], key: str, shards: int)
     ordered = stage(ranged.withColumn("_at", F.monotonically_increasing_id()), "sharding-order")
     # The id holds the number of the range above 33 bits and the place in it below.
     number = F.shiftright("_at", 33)
-    counts = ordered.groupBy(number.alias("_range")).agg(F.count(F.lit(1)).alias("_rows"))
-    # One row per range, as many as the sort had tasks: small enough to number in one task and to broadcast.
-    every = Window.partitionBy(F.lit(0))
-    offsets = counts.select("_range", F.sum("_rows").over(every).alias("_total"), (F.sum("_rows").over(every.orderBy("_range")) - F.col("_rows")).alias("_before"))
+    offsets = _offsets(ordered.groupBy(number.alias("_range")).agg(F.count(F.lit(1)).alias("_rows")))
     return (
         ordered.join(F.broadcast(offsets), number == F.col("_range"))
         .withColumn("_place", F.col("_before") + F.col("_at").bitwiseAND(F.lit((1 << 33) - 1)))
         .withColumn("shard", F.expr(f"cast(_place * {shards} div _total as int)"))
         .withColumn("slot", F.expr(f"_place - (shard * _total + {shards - 1}) div {shards}"))
-        .drop("_at", "_place", "_range", "_rows", "_before", "_total")
+        .drop("_at", "_place", "_range", "_before", "_total")
     )
 
 
-def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write one folder per shard, its rows in slot order."""
-    sharded.repartition("shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
-
-
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents in 24 shards along a curve over source, language and size; counts at most one apart."""
     text = F.col("text")

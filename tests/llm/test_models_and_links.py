@@ -1,4 +1,7 @@
+from collections import Counter
+
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from strata.llm import fixity, site_quality, toxicity, vector_links
@@ -133,5 +136,21 @@ def test_records_behind_a_lost_or_longer_one_are_intact(spark):
     faults = sorted((r.page_id, r.fault) for r in fixity.damaged_records(original, found).collect())
     assert faults == [(8, "missing"), (10, "missing"), (40, "changed"), (301, "extra"), (700, "changed"), (900, "missing")]
     height = fixity.levels_for(original, found)
-    lowest = [fixity.hash_tree(i, height)[-1] for i in (original, found)]
+    lowest = [fixity.hash_tree(fixity.offset_ranges(i, height), height)[-1] for i in (original, found)]
     assert lowest[0].count() > 20 and lowest[0].subtract(lowest[1]).count() <= 6
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_damage_equals_comparing_all_records(spark, seed):
+    """Deliberately damaged copies of invented pages, a third of them equal ones without an id."""
+    rng = np.random.default_rng(seed)
+    rows = [(int(i), f"u{i}", prose(int(i), 5)) for i in rng.integers(0, 900, 600)] + [(None, None, "same")] * 300
+    damaged = [(i, u, t + "~" if rng.random() < 0.02 else t) for i, u, t in rows if rng.random() > 0.02]
+    file = F.floor(F.coalesce("page_id", F.lit(0)) / 500)
+    indexes = [fixity.archive_index(spark.createDataFrame(r, "page_id long, url string, html string"), file).cache() for r in (rows, damaged)]
+    found = fixity.damaged_records(*indexes).collect()
+    before, after = (Counter((r.file, r.page_id, r.sha256) for r in i.collect()) for i in indexes)
+    assert Counter((r.file, r.page_id, r.expected_sha256) for r in found if r.expected_sha256) == before - after
+    assert Counter((r.file, r.page_id, r.found_sha256) for r in found if r.found_sha256) == after - before
+    sizes = fixity.offset_ranges(indexes[0], 3).where("page_id is null").groupBy("range0").count().agg(F.max("count")).first()[0]
+    assert sizes < 150

@@ -61,6 +61,26 @@ def test_curve_visits_neighbours(spark, dimensions, bits):
     assert all(sum(abs(a - b) for a, b in zip(p[1:], q[1:])) == 1 for p, q in zip(rows, rows[1:]))
 
 
+def test_strings_are_placed_by_their_rank(spark):
+    """Long shared prefixes do not put all addresses into one grid cell, whatever a single odd value looks like."""
+    sites = ["https://www.example.org/%02d" % i for i in range(16)]
+    rows = [(i, sites[i % 16]) for i in range(640)] + [(i, sites[3]) for i in range(640, 900)] + [(900, ""), (901, None)]
+    cells = sharding.hilbert_cells(spark.createDataFrame(rows, "doc_id long, site string"), ["site"]).collect()
+    place = {r.site: r.cell for r in cells}
+    assert len({(r.site, r.cell) for r in cells}) == len(place) == 18
+    assert [place[s] for s in sites] == sorted({place[s] for s in sites})
+
+
+def test_shards_equal_sorting_and_cutting(spark, odd_documents):
+    docs = odd_documents.drop("size")
+    cells = sorted((r.cell, r.doc_id) for r in sharding.hilbert_cells(docs, ["source", "lang", "_kept"]).collect())
+    expected, before = {}, [-(-len(cells) * s // 5) for s in range(6)]
+    for s in range(5):
+        expected |= {doc: (s, slot) for slot, (_, doc) in enumerate(cells[before[s]:before[s + 1]])}
+    found = sharding.hilbert_shards(docs, ["source", "lang", "_kept"], "doc_id", 5).collect()
+    assert {r.doc_id: (r.shard, r.slot) for r in found} == expected
+
+
 def test_encoding_equals_tiktoken(spark, odd_documents):
     tiktoken = pytest.importorskip("tiktoken")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
