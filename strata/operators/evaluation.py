@@ -125,3 +125,32 @@ def retrieval_report(evaluated: DataFrame) -> DataFrame:
     """One row: questions with relevant documents, the share of them found, and the mean reciprocal rank."""
     asked = evaluated.where("relevant > 0")
     return asked.agg(F.count(F.lit(1)).alias("questions"), F.avg(F.col("found").cast("int")).alias("share_found"), F.avg(1 / F.col("rank")).alias("mean_reciprocal_rank"))
+
+
+def compare_answers(old: DataFrame, new: DataFrame) -> DataFrame:
+    """How the answers to each request differ between two searches, such as two encoders.
+
+    Both are answers as `semantic_search` gives them. Returns query_id, old_status, new_status,
+    shared, lost and gained (hits of both, of the old and of the new answer only) and same_best,
+    null where an answer has no hits. Hits are told apart by document and chunk index.
+    """
+    def side(answers: DataFrame, name: str) -> DataFrame:
+        return answers.select("query_id", "doc_id", "chunk_index", *[
+            (F.col(c) if s == name else F.lit(None).cast(kind)).alias("%s_%s" % (s, c))
+            for s in ("old", "new") for c, kind in (("rank", "int"), ("status", "string"))])
+
+    columns = ("old_rank", "new_rank", "old_status", "new_status")
+    hits = side(old, "old").unionByName(side(new, "new")).groupBy("query_id", "doc_id", "chunk_index").agg(*[F.max(c).alias(c) for c in columns])
+    is_old, is_new = F.col("old_rank").isNotNull(), F.col("new_rank").isNotNull()
+    both_best = F.count_if((F.col("old_rank") == 1) & (F.col("new_rank") == 1)) > 0
+    return hits.groupBy("query_id").agg(
+        F.max("old_status").alias("old_status"), F.max("new_status").alias("new_status"),
+        F.count_if(is_old & is_new).alias("shared"), F.count_if(is_old & ~is_new).alias("lost"), F.count_if(~is_old & is_new).alias("gained"),
+        F.when((F.count("old_rank") > 0) & (F.count("new_rank") > 0), both_best).alias("same_best"))
+
+
+def comparison_report(compared: DataFrame) -> DataFrame:
+    """Totals over all requests: requests, those answered before and after, hits shared, lost and gained, and equal best hits."""
+    return compared.agg(
+        F.count(F.lit(1)).alias("requests"), F.count_if(F.col("old_status") == "ok").alias("old_answered"), F.count_if(F.col("new_status") == "ok").alias("new_answered"),
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("shared", "lost", "gained")], F.count_if("same_best").alias("same_best"))

@@ -555,6 +555,21 @@ def evaluate_retrieval_job(spark, d):
     return ranks
 
 
+def compare_encoders_job(spark, d):
+    """How every request's answer would change with the smaller trigram encoder, before anything is embedded anew.
+
+    Totals over all requests are stored beside the result, as table `report`.
+    """
+    root, corpus = run_folder(spark, "compare_encoders"), _corpus(spark, d)
+    requests = table(spark, d, "search_requests").where("(doc_id IS NULL OR doc_id = '') AND query IS NOT NULL AND coalesce(k, 1) >= 1")
+    K.write_overwrite(corpus.withColumn("embedding", E.embedding_column("chunk_text", V.trigram_encoder)), root + "/embedded")
+    new = S.semantic_search(requests, spark.read.parquet(root + "/embedded"), encoder=V.trigram_encoder, dim=V.TRIGRAM_DIM)
+    K.write_overwrite(N.compare_answers(S.semantic_search(requests, corpus), new), root + "/compared")
+    compared = spark.read.parquet(root + "/compared")
+    K.commit_version(N.comparison_report(compared), root + "/report")
+    return compared
+
+
 def related_documents_job(spark, d):
     """The five documents most similar in content to each indexed document."""
     return R.related_documents(R.document_vectors(table(spark, d, "chunk_embeddings")))
@@ -659,6 +674,12 @@ def summarize_document_job(spark, d):
         "query_id", "status", "doc_id", "chunks_used", "context", "summary")
 
 
+def summarize_collection_job(spark, d):
+    """Every document of the collection summarised, however long, in rounds of 16 pieces a call."""
+    from strata.operators.collection import summarize_collection
+    return summarize_collection(_corpus(spark, d))
+
+
 # --------------------------------------------------------------------------- streaming
 def incremental_ingest_job(spark, d, extractor=None):
     """Landing files ingested as a stream, each once, with a checkpoint; returns the raw rows."""
@@ -680,6 +701,14 @@ def stream_search_requests_job(spark, d):
         "query_id", "status", "rank", "score", "doc_id", "chunk_index", "chunk_text")
 
 
+def standing_searches_job(spark, d):
+    """Search requests as saved searches over gold arriving as a stream: the best documents for each."""
+    from strata.streaming.standing import standing_searches
+    root = run_folder(spark, "standing_searches")
+    stream = table_stream(spark, d, "gold_chunks", table(spark, d, "gold_chunks").schema)
+    return standing_searches(stream, table(spark, d, "search_requests"), root, root + "/checkpoint")
+
+
 # --------------------------------------------------------------------------- helpers
 def _read_or_empty(spark, path, columns, like: DataFrame):
     from strata.session import try_read
