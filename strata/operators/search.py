@@ -46,9 +46,6 @@ CORPUS_SUB_BATCH = 1024
 # Candidates a task holds before it gives them out early.
 MOST_HELD = 100_000
 
-CANDIDATE_SCHEMA = (
-    "qkey string, doc_id string, chunk_index int, chunk_id string, chunk_text string, score double"
-)
 BEST_SCHEMA = "qid string, k long, doc_id string, chunk_index int, chunk_id string, chunk_text string, score double"
 
 
@@ -228,33 +225,6 @@ def score_distribution(requests: DataFrame, corpus: DataFrame, text_col: str = "
         (F.col("total") / F.col("chunks")).alias("mean_score"), "max_score", "histogram")
 
 
-def score_tiles(corpus_tiles: DataFrame, query_tiles: DataFrame, keys, dim: int = V.DEFAULT_DIM) -> DataFrame:
-    """Top-k candidates from every tile: corpus and query rows that share the tile `keys`.
-
-    `corpus_tiles` has doc_id, chunk_index, chunk_id, chunk_text, buckets; `query_tiles`
-    has qkey, k, buckets; both carry the key columns. Each tile is one cogroup group
-    scored with a NumPy matrix product.
-    """
-    def tile(chunks: pd.DataFrame, questions: pd.DataFrame) -> pd.DataFrame:
-        def matrix(buckets: pd.Series) -> np.ndarray:
-            return _matrix(pa.array(buckets.tolist(), pa.list_(pa.int32())), dim, False)
-
-        ks, found = questions["k"].to_numpy(), []
-        for at in range(0, len(chunks) if len(questions) else 0, CORPUS_SUB_BATCH):
-            part = chunks.iloc[at:at + CORPUS_SUB_BATCH]
-            scores = _similarities(matrix(part["buckets"]), matrix(questions["buckets"]))
-            found.append(_cut(_best_rows(part, scores, ks, np.full(len(ks), -np.inf)), ks))
-        if not found:
-            return pd.DataFrame({c: pd.Series([], dtype=kind) for c, kind in zip(columns, ("object", "object", "int32", "object", "object", "float64"))})
-        best = pd.concat(found)
-        return best.assign(qkey=questions["qkey"].to_numpy()[best["q"].to_numpy()])[columns]
-
-    columns = ["qkey", "doc_id", "chunk_index", "chunk_id", "chunk_text", "score"]
-    c = corpus_tiles.select(*keys, "doc_id", "chunk_index", "chunk_id", "chunk_text", "buckets")
-    q = query_tiles.select(*keys, "qkey", "k", "buckets")
-    return c.groupBy(*keys).cogroup(q.groupBy(*keys)).applyInPandas(tile, CANDIDATE_SCHEMA)
-
-
 # --------------------------------------------------------------------------- requests
 def _k_or_default(k_col="k", default: int = DEFAULT_K):
     return F.coalesce(F.col(k_col).cast("int"), F.lit(default))

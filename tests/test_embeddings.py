@@ -10,7 +10,7 @@ import numpy as np
 from strata.functions import vectors as V
 from strata.operators import embeddings as E
 from strata.operators import search as S
-from strata.operators.approximate import approximate_search
+from strata.operators.approximate import approximate_search, build_cells, search_cells
 from strata.plans import jobs
 
 T0 = dt.datetime(2026, 6, 1)
@@ -111,6 +111,28 @@ def test_approximate_search_recall_and_exact_scores(spark):
     assert sum(recalls) / len(recalls) >= 0.9
 
 
+def test_stored_cells_serve_many_searches(spark, tmp_path):
+    """Made-up chunks: reading every cell equals the exact search, few questions read few cells, and odd questions do no harm."""
+    words = ["river", "stone", "maple", "winter", "garden", "lantern", "copper", "silver"]
+    rows = [("d%02d" % (i % 40), i, "c%d" % i, " ".join(words[(i * j + i // 8) % 8] for j in range(1, 5)) + " w%d" % (i % 9)) for i in range(300)] + [("e", 0, "e0", "--")]
+    corpus = spark.createDataFrame(rows, "doc_id string, chunk_index int, chunk_id string, chunk_text string").repartition(4)
+    requests = spark.createDataFrame([(1, "river stone", 7), (2, "copper w3", None), (3, None, 2), (4, "maple", 0), (5, "river stone", 90), (6, "?!", 3)], "query_id long, query string, k int")
+    build_cells(corpus, str(tmp_path / "index"), cells=6)
+
+    def scores(hits):
+        return sorted((r.query_id, r["rank"], round(r.score, 9)) for r in hits.collect())
+
+    exact = scores(S.plain_search(requests, corpus))
+    for block in (1, 100):
+        assert scores(search_cells(spark, requests, str(tmp_path / "index"), probes=6, query_block=block)) == exact
+    one = search_cells(spark, requests.where("query_id = 2"), str(tmp_path / "index"), probes=1)
+    assert 0 < one.count() <= 5
+    # The scan takes one cell's folder only.
+    assert re.search(r"PartitionFilters: \[[^]]*cell#\d+ = \d+\)?\]", one._jdf.queryExecution().executedPlan().toString())
+    assert approximate_search(requests, corpus.limit(0)).count() == 0
+    assert search_cells(spark, requests.limit(0), str(tmp_path / "index")).count() == 0
+
+
 def test_embedding_coverage_matches_python(spark):
     import pyarrow.parquet as pq
 
