@@ -29,6 +29,26 @@ FILES = [
 ]
 
 
+@pytest.mark.parametrize("commands, text", [
+    (rb"(call (now) please) Tj", "call (now) please"), (rb"[(a (b (c))) -20 (d\))] TJ (e) Tj", "a (b (c))d)e"),
+    (rb"/F1 12 Tf (x) Tj (no text) gs [(y) <4142> (z)]TJ", "xyz"), (rb"(Tj) Tj", "Tj"), (rb"() Tj", "")])
+def test_pdf_strings(commands, text):
+    """Made-up content streams."""
+    assert extract_pdf_text(b"%PDF-1.4\nstream\n" + commands + b"\nendstream\n%%EOF") == text
+
+
+def test_pdf_images_hold_no_text():
+    """Made-up image bytes that look like the start of a string."""
+    image = b"3 0 obj << /Subtype /Image /Width 9 >> stream\n\xeb(\xbd\x91\nendstream endobj\n"
+    assert extract_pdf_text(b"%PDF-1.4\n" + image + b"%%EOF") == ""
+    assert extract_pdf_text(b"%PDF-1.4\n" + image + b"4 0 obj << >> stream\n(text) Tj\nendstream endobj\n%%EOF") == "text"
+
+
+def test_pdf_string_without_end():
+    with pytest.raises(PdfExtractionError):
+        extract_pdf_text(b"%PDF-1.4\nstream\n(never (closed) Tj\nendstream\n%%EOF")
+
+
 def test_pdf_extractor():
     assert extract_pdf_text(PDF) == "Hello (PDF) world\nSecond"
     with pytest.raises(PdfExtractionError):
