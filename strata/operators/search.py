@@ -5,8 +5,8 @@ Design
 * The corpus is the deduplicated gold table (one row per (doc_id, chunk_index)).
 * Requests are grouped by the text actually encoded, so a question asked by a tenth of
   all requests is scored once; each request then takes the first k hits of its text.
-* Scoring is a matrix product inside the tasks. Questions are broadcast in blocks of
-  bounded size; each block is one pass over the corpus, so the corpus is never shuffled
+* Scoring is a matrix product inside the tasks. Questions are a stored table that every
+  task reads in blocks of bounded size, so the corpus is prepared once and never shuffled
   for scoring, however many questions there are. A task keeps the best k chunks per
   question over all its rows and gives them out once.
 * A final ``row_number`` over these few candidates per question gives the global top k
@@ -21,8 +21,7 @@ which equals the dot product of the two unit vectors; a zero vector scores 0.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
-from itertools import islice
+from itertools import chain, groupby
 from typing import Optional
 
 import numpy as np
@@ -31,15 +30,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from strata.functions import text as T
 from strata.functions import vectors as V
 from strata.operators import embeddings as E
+from strata.sinks.tables import store
 
 DEFAULT_K = 5
 MIN_SCORE = 0.40
 RELATIVE_FACTOR = 0.80
-# Questions scored in one pass over the corpus (as doubles, 8 MiB at 1024 values each).
+# Questions scored at once inside a task (as doubles, 8 MiB at 1024 values each).
 QUERY_BLOCK = 1024
 # Chunks scored at once inside a task.
 CORPUS_SUB_BATCH = 1024
@@ -109,48 +110,54 @@ def _chunk_vectors(corpus: DataFrame, dim: int) -> tuple[DataFrame, bool]:
     return corpus.select("doc_id", "chunk_index", "chunk_id", "chunk_text", vector.alias("vector")), stored
 
 
-def _question_blocks(questions: DataFrame, dim: int, stored: bool, encoder: Optional[E.Encoder], size: int) -> Iterator:
-    """Questions (qid, qkey, k) as broadcast blocks (ids, ks, matrix) of at most `size` rows.
+def _packed(rows: DataFrame, size: int) -> DataFrame:
+    """`rows` as lists of at most `size`: one list per column, and `number`, counted within the partition."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (batch.slice(at, size) for batch in batches for at in range(0, batch.num_rows, size))
+        for number, part in enumerate(parts):
+            lists = [pa.ListArray.from_arrays([0, part.num_rows], column) for column in part.columns]
+            yield pa.RecordBatch.from_arrays([pa.array([number], pa.int64()), *lists], names=["number", *part.schema.names])
 
-    One block at a time passes through the driver; its size is bounded by `size` x `dim`.
-    """
-    vector = E.embedding_column("qkey", encoder, dim) if stored else V.token_buckets("qkey", dim)
-    rows = questions.select("qid", "k", vector.alias("vector")).toLocalIterator()
-    while block := list(islice(rows, size)):
-        vectors = pa.array([r["vector"] for r in block], pa.list_(pa.float32() if stored else pa.int32()))
-        yield questions.sparkSession.sparkContext.broadcast(
-            ([r["qid"] for r in block], np.array([r["k"] for r in block], np.int64), _matrix(vectors, dim, stored)))
+    fields = [StructField(f.name, ArrayType(f.dataType)) for f in rows.schema]
+    return rows.mapInArrow(pack, StructType([StructField("number", LongType()), *fields]))
 
 
 def score_corpus(corpus: DataFrame, questions: DataFrame, collect, schema: str, dim: int,
                   encoder: Optional[E.Encoder], size: int) -> DataFrame:
     """Score every chunk against every question; `collect` turns a task's scores into rows.
 
-    Each block of questions is one pass over the corpus, which stays where it is.
-    `collect(ids, ks, scored)` gets an iterator of (chunks, scores) and yields DataFrames.
+    The questions (qid, qkey, k) are stored as a table, which each task of the corpus reads in
+    blocks of `size`. So the corpus is prepared once and stays where it is, and neither the
+    driver nor a task ever holds more than one block. `collect(ids, ks, scored)` is called once
+    per task and block; it gets an iterator of (chunks, scores), in the order of the corpus,
+    and yields DataFrames.
     """
     chunks, stored = _chunk_vectors(corpus, dim)
     if encoder is not None and not stored:
         raise ValueError("an encoder needs a corpus with stored embeddings")
-
-    def one_pass(block) -> DataFrame:
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            ids, ks, matrix = block.value
+    asked = E.embedding_column("qkey", encoder, dim) if stored else V.token_buckets("qkey", dim)
+    encoded = questions.select("qid", F.col("k").cast("long").alias("k"), asked.alias("asked"))
+    # Full blocks need one stream of questions. Read as more than one partition, they would have Spark prepare the corpus again for each.
+    blocks = store(_packed(encoded.repartition(1), size), "questions").coalesce(1)
+    tiles = blocks.hint("shuffle_replicate_nl").crossJoin(_packed(chunks, CORPUS_SUB_BATCH).drop("number"))
+    arrow_schema, columns = to_arrow_schema(corpus.sparkSession.createDataFrame([], schema).schema), chunks.columns
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (batch.slice(i, 1) for batch in batches for i in range(batch.num_rows))
+        for _, block in groupby(rows, key=lambda tile: tile.column("number")[0].as_py()):
+            first = next(block)
+            ids, ks = first.column("qid").flatten().to_pylist(), first.column("k").flatten().to_numpy()
+            matrix = _matrix(first.column("asked").flatten(), dim, stored)
 
             def scored():
-                for batch in batches:
-                    for at in range(0, batch.num_rows, CORPUS_SUB_BATCH):
-                        part = batch.slice(at, CORPUS_SUB_BATCH)
-                        yield part.drop_columns(["vector"]).to_pandas(), _similarities(_matrix(part.column("vector"), dim, stored), matrix)
+                for tile in chain([first], block):
+                    part = pa.RecordBatch.from_arrays([tile.column(c).flatten() for c in columns], names=columns)
+                    yield part.drop_columns(["vector"]).to_pandas(), _similarities(_matrix(part.column("vector"), dim, stored), matrix)
 
             for out in collect(ids, ks, scored()):
                 yield pa.RecordBatch.from_pandas(out, schema=arrow_schema, preserve_index=False)
 
-        return chunks.mapInArrow(run, schema)
-
-    empty = corpus.sparkSession.createDataFrame([], schema)
-    arrow_schema = to_arrow_schema(empty.schema)
-    return reduce(DataFrame.unionAll, [one_pass(b) for b in _question_blocks(questions, dim, stored, encoder, size)] or [empty])
+    return tiles.mapInArrow(run, schema)
 
 
 def _running_best(ids: list, ks: np.ndarray, scored: Iterator) -> Iterator[pd.DataFrame]:
@@ -165,13 +172,12 @@ def _running_best(ids: list, ks: np.ndarray, scored: Iterator) -> Iterator[pd.Da
         if not len(found):
             continue
         held = _cut(found if held is None else pd.concat([held, found]), ks)
-        if len(held) > MOST_HELD:
-            yield labelled(held)
-            held, floors = None, np.full(len(ks), -np.inf)
-            continue
         last = held.groupby("q")["score"].agg(["size", "min"])
         full = last[last["size"].to_numpy() >= ks[last.index.to_numpy()]]
-        floors[full.index.to_numpy()] = full["min"].to_numpy()
+        floors[full.index.to_numpy()] = np.maximum(floors[full.index.to_numpy()], full["min"].to_numpy())
+        if len(held) > MOST_HELD:  # the floors stay, so later chunks must still beat what was given out
+            yield labelled(held)
+            held = None
     if held is not None:
         yield labelled(held)
 

@@ -58,6 +58,13 @@ def write_overwrite(df: DataFrame, path: str, fmt: str = "parquet") -> int:
     return _observed_write(df, lambda d: d.write.mode("overwrite").format(fmt).save(path), "overwrite")
 
 
+def store(df: DataFrame, job: str) -> DataFrame:
+    """`df` written to a new folder of this run and read back: computed once, whatever reads it."""
+    folder = run_folder(df.sparkSession, job)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def append_new(df: DataFrame, path: str, keys: Sequence[str], fmt: str = "parquet") -> int:
     """Append only rows whose key is not yet in the table at `path` (rerun-safe).
 

@@ -202,3 +202,23 @@ def test_relevance_band_audit_counts(spark):
     assert got == {b: (h, k, len(qs)) for b, (h, k, qs) in want.items()}
     kept = sum(k for _, k, _ in got.values())
     assert kept == S.gate_and_cutoff(S.knn_top_k(req, corpus)).count()
+
+
+def test_thousands_of_questions_with_many_hits_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(S, "CORPUS_SUB_BATCH", 128)  # several parts in each task, and more hits than a task holds
+    words = ["w%d" % i for i in range(40)]
+    rng = np.random.default_rng(5)
+    texts = [" ".join(rng.choice(words, 6)) for _ in range(1200)]
+    asked = sorted({" ".join(rng.choice(words, 3)) for _ in range(2500)})
+    corpus = spark.createDataFrame([("d%04d" % i, 0, "c%04d" % i, t) for i, t in enumerate(texts)],
+                                   "doc_id string, chunk_index int, chunk_id string, chunk_text string").repartition(2)
+    questions = spark.createDataFrame([(str(i), q, 100) for i, q in enumerate(asked)], "qid string, qkey string, k int")
+    found = S.top_k_chunks(corpus, questions)
+    got = found.select("qid", "rank", "doc_id", "score").toPandas().sort_values(["qid", "rank"])
+    assert len(got) == 100 * len(asked)
+    x, q = np.array([_vec(t) for t in texts]), np.array([_vec(t) for t in asked])
+    scores = (q @ x.T) / np.sqrt(np.outer((q * q).sum(axis=1), (x * x).sum(axis=1)))
+    for qid, hits in got.groupby("qid"):
+        want = np.argsort(-scores[int(qid)], kind="stable")[:100]
+        assert list(hits["doc_id"]) == ["d%04d" % i for i in want]
+        assert np.allclose(hits["score"], scores[int(qid)][want])
