@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType
 
 from strata.functions import vectors as V
+from strata.sinks.tables import store
 
 Encoder = Callable[[list], np.ndarray]
 
@@ -140,15 +141,18 @@ def index_rejects(embeddings: DataFrame, dim: int = V.DEFAULT_DIM) -> DataFrame:
     return embeddings.withColumn("reason", reason).where(F.col("reason").isNotNull())
 
 
+def usable_vectors(embeddings: DataFrame, dim: int = V.DEFAULT_DIM) -> DataFrame:
+    return embeddings.where(F.col("embedding").isNotNull() & (F.size("embedding") == dim))
+
+
 def build_index(embeddings: DataFrame, dim: int = V.DEFAULT_DIM, extra_columns=()) -> DataFrame:
     """One vector per chunk_id of width `dim`: the latest embedding_timestamp wins.
 
     Vectors are kept as stored. The dedup is a ``row_number() == 1`` filter, limited
     per map task before the shuffle.
     """
-    ok = embeddings.where(F.col("embedding").isNotNull() & (F.size("embedding") == dim))
     w = Window.partitionBy("chunk_id").orderBy(F.desc("embedding_timestamp"), F.asc("batch_id"))
-    return ok.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).select(*INDEX_COLUMNS, *extra_columns)
+    return usable_vectors(embeddings, dim).withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).select(*INDEX_COLUMNS, *extra_columns)
 
 
 def embedding_coverage(gold: DataFrame, embeddings: DataFrame, dim: int = V.DEFAULT_DIM) -> DataFrame:
@@ -186,21 +190,56 @@ def _arrow_matrix(arr: pa.Array, dim: int) -> np.ndarray:
     return np.asarray(vals, dtype=np.float64).reshape(len(offs) - 1, dim)
 
 
+def _ordered_blocks(index: DataFrame, dim: int, block_rows: int) -> DataFrame:
+    """The index stored in blocks of about `block_rows` vectors that lie close together.
+
+    Adds `length` (squared), `place` (the projection on one fixed direction) and `block`. Blocks
+    follow the order of length class and place; chunk_id cuts large groups of equal vectors.
+    """
+    direction = np.random.default_rng(0).choice([-1.0, 1.0], dim) / np.sqrt(dim)
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x = _arrow_matrix(batch.column("embedding"), dim)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.einsum("ij,ij->i", x, x)), pa.array(x @ direction)],
+                                             names=["chunk_id", "embedding", "length", "place"])
+
+    vectors = index.select("chunk_id", "embedding")
+    schema = "chunk_id string, embedding %s, length double, place double" % vectors.schema["embedding"].dataType.simpleString()
+    length_class = F.coalesce(F.round(F.log("length") * 4), F.lit(-1e9))
+    # Counting and finding the borders of the blocks read the stored table, so the index is made once.
+    measured = store(vectors.mapInArrow(measure, schema), "self_retrieval")
+    ordered = measured.repartitionByRange(max(1, -(-measured.count() // block_rows)), length_class, "place", "chunk_id")
+    return store(ordered.withColumn("block", F.spark_partition_id()), "self_retrieval")
+
+
+def rival_blocks(vectors: DataFrame) -> DataFrame:
+    """Pairs (qb, cb) of blocks where a vector of `cb` can score higher for one of `qb` than that one itself.
+
+    q.c > |q|^2 is the same as |c - q|^2 < |c|^2 - |q|^2: a rival is longer than q and lies no
+    further away than that. Places are never further apart than their vectors, so blocks whose
+    places are cannot hold rivals. Each block is paired with itself.
+    """
+    bounds = vectors.groupBy("block").agg(F.min("length").alias("short"), F.max("length").alias("long"), F.min("place").alias("lo"), F.max("place").alias("hi"))
+    q, c = bounds.alias("q"), bounds.alias("c")
+    reach = F.col("c.long") - F.col("q.short")
+    gap = F.greatest(F.col("c.lo") - F.col("q.hi"), F.col("q.lo") - F.col("c.hi"), F.lit(0.0))
+    # The factor covers rounding in sums of products.
+    near = (reach > SELF_TIE_EPS) & (gap * gap <= reach * 1.00001)
+    return q.join(c, (F.col("q.block") == F.col("c.block")) | near).select(F.col("q.block").alias("qb"), F.col("c.block").alias("cb"))
+
+
 def self_retrieval_check(index: DataFrame, dim: int = V.DEFAULT_DIM, block_rows: int = 4096) -> DataFrame:
     """Per index row: its self score and the rank its own chunk gets when it is the query.
 
-    The index is cut into hash blocks; every (query block, vector block) tile is scored
-    by one task, which only emits per-query counts of strictly better vectors. Counts
-    are summed by Spark, so no task ever holds more than two blocks.
+    The result is exact, but few vectors are compared: only blocks that can hold a better
+    vector, see `rival_blocks`. One task scores a pair of blocks and emits counts of strictly
+    better vectors, which Spark adds up.
     """
-    spark = index.sparkSession
-    n = index.count()
-    nb = max(1, -(-n // block_rows))
-    base = index.select("chunk_id", "embedding", F.pmod(F.xxhash64("chunk_id"), F.lit(nb)).alias("_b"))
-    q = base.select("chunk_id", "embedding", F.col("_b").alias("qb"),
-                    F.explode(F.sequence(F.lit(0), F.lit(nb - 1))).alias("cb"))
-    c = base.select(F.col("chunk_id").alias("cid"), F.col("embedding").alias("cvec"), F.col("_b").alias("cb"),
-                    F.explode(F.sequence(F.lit(0), F.lit(nb - 1))).alias("qb"))
+    vectors = _ordered_blocks(index, dim, block_rows)
+    pairs = rival_blocks(vectors)
+    q = vectors.select("chunk_id", "embedding", F.col("block").alias("qb")).join(pairs, "qb")
+    c = vectors.select(F.col("chunk_id").alias("cid"), F.col("embedding").alias("cvec"), F.col("block").alias("cb")).join(pairs, "cb")
 
     def tile(qpdf: pd.DataFrame, cpdf: pd.DataFrame) -> pd.DataFrame:
         if len(qpdf) == 0:

@@ -207,9 +207,11 @@ def embed_batch(gold: DataFrame, embeddings_root: str, run_ts: dt.datetime,
 
 def build_and_publish(embeddings: DataFrame, index_root: str, run_ts: dt.datetime,
                       encoder_name: str = V.HASHING_ENCODER_NAME, dim: int = V.DEFAULT_DIM,
-                      rejects_path: Optional[str] = None):
+                      rejects_path: Optional[str] = None, merged: bool = False):
     """Merge all batches into one snapshot of width `dim` and publish it.
 
+    `merged` says that no chunk id occurs twice, so the vectors are published without a shuffle.
+
     Reports rejected rows by reason, vector and metadata counts and the dimension;
     raises when there is nothing to index. Returns (report, manifest row DataFrame).
     """
@@ -219,7 +221,7 @@ def build_and_publish(embeddings: DataFrame, index_root: str, run_ts: dt.datetim
     counts = {r["reason"]: r["n"] for r in rej.groupBy("reason").agg(F.count(F.lit(1)).alias("n")).collect()}
     if rejects_path:
         K.write_overwrite(rej, rejects_path)
-    index = E.build_index(embeddings, dim)
+    index = E.usable_vectors(embeddings, dim).select(*E.INDEX_COLUMNS) if merged else E.build_index(embeddings, dim)
     manifest = K.publish_snapshot(index, index_root, run_ts, encoder_name, dim)
     m = manifest.first()
     report = RunReport({
@@ -266,7 +268,8 @@ def refresh_index(gold: DataFrame, embeddings_root: str, index_root: str, run_ts
         spark.read.option("basePath", embeddings_root)
         .parquet("%s/batch_id=%s" % (embeddings_root.rstrip("/"), stamp(run_ts)))
     )
-    return build_and_publish(batch, index_root, run_ts, encoder_name, dim)
+    # Chunk ids are unique within a run; more rows than it wrote come from an earlier attempt with the same stamp.
+    return build_and_publish(batch, index_root, run_ts, encoder_name, dim, merged=batch.count() == written)
 
 
 def search_published(requests: DataFrame, index_root: str, search: Callable[..., DataFrame],

@@ -12,11 +12,16 @@ from pyspark.sql import DataFrame
 
 from strata.operators.search import semantic_search
 from strata.session import try_read
+from strata.sinks.tables import store
 
 
 def stream_search(requests: DataFrame, corpus: DataFrame, answers_path: str, checkpoint: str,
                   wait: bool = True, **search_kw):
-    """Run semantic search over a stream of requests; returns the streaming query."""
+    """Run semantic search over a stream of requests; returns the streaming query.
+
+    The corpus is stored before the stream starts, so a batch does not prepare it again.
+    """
+    corpus = store(corpus, "stream_search")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         existing = try_read(batch.sparkSession, answers_path)

@@ -70,6 +70,39 @@ def test_self_retrieval(spark):
     assert out["zero"]["self_score"] == 0.0
 
 
+def test_self_retrieval_compares_few_blocks_and_misses_nothing(spark):
+    rng = np.random.default_rng(11)
+    unit = rng.normal(size=(1500, 8))
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    near = unit[:200] * (1 + 1e-3 * rng.random((200, 1)))  # a little longer: they beat their originals
+    vecs = np.vstack([unit, near, np.repeat(unit[:1], 300, axis=0), unit[300:330] * 3, np.zeros((2, 8))]).astype(np.float32)
+    index = spark.createDataFrame([("c%04d" % i, v.tolist()) for i, v in enumerate(vecs)], "chunk_id string, embedding array<float>")
+    x = vecs.astype(np.float64)
+    own = (x * x).sum(axis=1)
+    want = 1 + (x @ x.T > (own + 1e-12 * np.maximum(1, own))[:, None]).sum(axis=1)
+    got = {r.chunk_id: r.self_rank for r in E.self_retrieval_check(index, dim=8, block_rows=50).collect()}
+    assert got == {"c%04d" % i: n for i, n in enumerate(want)} and max(want) > 2
+
+    same_length = index.where("chunk_id < 'c1500'")
+    blocks = E._ordered_blocks(same_length, 8, 50)
+    n = blocks.select("block").distinct().count()
+    assert n > 20 and E.rival_blocks(blocks).count() < n * n / 5
+    assert blocks.groupBy("block").count().agg({"count": "max"}).first()[0] < 200
+
+
+def test_refresh_publishes_each_chunk_once_when_repeated(spark, tmp_path):
+    from strata.plans import pipelines as P
+    from strata.sinks.tables import read_latest_snapshot
+
+    gold = spark.createDataFrame([("c%d" % i, "d%d" % (i % 3), "p", "text %d" % i, i, "h", T0, T0) for i in range(9)],
+                                 "chunk_id string, doc_id string, file_path string, chunk_text string, chunk_index int, "
+                                 "content_hash string, ingested_at timestamp, gold_timestamp timestamp")
+    for _ in range(2):  # the second run writes into the same batch folder
+        report, _ = P.refresh_index(gold, str(tmp_path / "batches"), str(tmp_path / "index"), T0, dim=16)
+        assert report["vectors"] == 9
+        assert sorted(r.chunk_id for r in read_latest_snapshot(spark, str(tmp_path / "index")).collect()) == ["c%d" % i for i in range(9)]
+
+
 def test_cells_are_a_fixed_point(spark):
     rng = np.random.default_rng(3)
     centers = rng.normal(size=(5, 6)) * 4
