@@ -35,6 +35,25 @@ def test_mix_meets_targets_and_repeats_documents(spark, odd_documents):
     assert counts == {i: n for i, n in copies.items() if n}
 
 
+@pytest.mark.parametrize("sizes", [[100, 1, 1, 2000], [5, 5, 5], [0, 40, 0, 3, 700, 9, 12], [1000], [0, 0]])
+def test_targets_equal_sharing_the_excess_step_by_step(spark, sizes):
+    names = [None, *"abcdefg"]
+    sources = spark.createDataFrame(list(zip(names, sizes)), "source string, source_size long")
+    got = {r.source: r.target for r in mixing.source_targets(mixing.cyclic_weights(sources)).collect()}
+
+    order = sorted((n for n in names[:len(sizes)] if n), key=str) + [None]
+    weight, size = {n: i % 3 + 1 for i, n in enumerate(order)}, dict(zip(names, sizes))
+    want, left, open_sources = dict.fromkeys(order, 0.0), float(sum(sizes)), list(order)
+    while left > 1e-9 and open_sources:
+        share = left / sum(weight[n] for n in open_sources)
+        for n in open_sources:
+            want[n] += share * weight[n]
+        left = sum(max(0.0, want[n] - 3 * size[n]) for n in open_sources)
+        want = {n: min(t, 3.0 * size[n]) for n, t in want.items()}
+        open_sources = [n for n in open_sources if want[n] < 3 * size[n]]
+    assert got == pytest.approx(want)
+
+
 def test_mix_of_many_documents_is_near_target(spark):
     docs = spark.range(6000).selectExpr("id as doc_id", "concat('s', id % 4) as source", "1 + id % 97 as size")
     rows = mixing.repetitions(docs).collect()
