@@ -88,7 +88,7 @@ def _documents_above(ids: list, least: np.ndarray, scored: Iterator) -> Iterator
     """Per question, the documents of a task with a chunk above its mark; chunks come by document."""
     total, last, flags = np.zeros(len(ids), np.int64), None, np.zeros((1, len(ids)), bool)
     for chunks, scores in scored:
-        docs = chunks["doc_id"].to_numpy()
+        docs = chunks.column("doc_id").to_numpy(zero_copy_only=False)
         starts = np.flatnonzero(np.append(True, docs[1:] != docs[:-1]))
         now = np.logical_or.reduceat(scores / _UNIT > least, starts, axis=0)
         if docs[0] == last:

@@ -222,3 +222,24 @@ def test_thousands_of_questions_with_many_hits_equal_brute_force(spark, monkeypa
         want = np.argsort(-scores[int(qid)], kind="stable")[:100]
         assert list(hits["doc_id"]) == ["d%04d" % i for i in want]
         assert np.allclose(hits["score"], scores[int(qid)][want])
+
+
+def test_candidates_do_not_grow_with_the_parts_of_a_corpus(spark):
+    corpus = spark.createDataFrame([("d%03d" % i, 0, "c%03d" % i, "python") for i in range(300)],
+                                   "doc_id string, chunk_index int, chunk_id string, chunk_text string").repartition(100)
+    questions = spark.createDataFrame([("a", "python", 2)], "qid string, qkey string, k int")
+    found = S.best_of_each_task(corpus, questions)
+    assert "chunk_text" not in found.columns
+    assert found.count() <= 2 * S.TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    assert [(r["doc_id"], r["chunk_text"]) for r in S.top_k_chunks(corpus, questions).orderBy("rank").collect()] == [("d000", "python"), ("d001", "python")]
+
+
+def test_a_long_document_is_listed_by_many_tasks(spark):
+    from pyspark.sql import functions as F
+
+    gold = spark.createDataFrame([("c%03d" % i, "long", "p", "text %d" % i, i, "h", T0, T0) for i in range(300)], GOLD)
+    reqs = spark.createDataFrame([(i, None, None, "long") for i in range(5)], REQ)
+    for listed in (S.document_chunks(reqs, S.search_corpus(gold)), S.semantic_search(reqs, S.search_corpus(gold))):
+        rows = listed.withColumn("task", F.spark_partition_id()).collect()
+        assert sorted((r["query_id"], r["rank"], r["chunk_text"]) for r in rows) == [(q, i + 1, "text %d" % i) for q in range(5) for i in range(300)]
+        assert len({r["task"] for r in rows}) > 4
