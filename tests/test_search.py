@@ -243,3 +243,14 @@ def test_a_long_document_is_listed_by_many_tasks(spark):
         rows = listed.withColumn("task", F.spark_partition_id()).collect()
         assert sorted((r["query_id"], r["rank"], r["chunk_text"]) for r in rows) == [(q, i + 1, "text %d" % i) for q in range(5) for i in range(300)]
         assert len({r["task"] for r in rows}) > 4
+
+
+def test_responses_with_one_document_are_made_by_many_tasks(spark):
+    from pyspark.sql import functions as F
+
+    corpus = S.search_corpus(_gold(spark))
+    reqs = spark.createDataFrame([(i, None, None, "d1") for i in range(100)] + [(100, "python", 2, None), (101, "x", 2, "none"), (102, None, 2, None)], REQ)
+    got = S.search_responses(reqs, corpus)
+    want = S.search_response(reqs, S.semantic_search(reqs, corpus))
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+    assert got.where("query_id < 100").select(F.spark_partition_id()).distinct().count() > 2
