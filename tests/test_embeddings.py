@@ -4,6 +4,7 @@ import datetime as dt
 import hashlib
 import os
 import re
+import time
 
 import numpy as np
 
@@ -40,6 +41,15 @@ def test_l2_normalize_rows(spark):
     assert out["n"]["norm"] is None and out["n"]["embedding"] is None
 
 
+def test_l2_normalize_computes_the_norm_once(spark):
+    """A vector of 40,000 values is done at once; a norm for each value would take minutes."""
+    df = spark.range(1).selectExpr("'a' AS chunk_id", "'b' AS batch_id", "array_repeat(CAST(2 AS FLOAT), 40000) AS embedding")
+    began = time.monotonic()
+    row = E.normalize_embeddings(df).first()
+    assert row["norm"] == 400.0 and set(row["embedding"]) == {np.float32(0.005)}
+    assert time.monotonic() - began < 15
+
+
 def test_index_checks(spark):
     rows = [("c1", "d", "p", "t", 0, "h", [1.0, 0.0], T0, "b1"), ("c1", "d", "p", "t", 0, "h", [1.0, 0.0], T0, "b2"),
             ("c2", "d", "p", "t", 1, "h", [0.0, 0.0], T0, "b1"), ("c3", "d", "p", "t", 2, "h", [2.0, 0.0], T0, "b1"),
