@@ -32,11 +32,15 @@ def read_landing_stream(spark: SparkSession, folder: str, max_files_per_trigger:
     return df.select("path", F.col("modificationTime").alias("modification_time"), "length", "content")
 
 
+def new_paths(batch: DataFrame, existing: DataFrame) -> DataFrame:
+    """Rows of `batch` whose file is not in `existing`."""
+    # Joined by sorting: a broadcast would bring all paths so far to the driver, again for every batch.
+    return batch.join(existing.select("file_path").distinct().hint("merge"), "file_path", "left_anti")
+
+
 def _append_new_paths(batch: DataFrame, path: str) -> None:
     existing = try_read(batch.sparkSession, path)
-    if existing is not None:
-        batch = batch.join(existing.select("file_path").distinct(), "file_path", "left_anti")
-    batch.write.mode("append").parquet(path)
+    (batch if existing is None else new_paths(batch, existing)).write.mode("append").parquet(path)
 
 
 def incremental_ingest(stream: DataFrame, raw_path: str, rejects_path: str, checkpoint: str,

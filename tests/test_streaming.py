@@ -5,7 +5,7 @@ import datetime as dt
 from strata.operators import search as S
 from strata.plans import pipelines as P
 from strata.sources import landing as L
-from strata.streaming.ingest import incremental_ingest
+from strata.streaming.ingest import incremental_ingest, new_paths
 from strata.streaming.search import stream_search
 
 T0 = dt.datetime(2026, 5, 1)
@@ -49,3 +49,11 @@ def test_stream_search_equals_batch(spark, tmp_path):
     got = sorted(tuple(r) for r in spark.read.parquet(ans).select(*cols).collect())
     want = sorted(tuple(r) for r in S.semantic_search(reqs, corpus).select(*cols).collect())
     assert got == want
+
+
+def test_known_paths_stay_on_the_executors(spark):
+    """Paths already taken are not broadcast, as their number grows with every batch."""
+    known = spark.createDataFrame([("a",), ("a",)], "file_path string")
+    new = new_paths(spark.createDataFrame([("a", 1), ("b", 2)], "file_path string, n int"), known)
+    assert [tuple(r) for r in new.collect()] == [("b", 2)]
+    assert "Broadcast" not in new._jdf.queryExecution().executedPlan().toString()
