@@ -1,15 +1,17 @@
 """Keyword search: rank chunks by the words they share with a request (BM25).
 
-Every chunk becomes rows of an inverted index: word, chunk, how often. The rows of a chunk
-stay in the partition that deduplication put the chunk in, so scores are summed and cut to
-the best of each task there, and only those few move. The words of all questions are joined
-to the index in slices: a word that stands in most chunks is spread over as many tasks as
-the corpus has slices, even when both sides are too large to broadcast.
+Only words that someone asked for are counted over the corpus. Chunks are then scored where
+they lie, against blocks of questions, as in vector search: a tile of chunks gives a matrix
+of word counts, whose product with the questions' words is the score. Each task hands on its
+best chunks only, so no row is ever made for a chunk and a question that share a word.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators import search as S
@@ -18,8 +20,8 @@ from strata.operators import search as S
 WORD = r"[\p{L}\p{M}\p{Nd}+#]+"
 #: How soon repetitions of a word stop to count, and how much long chunks are held back.
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75
-#: Chunks of one slice of the index.
-SLICE_CHUNKS = 100_000
+#: Questions, and chunks of one slice of the corpus, that a task scores at once.
+QUESTION_BLOCK, SLICE_CHUNKS = 1024, 1024
 
 
 def words_of(text) -> Column:
@@ -27,14 +29,26 @@ def words_of(text) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(WORD), 0)
 
 
-def inverted_index(corpus: DataFrame) -> DataFrame:
-    """One row per chunk and word: doc_id, chunk_index, length (the chunk's words), word, times.
+def _question_words(asked: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The different words of a block of questions, and how much each counts for each question (words x questions)."""
+    pairs, question = asked.flatten(), np.repeat(np.arange(len(asked)), asked.value_lengths().to_numpy())
+    words = pairs.field("word").dictionary_encode()
+    weights = np.zeros((len(words.dictionary), len(asked)))
+    weights[words.indices.to_numpy(), question] = pairs.field("rarity").to_numpy()
+    return words.dictionary, weights
 
-    `corpus` has one row per (doc_id, chunk_index), with chunk_text. Chunks without words are not in it.
-    """
-    words = corpus.select("doc_id", "chunk_index", words_of("chunk_text").alias("words"))
-    return words.select("doc_id", "chunk_index", F.size("words").alias("length"), F.explode("words").alias("word")) \
-        .groupBy("doc_id", "chunk_index", "length", "word").agg(F.count(F.lit(1)).alias("times"))
+
+def _word_scores(texts: pa.Array, block: tuple[pa.Array, np.ndarray], mean_length: float) -> np.ndarray:
+    """Score of every chunk (a list of words) for every question; -inf where they share no word."""
+    vocabulary, weights = block
+    lengths = texts.value_lengths().to_numpy()
+    word = pc.fill_null(pc.index_in(texts.flatten(), value_set=vocabulary), -1).to_numpy()
+    used, column = np.unique(word[word >= 0], return_inverse=True)
+    row = np.repeat(np.arange(len(texts)), lengths)[word >= 0]
+    times = np.bincount(row * len(used) + column, minlength=len(texts) * len(used)).reshape(len(texts), len(used))
+    held = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * lengths / mean_length)
+    scores = (SATURATION + 1) * times / (times + held[:, None]) @ weights[used]
+    return np.where(scores > 0, np.round(scores, 6), -np.inf)  # every shared word adds something
 
 
 def keyword_search(requests: DataFrame, corpus: DataFrame, k_default: int = S.DEFAULT_K) -> DataFrame:
@@ -45,34 +59,23 @@ def keyword_search(requests: DataFrame, corpus: DataFrame, k_default: int = S.DE
     to 6 places; ties go to the smaller (doc_id, chunk_index). Word order and letter case
     do not matter. Returns query_id, rank, score, chunk_id, doc_id, chunk_index, chunk_text.
     """
-    totals = corpus.agg(F.count(F.lit(1)).alias("chunks"), F.avg(F.size(words_of("chunk_text"))).alias("length")).first()
-    slices = 1 + totals["chunks"] // SLICE_CHUNKS
+    words = corpus.select("doc_id", "chunk_index", "chunk_id", words_of("chunk_text").alias("vector"))
+    totals = words.agg(F.count(F.lit(1)).alias("chunks"), F.avg(F.size("vector")).alias("length")).first()
     req = requests.select("query_id", F.md5("query").alias("qid"), "query", F.coalesce(F.col("k").cast("int"), F.lit(k_default)).alias("k")) \
         .where("query IS NOT NULL AND k >= 1")
-    asked = req.groupBy("qid").agg(F.min("query").alias("query"), F.max("k").alias("most")) \
-        .select("qid", "most", F.explode(F.array_distinct(words_of("query"))).alias("word"))
-    index = inverted_index(corpus)
-    rarity = index.groupBy("word").agg(F.count(F.lit(1)).alias("n")).select(
-        "word", F.log1p((F.lit(totals["chunks"]) - F.col("n") + 0.5) / (F.col("n") + 0.5)).alias("rarity"))
-    slice_of = F.pmod(F.xxhash64("doc_id", "chunk_index"), F.lit(slices).cast("long"))
-    weighted = asked.join(rarity, "word").withColumn("slice", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(slices - 1).cast("long"))))
-    times, length = F.col("times"), F.col("length") / F.lit(totals["length"])
-    part = F.col("rarity") * (SATURATION + 1) * times / (times + SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * length))
-    scores = index.withColumn("slice", slice_of).join(weighted, ["word", "slice"]) \
-        .groupBy("doc_id", "chunk_index", "qid", "most").agg(F.round(F.sum(part), 6).alias("score"))
-    order = Window.partitionBy("qid").orderBy(F.desc("score"), "doc_id", "chunk_index")
-    best = scores.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= F.lit(_largest(req))).where("rank <= most")
-    texts = corpus.select("doc_id", "chunk_index", "chunk_id", "chunk_text")
-    hits = best.select("qid", "rank", "score", "doc_id", "chunk_index").join(texts, ["doc_id", "chunk_index"])
+    asked = req.groupBy("qid").agg(F.min("query").alias("query"), F.max("k").cast("long").alias("k")) \
+        .select("qid", "k", F.explode(F.array_distinct(words_of("query"))).alias("word"))
+    held = words.select(F.explode(F.array_distinct("vector")).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    rarity = F.log1p((F.lit(totals["chunks"]) - F.col("n") + 0.5) / (F.col("n") + 0.5))
+    questions = asked.join(held, "word").groupBy("qid", "k").agg(F.collect_list(F.struct("word", rarity.alias("rarity"))).alias("asked"))
+    mean_length = totals["length"]
+    found = S.score_tiles(S.in_few_tasks(words), questions, S.running_best, S.BEST_SCHEMA, QUESTION_BLOCK, _question_words,
+                          lambda texts, block: _word_scores(texts, block, mean_length), SLICE_CHUNKS)
+    hits = S.best_of_all(found.where(F.col("score") >= 0), corpus)
     return req.select("query_id", "qid", "k").join(hits, "qid").where("rank <= k") \
         .select("query_id", "rank", "score", "chunk_id", "doc_id", "chunk_index", "chunk_text")
 
 
-def _largest(req: DataFrame) -> int:
-    """The largest k asked for, a constant by which Spark cuts each task's scores before they move."""
-    return req.agg(F.max("k")).first()[0] or 0
-
-
 KEYWORD_SEARCH_SQL = (
     "WITH corpus AS (" + S.CORPUS_SQL + "), w AS (SELECT doc_id, chunk_index, "
     "regexp_extract_all(lower(chunk_text), '[\\p{L}\\p{M}\\p{Nd}+#]+') AS words FROM corpus), "

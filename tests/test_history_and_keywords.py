@@ -98,6 +98,16 @@ def test_keywords_find_exact_terms(spark, monkeypatch):
     assert answers() == found
 
 
+def test_keywords_make_no_row_for_each_chunk_and_question(spark):
+    """A word that all chunks and questions share joins no rows: only each task's best chunks move."""
+    gold = spark.range(60).selectExpr("concat('c', id) AS chunk_id", "concat('d', id) AS doc_id", "'f' AS file_path", "concat('the word ', id) AS chunk_text",
+                                      "0 AS chunk_index", "'h' AS content_hash", "current_timestamp() AS gold_timestamp")
+    requests = spark.range(50).selectExpr("id AS query_id", "concat('the ', id) AS query", "1 AS k")
+    found = W.keyword_search(requests, S.search_corpus(gold))
+    assert {(r.query_id, r.doc_id) for r in found.collect()} == {(i, "d%d" % i) for i in range(50)}
+    assert "Join [word" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_published_index_answers_with_its_encoder(spark, tables_dirs, tmp_path):
     """A changed gold table does not change the answers, and another encoder is refused."""
     vectors = V.trigram_encoder(["Abcabc", "ab", "ABC"])
