@@ -1,8 +1,9 @@
 """Documents that resemble each other, by the mean of their chunks' vectors.
 
-Every document is compared with every other one, each pair once: documents are dealt into
-blocks, each pair of blocks is one matrix product in one task, and its scores serve the
-documents of both sides. A task hands on the best few of each document only.
+Every document is compared with every other one, each pair once: vectors are stored in
+blocks, each pair of blocks is one matrix product, and its scores serve the documents of both
+sides. Tasks read the blocks they compare, so no vector is moved or copied for each pair, and
+hand on the best few of each document only.
 """
 
 from __future__ import annotations
@@ -15,11 +16,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions import vectors as V
-from strata.session import run_folder
-from strata.sinks import tables as K
+from strata.operators.search import packed
+from strata.sinks.tables import store
 
-#: Documents of one block; a task holds two blocks of vectors and their scores, 64 MB in all.
-BLOCK = 2048
+#: Documents of one block; a task holds a few pairs of blocks and the scores of one, about 128 MB in all.
+BLOCK = 1024
 
 
 def document_vectors(embeddings: DataFrame, dim: int = V.DEFAULT_DIM) -> DataFrame:
@@ -73,30 +74,31 @@ def related_documents(vectors: DataFrame, k: int = 5, dim: int = V.DEFAULT_DIM,
     `vectors`: doc_id (unique) and vector at unit length. Similarity is the cosine, rounded
     to 6 places, and the same in both directions; ties go to the smaller related_doc_id.
     """
-    staged = run_folder(vectors.sparkSession, "document_vectors")
-    blocks = max(1, -(-K.write_overwrite(vectors, staged) // block))
-    own, other = F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    placed = vectors.sparkSession.read.schema(vectors.schema).parquet(staged).select("doc_id", "vector", own.alias("own"), other.alias("other"))
-    pairs = placed.select("doc_id", "vector", "own", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"))
-
-    def compare(table: pa.Table) -> pa.Table:
-        table = table.sort_by("doc_id")
-        ids, side = np.array(table.column("doc_id").to_pylist(), object), table.column("own").to_numpy()
-        matrix = V.list_array_parts(table.column("vector"))[0].reshape(-1, dim)
-        a, b = table.column("a")[0].as_py(), table.column("b")[0].as_py()
-        left, right = np.flatnonzero(side == a), np.flatnonzero(side == b)
-        found = []
-        if len(left) and len(right):
-            scores = np.round(matrix[left] @ matrix[right].T, 6)
-            if a == b:
+    # An id stands in one block only, so the first one names the block.
+    blocks = store(packed(vectors.select("doc_id", "vector"), block).select(F.col("doc_id")[0].alias("block"), "doc_id", "vector"), "document_vectors")
+    left, right = (blocks.select(*[F.col(c).alias(side + c) for c in blocks.columns]) for side in "ab")
+    pairs = left.hint("shuffle_replicate_nl").join(right, F.col("ablock") <= F.col("bblock"))
+    schema = "doc_id string, related_doc_id string, similarity double"
+
+    def side_of(pair: pa.RecordBatch, side: str) -> tuple[np.ndarray, np.ndarray]:
+        """Ids in order, and their vectors."""
+        ids = np.array(pair.column(side + "doc_id").flatten().to_pylist(), object)
+        order = np.argsort(ids)
+        return ids[order], V.list_array_parts(pair.column(side + "vector").flatten())[0].reshape(-1, dim)[order]
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pair in (batch.slice(i, 1) for batch in batches for i in range(batch.num_rows)):
+            (ids, matrix), (others, other) = side_of(pair, "a"), side_of(pair, "b")
+            scores, same = np.round(matrix @ other.T, 6), ids[0] == others[0]
+            if same:
                 scores = np.triu(scores, 1) + np.triu(scores, 1).T  # one score for both directions
                 np.fill_diagonal(scores, np.nan)
-            for rows, columns, s in ((left, right, scores), (right, left, scores.T))[: 1 if a == b else 2]:
+            for docs, related, s in ((ids, others, scores), (others, ids, scores.T))[: 1 if same else 2]:
                 i, j = _best(s, k)
-                found.append((ids[rows[i]], ids[columns[j]], s[i, j]))
-        docs, related, similarity = (np.concatenate(c) for c in zip(*found)) if found else ([], [], [])
-        return pa.table({"doc_id": pa.array(docs, pa.string()), "related_doc_id": pa.array(related, pa.string()), "similarity": pa.array(similarity, pa.float64())})
+                kept = ~np.isnan(s[i, j])
+                yield pa.RecordBatch.from_arrays([pa.array(docs[i][kept], pa.string()), pa.array(related[j][kept], pa.string()), pa.array(s[i, j][kept])],
+                                                 names=["doc_id", "related_doc_id", "similarity"])
 
-    scored = pairs.groupBy("a", "b").applyInArrow(compare, "doc_id string, related_doc_id string, similarity double")
+    scored = pairs.mapInArrow(compare, schema)
     order = Window.partitionBy("doc_id").orderBy(F.desc("similarity"), "related_doc_id")
     return scored.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= k).select("doc_id", "rank", "related_doc_id", "similarity")

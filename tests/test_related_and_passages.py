@@ -32,6 +32,14 @@ def test_related_documents_equal_plain_comparison(spark):
     assert R.related_documents(R.document_vectors(table.limit(0), dim=8), dim=8).count() == 0
 
 
+def test_related_documents_do_not_copy_vectors(spark):
+    """Blocks are read where they are compared; no vector is moved once for every other block."""
+    vectors = spark.range(12).selectExpr("concat('d', id) AS doc_id", "array(cos(id), sin(id)) AS vector")
+    found = R.related_documents(vectors, dim=2, block=3)
+    assert found.count() == 60
+    assert "explode" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_close_hits_share_a_passage(spark):
     """Hits 2 and 4 meet at chunk 3, hit 8 stands alone at the end, and chunk 6 is missing."""
     corpus = spark.createDataFrame([("d", i, "<%d>" % i) for i in range(9) if i != 6] + [("e", 0, "only")], "doc_id string, chunk_index int, chunk_text string")
