@@ -245,6 +245,19 @@ def test_a_long_document_is_listed_by_many_tasks(spark):
         assert len({r["task"] for r in rows}) > 4
 
 
+def test_tasks_that_list_documents_grow_with_the_rows(spark, monkeypatch):
+    from pyspark.sql import functions as F
+
+    monkeypatch.setattr(S, "LISTED_ROWS", 100, raising=False)
+    gold = spark.range(600).select(
+        F.format_string("c%d", "id").alias("chunk_id"), F.lit("long").alias("doc_id"), F.lit("p").alias("file_path"), F.format_string("made-up text %d", "id").alias("chunk_text"),
+        F.col("id").cast("int").alias("chunk_index"), F.lit("h").alias("content_hash"), F.lit(T0).alias("gold_timestamp"))
+    reqs = spark.range(10).select(F.col("id").alias("query_id"), F.lit("long").alias("doc_id"))
+    listed = S.document_chunks(reqs, S.search_corpus(gold))
+    assert listed.rdd.getNumPartitions() >= 60
+    assert listed.where("rank = chunk_index + 1 AND chunk_text = concat('made-up text ', chunk_index)").groupBy("query_id").count().where("count = 600").count() == 10
+
+
 def test_responses_with_one_document_are_made_by_many_tasks(spark):
     from pyspark.sql import functions as F
 
