@@ -1,7 +1,9 @@
 """Small jobs over made-up stored tables, each with its expected rows written out."""
 
 import datetime as dt
+import hashlib
 import json
+import random
 
 import pytest
 
@@ -74,3 +76,18 @@ def test_write_jsonl_replaces_the_export(spark, tmp_path):
     assert K.write_jsonl(spark.createDataFrame([("l'été\n\"x\"", 1), ("y", None)], "a string, b int"), path) == 2
     lines = sorted((json.loads(r.value) for r in spark.read.text(path).collect()), key=str)
     assert lines == sorted([{"a": "l'été\n\"x\"", "b": 1}, {"a": "y"}], key=str)
+
+
+def test_responses_keep_the_texts_of_a_document_once(spark, tmp_path):
+    """Forty requests name one document of 2 MB; stored, their responses take far less than forty documents."""
+    rng = random.Random(1)
+    texts = ["%0500x" % rng.getrandbits(2000) for _ in range(4000)]  # made up, and hard to compress
+    gold = [("c%d" % i, "long", text, i, "p", "h", T0) for i, text in enumerate(texts)]
+    spark.createDataFrame(gold, "chunk_id string, doc_id string, chunk_text string, chunk_index int, file_path string, content_hash string, gold_timestamp timestamp") \
+        .write.parquet(str(tmp_path / "gold_chunks.parquet"))
+    requests = [(i, None, None, "long") for i in range(40)] + [(i, "nothing like it", None, None) for i in range(40, 60)]
+    spark.createDataFrame(requests, "query_id long, query string, k int, doc_id string").write.parquet(str(tmp_path / "search_requests.parquet"))
+    jobs.search_response_job(spark, str(tmp_path)).write.parquet(str(tmp_path / "responses"))
+    found = spark.read.parquet(str(tmp_path / "responses")).where("query_id < 40").selectExpr("query_id", "md5(array_join(results.text, '')) AS digest").collect()
+    assert sorted(map(tuple, found)) == [(i, hashlib.md5("".join(texts).encode()).hexdigest()) for i in range(40)]
+    assert sum(f.stat().st_size for f in (tmp_path / "responses").glob("*.parquet")) < 6 * sum(map(len, texts))
